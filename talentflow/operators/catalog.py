@@ -156,3 +156,37 @@ def jobs_per_company(jobs: DataFrame, companies: DataFrame) -> DataFrame:
         .filter(F.col("slug").isNotNull())
         .select("slug", F.coalesce("n_jobs", F.lit(0)).alias("n_jobs"), F.coalesce("n_ok", F.lit(0)).alias("n_ok"))
     )
+
+
+def to_export_rows(jobs: DataFrame) -> DataFrame:
+    """The 17 text fields of a saved export, in export order, plus link_pos
+    and run_id: sentinels for missing ids and failed rows, 'True'/'False'
+    for the remote flag, salary bounds as Python writes floats ('90.0'),
+    '' for every other null."""
+    from talentflow.functions.text import ERROR_APPLY, ERROR_ID, NO_APPLY_LINK, UNKNOWN_ID, capitalize, py_float_text
+
+    st = F.col("status")
+    job_id = F.when(st == "error", F.lit(ERROR_ID)).when(st.isin("no_id", "no_page"), F.lit(UNKNOWN_ID)).otherwise(F.col("job_id"))
+    apply_url = (
+        F.when(st == "error", F.lit(ERROR_APPLY)).when(st.isin("no_id", "no_page"), F.lit(NO_APPLY_LINK)).otherwise(F.col("apply_url"))
+    )
+    remote = F.when(F.col("is_remote").isNull(), F.lit("")).when(F.col("is_remote"), F.lit("True")).otherwise(F.lit("False"))
+
+    def text(c):
+        return F.coalesce(F.col(c), F.lit(""))
+
+    return jobs.select(
+        capitalize(F.col("slug")).alias("company"),
+        text("job_name").alias("job_name"),
+        text("link_url").alias("link_url"),
+        F.coalesce(apply_url, F.lit("")).alias("apply_url"),
+        F.coalesce(job_id, F.lit("")).alias("job_id"),
+        *[text(c).alias(c) for c in ("salaryRange", "equityRange", "minExperience", "minSchoolYear", "visa", "jobType", "location")],
+        remote.alias("is_remote"),
+        text("hiring_description").alias("hiring_description"),
+        text("job_description").alias("job_description"),
+        py_float_text(F.col("salary_min")).alias("salary_min"),
+        py_float_text(F.col("salary_max")).alias("salary_max"),
+        "link_pos",
+        "run_id",
+    )
