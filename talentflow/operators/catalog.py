@@ -158,9 +158,9 @@ def jobs_per_company(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     )
 
 
-def to_export_rows(jobs: DataFrame) -> DataFrame:
+def to_export_rows(jobs: DataFrame, keep=("link_pos", "run_id")) -> DataFrame:
     """The 17 text fields of a saved export, in export order, plus link_pos
-    and run_id: sentinels for missing ids and failed rows, 'True'/'False'
+    and the ``keep`` columns: sentinels for missing ids and failed rows, 'True'/'False'
     for the remote flag, salary bounds as Python writes floats ('90.0'),
     '' for every other null."""
     from talentflow.functions.text import ERROR_APPLY, ERROR_ID, NO_APPLY_LINK, UNKNOWN_ID, capitalize, py_float_text
@@ -187,6 +187,5 @@ def to_export_rows(jobs: DataFrame) -> DataFrame:
         text("job_description").alias("job_description"),
         py_float_text(F.col("salary_min")).alias("salary_min"),
         py_float_text(F.col("salary_max")).alias("salary_max"),
-        "link_pos",
-        "run_id",
+        *keep,
     )

@@ -12,17 +12,24 @@ def _verdicts(df: DataFrame) -> DataFrame:
     return df.withColumn("status", status).withColumn("passed", F.col("status") != "failed")
 
 
+def target_sums(rows: DataFrame) -> DataFrame:
+    """(load_id, target, loaded, failed) sums of ok and failed batches."""
+    return rows.groupBy("load_id", "target").agg(
+        F.coalesce(F.sum(F.when(F.col("ok"), F.col("n_rows"))), F.lit(0)).cast("long").alias("loaded"),
+        F.coalesce(F.sum(F.when(~F.col("ok"), F.col("n_rows"))), F.lit(0)).cast("long").alias("failed"),
+    )
+
+
 def load_report(ledger: DataFrame) -> DataFrame:
     """Rows loaded and failed per (load, target) with a status and verdict,
     plus one row per load (target null) that passes when any target did.
     Exact repeated ledger rows count once."""
-    rows = ledger.distinct()
-    per_target = _verdicts(
-        rows.groupBy("load_id", "target").agg(
-            F.coalesce(F.sum(F.when(F.col("ok"), F.col("n_rows"))), F.lit(0)).cast("long").alias("loaded"),
-            F.coalesce(F.sum(F.when(~F.col("ok"), F.col("n_rows"))), F.lit(0)).cast("long").alias("failed"),
-        )
-    )
+    return report_from_sums(target_sums(ledger.distinct()))
+
+
+def report_from_sums(sums: DataFrame) -> DataFrame:
+    """Verdicts per (load, target) and per load from the target sums."""
+    per_target = _verdicts(sums)
     per_load = per_target.groupBy("load_id").agg(
         F.lit(None).cast("string").alias("target"),
         F.sum("loaded").cast("long").alias("loaded"),

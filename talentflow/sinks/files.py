@@ -22,6 +22,10 @@ CSV_OPTIONS = {
 }
 
 
+def _day(day) -> F.Column:
+    return F.lit(day) if isinstance(day, str) else day
+
+
 def _writer(df: DataFrame, mode: str, partitions: list[str]):
     w = df.write.mode(mode).partitionBy(*partitions)
     if mode == "overwrite":
@@ -29,29 +33,30 @@ def _writer(df: DataFrame, mode: str, partitions: list[str]):
     return w
 
 
-def write_jobs_csv(rows: DataFrame, root: str, day: str, append: bool = False) -> str:
+def write_jobs_csv(rows: DataFrame, root: str, day, append: bool = False) -> str:
     """The day's jobs CSV (header, columns in the given order).  Append adds
-    rows to the day; overwrite replaces the day."""
+    rows to the day; overwrite replaces the day.  ``day`` is a date text or
+    a column, so one write can cover several days."""
     path = f"{root}/jobs_csv"
-    _writer(rows.withColumn("day", F.lit(day)), "append" if append else "overwrite", ["day"]).options(**CSV_OPTIONS).csv(path)
+    _writer(rows.withColumn("day", _day(day)), "append" if append else "overwrite", ["day"]).options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def write_jobs_json(rows: DataFrame, root: str, day: str, append: bool = False) -> str:
+def write_jobs_json(rows: DataFrame, root: str, day, append: bool = False) -> str:
     """The day's jobs as JSON lines; non-ASCII text is written as is and
     null fields are kept."""
     path = f"{root}/jobs_json"
-    _writer(rows.withColumn("day", F.lit(day)), "append" if append else "overwrite", ["day"]).option(
+    _writer(rows.withColumn("day", _day(day)), "append" if append else "overwrite", ["day"]).option(
         "ignoreNullFields", "false"
     ).json(path)
     return path
 
 
-def write_company_partitions(rows: DataFrame, root: str, day: str, company: F.Column) -> str:
+def write_company_partitions(rows: DataFrame, root: str, day, company: F.Column) -> str:
     """One JSON file set per (day, lower-cased company); always replaced,
     even when the day's shared files are appended to."""
     path = f"{root}/company_json"
-    out = rows.withColumn("day", F.lit(day)).withColumn("company_key", F.lower(company))
+    out = rows.withColumn("day", _day(day)).withColumn("company_key", F.lower(company))
     _writer(out, "overwrite", ["day", "company_key"]).option("ignoreNullFields", "false").json(path)
     return path
 
