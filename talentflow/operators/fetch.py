@@ -15,7 +15,8 @@ LATE_AFTER_S = 3600
 
 
 def _retryable() -> F.Column:
-    return (F.col("outcome") == "timeout") | ((F.col("outcome") == "http_error") & (F.col("status") == 504))
+    retry = (F.col("outcome") == "timeout") | ((F.col("outcome") == "http_error") & (F.col("status") == 504))
+    return F.coalesce(retry, F.lit(False))
 
 
 def resolve_fetch_attempts(captures: DataFrame) -> DataFrame:

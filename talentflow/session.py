@@ -29,11 +29,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs keep streaming checkpoints below it.  When the session names none
     (a bare local session), one is placed under the output root and set.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir")
     if not root:
         root = output_root(spark) + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -42,7 +43,7 @@ def new_run_dir(root: str, prefix: str) -> str:
     return f"{root}/{prefix}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "talentflow", cores: int | None = None) -> SparkSession:
+def local_session(app: str = "talentflow", cores: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     master = f"local[{cores}]" if cores else "local[*]"
     builder = (
@@ -56,6 +57,8 @@ def local_session(app: str = "talentflow", cores: int | None = None) -> SparkSes
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
     )
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
