@@ -1,8 +1,8 @@
 """Comparing consecutive snapshots of a keyed set.
 
 Each (day, key) carries a set of value tuples.  Sets are compared through an
-order-independent fingerprint (count plus two independent 64-bit hash sums of
-the distinct tuples), so no set is ever collected into one row.
+order-independent fingerprint (count plus two independent 64-bit hashes of
+the distinct tuples, combined with XOR, which cannot overflow), so no set is ever collected into one row.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ def set_fingerprints(rows: DataFrame, day: str, keys: Sequence[str], values: Seq
     parts = [x for v in values for x in (F.col(v).isNull(), F.col(v))]
     return distinct.groupBy(day, *keys).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(F.xxhash64(*parts)).alias("_h1"),
-        F.sum(F.hash(*parts).cast("long") * F.lit(2654435761)).alias("_h2"),
+        F.bit_xor(F.xxhash64(*parts)).alias("_h1"),
+        F.bit_xor(F.xxhash64(F.lit("second"), *parts)).alias("_h2"),
     )
 
 

@@ -191,3 +191,32 @@ def links_of_pages(batches):
             for pos, kind, href, text, near in page_links(html, slug):
                 out.append((run_id, slug, pos, kind, href, text, near))
         yield pd.DataFrame(out, columns=[f.name for f in CANDIDATE_SCHEMA.fields])
+
+
+LINK_STRUCT = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("link_pos", T.IntegerType()),
+            T.StructField("kind", T.StringType()),
+            T.StructField("href", T.StringType()),
+            T.StructField("text", T.StringType()),
+            T.StructField("near", T.StringType()),
+        ]
+    )
+)
+
+
+def with_page_links(batches):
+    """mapInPandas body: every input row keeps its columns, loses ``html``
+    and gains ``links``, the chosen links of its page (by ``_page_slug``)."""
+    for pdf in batches:
+        links = [
+            [
+                {"link_pos": pos, "kind": kind, "href": href, "text": text, "near": near}
+                for pos, kind, href, text, near in page_links(html, slug)
+            ]
+            for slug, html in zip(pdf["_page_slug"], pdf["html"])
+        ]
+        out = pdf.drop(columns=["html"])
+        out["links"] = links
+        yield out

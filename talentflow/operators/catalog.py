@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from talentflow.functions.text import experience_years, is_remote, salary_parse
-from talentflow.operators.details import extract_job_details
-from talentflow.operators.fetch import resolve_fetch_attempts
-from talentflow.operators.links import extract_job_links
+from talentflow.operators.details import DETAIL_FIELDS, detail_fields, is_posting
+from talentflow.operators.fetch import has_body, resolve_attempts
+from talentflow.operators.links import finish_links, page_link_payloads
 
 DETAIL_TEXTS = (
     "salaryRange",
@@ -103,11 +103,28 @@ def assemble_jobs(links: DataFrame, details: DataFrame) -> DataFrame:
 def catalog_jobs(captures: DataFrame) -> DataFrame:
     """Jobs of every run in ``captures``, before the directory join.
 
-    Retries are resolved first; the resolution's shuffle is shared by the
-    link and the detail branch (Spark reuses the identical exchange).
+    Fields are extracted from every usable body where it is scanned: link
+    lists from listing pages (one Python pass per page) and posting fields
+    from posting pages (Spark expressions).  The retry rule then runs over
+    the attempts carrying only those small payloads, so page bodies never
+    cross a shuffle.  Extraction is a function of the body alone, so this
+    equals resolving first and extracting from the deciding bodies.
     """
-    resolved = resolve_fetch_attempts(captures)
-    return assemble_jobs(extract_job_links(resolved), extract_job_details(resolved))
+    rows = captures.select(
+        "capture_id", "run_id", "url", "slug", "attempt", "fetched_at", "outcome", "status", "html"
+    ).withColumn("has_body", has_body(F.col("html")))
+    posting = is_posting(F.col("url")) & (F.col("outcome") == "ok") & F.col("has_body")
+    rows = rows.withColumn("details", F.when(posting, detail_fields(F.col("html"))))
+    payloads = page_link_payloads(rows)
+    resolved = resolve_attempts(payloads, keep=("_page_slug", "links", "details"))
+    page = F.col("result") == "page"
+    cands = resolved.filter(page & F.col("links").isNotNull()).select(
+        "run_id", F.col("_page_slug").alias("slug"), F.inline("links")
+    )
+    details = resolved.filter(page & F.col("details").isNotNull()).select(
+        "run_id", "url", *[F.col("details." + c).alias(c) for c in DETAIL_FIELDS]
+    )
+    return assemble_jobs(finish_links(cands), details)
 
 
 def day_captures(captures: DataFrame, day: str) -> DataFrame:

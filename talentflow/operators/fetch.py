@@ -19,22 +19,26 @@ def _retryable() -> F.Column:
     return F.coalesce(retry, F.lit(False))
 
 
-def resolve_fetch_attempts(captures: DataFrame) -> DataFrame:
-    """One result per (run_id, url) under the retry rule.
-
-    Attempts are ordered by (fetched_at, capture_id); every attempt numbered 1
-    starts a new sequence (a restarted crawl) and only the last one counts.
-    Walking attempts 1..3 in order, ``ok`` ends the walk, a timeout or 504
-    moves on, anything else ends it.  ``result`` is 'page' (ok, non-empty
-    body), 'empty' (ok, empty body) or 'failed'.
-
-    The only shuffle is on (run_id, url); every window below shares it.
+def resolve_attempts(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The retry rule over attempt rows, carrying the ``keep`` columns of the
+    attempt that decided each (run_id, url).
+
+    ``rows`` need capture_id, run_id, url, slug, attempt, fetched_at,
+    outcome, status and ``has_body``.  Attempts are ordered by (fetched_at,
+    capture_id); every attempt numbered 1 starts a new sequence (a restarted
+    crawl) and only the last one counts.  Walking attempts 1..3 in order,
+    ``ok`` ends the walk, a timeout or 504 moves on, anything else ends it.
+    ``result`` is 'page' (ok, non-empty body), 'empty' (ok, empty body) or
+    'failed'.
+
+    The only shuffle is on (run_id, url) and every window shares it; the
+    attempts of one URL are a handful, so no group grows with the data.
     """
     key = ["run_id", "url"]
     order = Window.partitionBy(*key).orderBy("fetched_at", "capture_id")
     whole = Window.partitionBy(*key)
-    rows = captures.select("capture_id", "run_id", "url", "slug", "attempt", "fetched_at", "outcome", "status", "html")
-    seq = rows.withColumn(
+    cols = ["capture_id", "run_id", "url", "slug", "attempt", "fetched_at", "outcome", "status", "has_body", *keep]
+    seq = rows.select(*cols).withColumn(
         "_seq", F.sum(F.when(F.col("attempt") == 1, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
     last = (
@@ -49,8 +53,7 @@ def resolve_fetch_attempts(captures: DataFrame) -> DataFrame:
         .filter(F.col("_pos") == F.col("_walked"))
     )
     ok = F.col("outcome") == "ok"
-    has_body = F.coalesce(F.length("html") > 0, F.lit(False))
-    result = F.when(ok & has_body, "page").when(ok, "empty").otherwise("failed")
+    result = F.when(ok & F.col("has_body"), "page").when(ok, "empty").otherwise("failed")
     return walk.select(
         "run_id",
         "url",
@@ -59,10 +62,21 @@ def resolve_fetch_attempts(captures: DataFrame) -> DataFrame:
         F.col("_walked").cast("int").alias("attempts"),
         F.col("status").alias("final_status"),
         "fetched_at",
-        F.when(ok & has_body, F.col("html")).alias("html"),
+        *keep,
     )
 
 
+def has_body(html: F.Column) -> F.Column:
+    return F.coalesce(F.length(html) > 0, F.lit(False))
+
+
+def resolve_fetch_attempts(captures: DataFrame) -> DataFrame:
+    """One result per (run_id, url), with the deciding body for 'page'."""
+    rows = captures.withColumn("has_body", has_body(F.col("html")))
+    resolved = resolve_attempts(rows, keep=("html",))
+    return resolved.withColumn("html", F.when(F.col("result") == "page", F.col("html")))
+
+
 def page_kind(url: F.Column) -> F.Column:
     """'listing' for a company's jobs page, else 'posting'."""
     return F.when(url.endswith("/jobs"), "listing").otherwise("posting")

@@ -55,6 +55,7 @@ def local_session(app: str = "talentflow", cores: int | None = None, checkpoint_
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
