@@ -3,10 +3,10 @@ to the company directory."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentflow.functions.text import experience_years, is_remote, salary_parse
+from talentflow.functions.text import absolutize, experience_years, is_remote, salary_parse
 from talentflow.operators.details import DETAIL_FIELDS, detail_fields, is_posting
 from talentflow.operators.fetch import has_body, resolve_attempts
 from talentflow.operators.links import finish_links, page_link_payloads
@@ -58,15 +58,21 @@ def run_day(run_id: F.Column) -> F.Column:
 
 
 def assemble_jobs(links: DataFrame, details: DataFrame) -> DataFrame:
-    """Every link with its posting page's fields, typed, and a status.
+    """Every link with its posting page's fields (left join on run and
+    URL), typed, and with a status; see :func:`assemble`."""
+    d = details.withColumnRenamed("run_id", "_d_run").withColumnRenamed("url", "_d_url")
+    j = links.join(d, (links.run_id == d._d_run) & (links.link_url == d._d_url), "left")
+    return assemble(j.withColumn("_has_page", F.col("_d_url").isNotNull()))
+
+
+def assemble(j: DataFrame) -> DataFrame:
+    """Links joined to their detail fields (``_has_page`` says whether a
+    page was found) to typed job rows.
 
     A link without a resolved page is 'no_page'; a salary text with a bad
     token is 'error' and loses its details, as the crawler's failed rows do.
-    The join shuffles only extracted fields, never page bodies.
     """
-    d = details.withColumnRenamed("run_id", "_d_run").withColumnRenamed("url", "_d_url")
-    j = links.join(d, (links.run_id == d._d_run) & (links.link_url == d._d_url), "left")
-    has_page = F.col("_d_url").isNotNull()
+    has_page = F.col("_has_page")
     texts = {c: F.when(has_page, F.col(c)).otherwise(F.lit("")) for c in DETAIL_TEXTS}
     sal = salary_parse(texts["salaryRange"])
     j = j.withColumn("_sal", sal)
@@ -83,8 +89,8 @@ def assemble_jobs(links: DataFrame, details: DataFrame) -> DataFrame:
         "company",
         "job_name",
         "link_url",
-        unless_error(F.col("job_id")).alias("job_id"),
-        unless_error(F.col("apply_url")).alias("apply_url"),
+        unless_error(F.when(has_page, F.col("job_id"))).alias("job_id"),
+        unless_error(F.when(has_page, F.col("apply_url"))).alias("apply_url"),
     ]
     for c in DETAIL_TEXTS[:7]:
         out.append(unless_error(texts[c], null=False).alias(c))
@@ -118,13 +124,39 @@ def catalog_jobs(captures: DataFrame) -> DataFrame:
     payloads = page_link_payloads(rows)
     resolved = resolve_attempts(payloads, keep=("_page_slug", "links", "details"))
     page = F.col("result") == "page"
-    cands = resolved.filter(page & F.col("links").isNotNull()).select(
-        "run_id", F.col("_page_slug").alias("slug"), F.inline("links")
+    link_t = payloads.schema["links"].dataType.elementType
+    detail_t = payloads.schema["details"].dataType
+    # One row per chosen link and one per posting page, keyed by URL, so a
+    # single window attaches each posting's fields to the links naming it.
+    items = F.when(
+        F.col("links").isNotNull(),
+        F.transform(
+            "links",
+            lambda l: F.struct(
+                absolutize(l["href"]).alias("key"), l.alias("link"), F.lit(None).cast(detail_t).alias("details")
+            ),
+        ),
+    ).otherwise(
+        F.array(F.struct(F.col("url").alias("key"), F.lit(None).cast(link_t).alias("link"), F.col("details").alias("details")))
+    )
+    exploded = resolved.filter(page & (F.col("links").isNotNull() | F.col("details").isNotNull())).select(
+        "run_id", "_page_slug", F.explode(items).alias("it")
+    )
+    w = Window.partitionBy("run_id", F.col("it.key"))
+    attached = exploded.withColumn("_d", F.first("it.details", ignorenulls=True).over(w)).filter(F.col("it.link").isNotNull())
+    cands = attached.select(
+        "run_id",
+        F.col("_page_slug").alias("slug"),
+        *[F.col("it.link." + f) for f in ("link_pos", "kind", "href", "text", "near")],
+        "_d",
     )
-    details = resolved.filter(page & F.col("details").isNotNull()).select(
-        "run_id", "url", *[F.col("details." + c).alias(c) for c in DETAIL_FIELDS]
+    links = finish_links(cands, keep=("_d",))
+    joined = links.select(
+        *[c for c in links.columns if c != "_d"],
+        *[F.col("_d." + c).alias(c) for c in DETAIL_FIELDS],
+        F.col("_d").isNotNull().alias("_has_page"),
     )
-    return assemble_jobs(finish_links(cands), details)
+    return assemble(joined)
 
 
 def day_captures(captures: DataFrame, day: str) -> DataFrame:

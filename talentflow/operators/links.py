@@ -32,7 +32,7 @@ def listing_pages(resolved: DataFrame, listing_pattern: str = LISTING_URL) -> Da
     )
 
 
-def finish_links(cands: DataFrame, base: str = BOARD_BASE) -> DataFrame:
+def finish_links(cands: DataFrame, base: str = BOARD_BASE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Chosen link rows (run_id, slug, link_pos, kind, href, text, near) to
     catalog links: titles resolved and stripped, URLs absolute, company
     named from the slug."""
@@ -52,6 +52,7 @@ def finish_links(cands: DataFrame, base: str = BOARD_BASE) -> DataFrame:
         capitalize(F.col("slug")).alias("company"),
         F.when(F.col("kind") == "card", card_title).otherwise(anchor_title).alias("job_name"),
         absolutize(F.col("href"), base).alias("link_url"),
+        *keep,
     )
 
 
