@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, MinHashLSH, Normalizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,37 +21,63 @@ SHINGLE = 3
 
 def shingles(text: F.Column, k: int = SHINGLE) -> F.Column:
     """Distinct k-word shingles after lower-casing and splitting on white
-    space."""
+    space.  The word list is zipped with its own shifted copies, so each
+    row is split once and no lambda re-reads the whole text."""
     words = F.filter(F.split(F.lower(text), r"(?U)[\s\x1c-\x1f]+"), lambda w: w != "")
-    n = F.size(words) - k
-    grams = F.transform(F.sequence(F.lit(0), F.greatest(n, F.lit(0))), lambda i: F.array_join(F.slice(words, i + 1, k), " "))
-    return F.when(F.size(words) >= k, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+    n = F.size(words)
+    shifted = [F.slice(words, j + 1, F.greatest(n - j, F.lit(1))) for j in range(k)]
+    zipped = F.arrays_zip(*shifted)
+    grams = F.transform(
+        F.filter(zipped, lambda z: z[str(k - 1)].isNotNull()),
+        lambda z: F.concat_ws(" ", *[z[str(j)] for j in range(k)]),
+    )
+    return F.when(n >= k, F.array_distinct(grams)).otherwise(F.array().cast("array<string>"))
+
+
+def minhash_signature(sets: F.Column, n: int) -> F.Column:
+    """``n`` MinHash values of a non-empty set of strings: per seed, the
+    minimum of a seeded 64-bit hash over the members.  One fold over the
+    members keeps all ``n`` minima, so the set is read once."""
+    seeds = F.array(*[F.lit(i) for i in range(n)])
+    start = F.array_repeat(F.lit(9223372036854775807), n)
+    return F.aggregate(
+        sets,
+        start,
+        lambda acc, x: F.zip_with(acc, F.transform(seeds, lambda i: F.xxhash64(x, i)), lambda a, b: F.least(a, b)),
+    )
 
 
-def near_duplicate_postings(
-    exports: DataFrame, threshold: float = 0.8, candidate_distance: float = 0.3, tables: int = 8, seed: int = 7
-) -> DataFrame:
+def near_duplicate_postings(exports: DataFrame, threshold: float = 0.8, bands: int = 10, rows_per_band: int = 4) -> DataFrame:
     """Pairs of current postings whose descriptions are near copies.
 
-    MinHash LSH over hashed shingle sets proposes candidate pairs within
-    Jaccard distance ``candidate_distance``; each candidate's similarity is
-    then computed exactly on the shingle sets and kept when at least
-    ``threshold``.  With 8 tables a pair of similarity 0.8 is proposed with
-    probability 1 - 0.2^8.
+    Each posting's 3-word shingle set gets a MinHash signature cut into
+    ``bands`` bands of ``rows_per_band`` values; postings sharing a band
+    are candidates, and each candidate's Jaccard similarity is computed
+    exactly on the shingle sets and kept when at least ``threshold``.  A
+    pair of similarity 0.8 shares a band with probability
+    1 - (1 - 0.8^4)^10 > 0.99, while one of similarity 0.3 does so with
+    probability below 0.08, so candidates stay close to the true pairs.
+    Everything is built-in expressions and equi-joins.
     """
     rows = latest_export(exports).filter(F.col("job_description") != "")
     posts = rows.groupBy("link_url").agg(F.min("job_description").alias("d"))
     posts = posts.withColumn("sh", shingles(F.col("d"))).filter(F.size("sh") > 0).select("link_url", "sh")
-    tf = HashingTF(inputCol="sh", outputCol="v", numFeatures=1 << 22, binary=True)
-    vec = tf.transform(posts)
-    lsh = MinHashLSH(inputCol="v", outputCol="h", numHashTables=tables, seed=seed).fit(vec)
-    pairs = lsh.approxSimilarityJoin(vec, vec, candidate_distance, distCol="_d").select(
-        F.col("datasetA.link_url").alias("link_a"),
-        F.col("datasetB.link_url").alias("link_b"),
-        F.col("datasetA.sh").alias("a"),
-        F.col("datasetB.sh").alias("b"),
+    sig = posts.withColumn("_sig", minhash_signature(F.col("sh"), bands * rows_per_band))
+    banded = sig.select(
+        "link_url",
+        F.posexplode(
+            F.transform(
+                F.sequence(F.lit(0), F.lit(bands - 1)),
+                lambda b: F.xxhash64(F.slice("_sig", b * rows_per_band + 1, rows_per_band)),
+            )
+        ).alias("band", "bucket"),
     )
-    pairs = pairs.filter(F.col("link_a") < F.col("link_b"))
+    a = banded.select(F.col("link_url").alias("link_a"), "band", "bucket")
+    b = banded.select(F.col("link_url").alias("link_b"), "band", "bucket")
+    cands = a.join(b, ["band", "bucket"]).filter(F.col("link_a") < F.col("link_b")).select("link_a", "link_b").distinct()
+    sa = posts.select(F.col("link_url").alias("link_a"), F.col("sh").alias("a"))
+    sb = posts.select(F.col("link_url").alias("link_b"), F.col("sh").alias("b"))
+    pairs = cands.join(sa, "link_a").join(sb, "link_b")
     inter = F.size(F.array_intersect("a", "b"))
     union = F.size(F.array_union("a", "b"))
     return pairs.select("link_a", "link_b", (inter / union).alias("similarity")).filter(F.col("similarity") >= threshold)
