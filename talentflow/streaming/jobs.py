@@ -148,7 +148,11 @@ def ingest_incrementally(spark: SparkSession, base_dir: str, out: str | None = N
         days = [r[0] for r in batch.select(F.substring("run_id", 1, 8).alias("d")).distinct().collect()]
         if not days:
             return
-        touched = captures.filter(F.substring("run_id", 1, 8).isin(days))
+        # Prefix filters on run_id reach the Parquet scan.
+        cond = F.lit(False)
+        for d in days:
+            cond = cond | F.col("run_id").startswith(d)
+        touched = captures.filter(cond)
         jobs = cat.catalog_jobs(touched).withColumn("day", F.date_format(cat.run_day(F.col("run_id")), "yyyy-MM-dd"))
         jobs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/catalog")
         stored = spark.read.parquet(f"{out}/catalog").filter(F.col("day").isin([f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days]))
