@@ -44,6 +44,9 @@ def consecutive_changes(
     is ``gone`` (dated now); present in both with a different set is
     ``changed``.  The first day gives no rows.
     """
+    # The fingerprints feed three branches; keeping them (one small row per
+    # day and key) stops the source plan from running three times.
+    fingerprints = fingerprints.persist()
     days = previous_days(fingerprints, day)
     now = fingerprints.join(days, day).filter(F.col("_prev").isNotNull())
     before = (

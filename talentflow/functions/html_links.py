@@ -148,18 +148,6 @@ def link_candidates(html: str):
             yield ("anchor", anchor_pos, node.attrs["href"], node.text(), near, True)
 
 
-CANDIDATE_SCHEMA = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("slug", T.StringType()),
-        T.StructField("link_pos", T.IntegerType()),
-        T.StructField("kind", T.StringType()),
-        T.StructField("href", T.StringType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("near", T.StringType()),
-    ]
-)
-
 _POSTING_HREF = re.compile(r"/companies/([^/]+)/jobs/[^/]+$")
 
 
@@ -183,16 +171,6 @@ def page_links(html: str, slug: str):
         yield pos, c[0], c[2], c[3], c[4]
 
 
-def links_of_pages(batches):
-    """mapInPandas body: (run_id, slug, html) pages in, chosen links out."""
-    for pdf in batches:
-        out = []
-        for run_id, slug, html in zip(pdf["run_id"], pdf["slug"], pdf["html"]):
-            for pos, kind, href, text, near in page_links(html, slug):
-                out.append((run_id, slug, pos, kind, href, text, near))
-        yield pd.DataFrame(out, columns=[f.name for f in CANDIDATE_SCHEMA.fields])
-
-
 LINK_STRUCT = T.ArrayType(
     T.StructType(
         [
@@ -206,17 +184,18 @@ LINK_STRUCT = T.ArrayType(
 )
 
 
-def with_page_links(batches):
-    """mapInPandas body: every input row keeps its columns, loses ``html``
-    and gains ``links``, the chosen links of its page (by ``_page_slug``)."""
-    for pdf in batches:
-        links = [
+def page_links_series(slugs: pd.Series, htmls: pd.Series) -> pd.Series:
+    """Arrow-batch body of the link UDF: for each (slug, html) the chosen
+    links as a list of structs, or None when there is no page."""
+    out = []
+    for slug, html in zip(slugs, htmls):
+        if html is None or slug is None:
+            out.append(None)
+            continue
+        out.append(
             [
                 {"link_pos": pos, "kind": kind, "href": href, "text": text, "near": near}
                 for pos, kind, href, text, near in page_links(html, slug)
             ]
-            for slug, html in zip(pdf["_page_slug"], pdf["html"])
-        ]
-        out = pdf.drop(columns=["html"])
-        out["links"] = links
-        yield out
+        )
+    return pd.Series(out, dtype=object)

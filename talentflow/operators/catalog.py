@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from talentflow.functions.text import absolutize, experience_years, is_remote, salary_parse
 from talentflow.operators.details import DETAIL_FIELDS, detail_fields, is_posting
 from talentflow.operators.fetch import has_body, resolve_attempts
-from talentflow.operators.links import finish_links, page_link_payloads
+from talentflow.operators.links import LISTING_URL, finish_links, is_listing, page_links
 
 DETAIL_TEXTS = (
     "salaryRange",
@@ -109,9 +109,9 @@ def assemble(j: DataFrame) -> DataFrame:
 def catalog_jobs(captures: DataFrame) -> DataFrame:
     """Jobs of every run in ``captures``, before the directory join.
 
-    Fields are extracted from every usable body where it is scanned: link
-    lists from listing pages (one Python pass per page) and posting fields
-    from posting pages (Spark expressions).  The retry rule then runs over
+    Fields are extracted from every usable body in the same projection that
+    scans it: link lists of listing pages (an Arrow-batched walk of the
+    markup) and posting fields of posting pages (Spark expressions).  The retry rule then runs over
     the attempts carrying only those small payloads, so page bodies never
     cross a shuffle.  Extraction is a function of the body alone, so this
     equals resolving first and extracting from the deciding bodies.
@@ -119,9 +119,18 @@ def catalog_jobs(captures: DataFrame) -> DataFrame:
     rows = captures.select(
         "capture_id", "run_id", "url", "slug", "attempt", "fetched_at", "outcome", "status", "html"
     ).withColumn("has_body", has_body(F.col("html")))
-    posting = is_posting(F.col("url")) & (F.col("outcome") == "ok") & F.col("has_body")
-    rows = rows.withColumn("details", F.when(posting, detail_fields(F.col("html"))))
-    payloads = page_link_payloads(rows)
+    usable = (F.col("outcome") == "ok") & F.col("has_body")
+    posting = is_posting(F.col("url")) & usable
+    listing = is_listing(F.col("url")) & usable
+    page_slug = F.when(listing, F.regexp_extract("url", LISTING_URL, 1))
+    payloads = rows.select(
+        *[c for c in rows.columns if c != "html"],
+        page_slug.alias("_page_slug"),
+        page_links(page_slug, F.when(listing, F.col("html"))).alias("links"),
+        # Computed on a conditional body rather than under a condition, so
+        # the shared patterns of the struct are evaluated once per row.
+        detail_fields(F.when(posting, F.col("html"))).withField("_page", posting).alias("details"),
+    )
     resolved = resolve_attempts(payloads, keep=("_page_slug", "links", "details"))
     page = F.col("result") == "page"
     link_t = payloads.schema["links"].dataType.elementType
@@ -139,7 +148,7 @@ def catalog_jobs(captures: DataFrame) -> DataFrame:
     ).otherwise(
         F.array(F.struct(F.col("url").alias("key"), F.lit(None).cast(link_t).alias("link"), F.col("details").alias("details")))
     )
-    exploded = resolved.filter(page & (F.col("links").isNotNull() | F.col("details").isNotNull())).select(
+    exploded = resolved.filter(page & (F.col("links").isNotNull() | F.col("details._page"))).select(
         "run_id", "_page_slug", F.explode(items).alias("it")
     )
     w = Window.partitionBy("run_id", F.col("it.key"))

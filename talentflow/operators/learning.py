@@ -121,6 +121,8 @@ def predict_job_type(exports: DataFrame) -> DataFrame:
     reported on every row.
     """
     posts = latest_posting_rows(exports).withColumn("_text", F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS]))
+    # One row per posting, read by several fits and checks below.
+    posts = posts.persist()
     labelled = posts.filter(F.col("jobType") != "")
     todo = posts.filter(F.col("jobType") == "")
     held = labelled.filter(_holdout(labelled, "link_url"))
@@ -188,6 +190,7 @@ def predict_salary(exports: DataFrame, directory_latest: DataFrame) -> DataFrame
         F.coalesce("latest_funding_stage", F.lit("unknown")).alias("stage"),
     )
     posts = posts.withColumn("_y", F.log1p(F.col("salary_min")))
+    posts = posts.persist()
     known = posts.filter(F.col("salary_min").isNotNull())
     todo = posts.filter(F.col("salary_min").isNull())
     held = known.filter(_holdout(known, "link_url"))

@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from talentflow.functions import html_links
-from talentflow.functions.html_links import CANDIDATE_SCHEMA, LINK_STRUCT, links_of_pages, with_page_links
+from talentflow.functions.html_links import LINK_STRUCT, page_links_series
 from talentflow.functions.text import BOARD_BASE, UNNAMED_TITLE, absolutize, capitalize, pystrip, title_words
 
 # The page walker travels to the executors by value, so they need not have
@@ -56,29 +55,27 @@ def finish_links(cands: DataFrame, base: str = BOARD_BASE, keep: tuple[str, ...]
     )
 
 
+def page_links(slug: F.Column, html: F.Column) -> F.Column:
+    """The chosen links of a listing page as array<struct<link_pos, kind,
+    href, text, near>>; null where ``html`` is null.  Arrow-batched: only
+    non-null bodies carry any bytes to Python."""
+    return F.pandas_udf(page_links_series, LINK_STRUCT)(slug, html)
+
+
 def extract_job_links(resolved: DataFrame, base: str = BOARD_BASE, listing_pattern: str = LISTING_URL) -> DataFrame:
     """Posting links of every resolved listing page.
 
-    One Arrow-batched pass walks each page's markup on the executors and
-    keeps only the chosen links; titles, absolute URLs and company names are
-    then Spark expressions.  Nothing is shuffled: pages are independent.
+    Each page's markup is walked on the executors where it is read; titles,
+    absolute URLs and company names are then Spark expressions.  Nothing is
+    shuffled: pages are independent.
     """
-    pages = listing_pages(resolved, listing_pattern).select("run_id", "slug", "html")
-    return finish_links(pages.mapInPandas(links_of_pages, CANDIDATE_SCHEMA), base)
-
-
-def page_link_payloads(rows: DataFrame, listing_pattern: str = LISTING_URL) -> DataFrame:
-    """Each row of ``rows`` (which carry ``html``) without its body but with
-    ``links``: the chosen links when the row is a usable listing page, else
-    null.  Only listing pages pass through Python; the walk happens where
-    the page is scanned, before any shuffle."""
-    listing = F.coalesce(F.col("url").rlike(listing_pattern), F.lit(False)) & (F.col("outcome") == "ok") & F.col("has_body")
-    pages = rows.filter(listing).withColumn("_page_slug", F.regexp_extract("url", listing_pattern, 1))
-    walked = pages.mapInPandas(with_page_links, T.StructType([f for f in pages.schema.fields if f.name != "html"] + [T.StructField("links", LINK_STRUCT)]))
-    rest = rows.filter(~listing).drop("html").withColumn("_page_slug", F.lit(None).cast("string")).withColumn(
-        "links", F.lit(None).cast(LINK_STRUCT)
-    )
-    return walked.unionByName(rest)
+    pages = listing_pages(resolved, listing_pattern)
+    cands = pages.select("run_id", "slug", F.inline(page_links(F.col("slug"), F.col("html"))))
+    return finish_links(cands, base)
+
+
+def is_listing(url: F.Column, listing_pattern: str = LISTING_URL) -> F.Column:
+    return F.coalesce(url.rlike(listing_pattern), F.lit(False))
 
 
 def duplicate_job_links(links: DataFrame) -> DataFrame:
