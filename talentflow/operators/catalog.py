@@ -106,15 +106,16 @@ def assemble(j: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def catalog_jobs(captures: DataFrame) -> DataFrame:
-    """Jobs of every run in ``captures``, before the directory join.
+def resolved_payloads(captures: DataFrame) -> DataFrame:
+    """Fetch results per (run_id, url) carrying extracted fields instead of
+    bodies: ``links`` for listing pages, ``details`` for posting pages.
 
     Fields are extracted from every usable body in the same projection that
-    scans it: link lists of listing pages (an Arrow-batched walk of the
-    markup) and posting fields of posting pages (Spark expressions).  The retry rule then runs over
-    the attempts carrying only those small payloads, so page bodies never
-    cross a shuffle.  Extraction is a function of the body alone, so this
-    equals resolving first and extracting from the deciding bodies.
+    scans it (an Arrow-batched walk of listing markup; Spark expressions for
+    posting fields), and the retry rule then runs over attempts carrying
+    only those small payloads, so page bodies never cross a shuffle.
+    Extraction depends on the body alone, so this equals resolving first
+    and extracting from the deciding bodies.
     """
     rows = captures.select(
         "capture_id", "run_id", "url", "slug", "attempt", "fetched_at", "outcome", "status", "html"
@@ -131,10 +132,29 @@ def catalog_jobs(captures: DataFrame) -> DataFrame:
         # the shared patterns of the struct are evaluated once per row.
         detail_fields(F.when(posting, F.col("html"))).withField("_page", posting).alias("details"),
     )
-    resolved = resolve_attempts(payloads, keep=("_page_slug", "links", "details"))
+    return resolve_attempts(payloads, keep=("_page_slug", "links", "details"))
+
+
+def links_of(resolved: DataFrame) -> DataFrame:
+    """Catalog links of resolved listing pages (see :func:`resolved_payloads`)."""
+    pages = resolved.filter((F.col("result") == "page") & F.col("links").isNotNull())
+    return finish_links(pages.select("run_id", F.col("_page_slug").alias("slug"), F.inline("links")))
+
+
+def details_of(resolved: DataFrame) -> DataFrame:
+    """Posting fields of resolved posting pages (see :func:`resolved_payloads`)."""
+    pages = resolved.filter((F.col("result") == "page") & F.col("details._page"))
+    return pages.select("run_id", "url", *[F.col("details." + c).alias(c) for c in DETAIL_FIELDS])
+
+
+def catalog_jobs(captures: DataFrame) -> DataFrame:
+    """Jobs of every run in ``captures``, before the directory join: each
+    link of a resolved listing page with the fields of its resolved posting
+    page (a single keyed window attaches them; no body is shuffled)."""
+    resolved = resolved_payloads(captures)
+    link_t = resolved.schema["links"].dataType.elementType
+    detail_t = resolved.schema["details"].dataType
     page = F.col("result") == "page"
-    link_t = payloads.schema["links"].dataType.elementType
-    detail_t = payloads.schema["details"].dataType
     # One row per chosen link and one per posting page, keyed by URL, so a
     # single window attaches each posting's fields to the links naming it.
     items = F.when(

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from talentflow.operators import catalog as cat
 from talentflow.operators import fetch, links
-from talentflow.operators import details
 from talentflow.operators.directory import snapshot_on_or_before
 from talentflow.session import output_root
 from talentflow.sources.tables import table
@@ -45,7 +44,9 @@ def capture_quality_by_run(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_job_links(spark: SparkSession, base_dir: str) -> DataFrame:
-    return links.extract_job_links(fetch.resolve_fetch_attempts(table(spark, base_dir, "captures")))
+    """Posting links of every resolved listing page (fields are extracted
+    before retries are resolved, so no page body is shuffled)."""
+    return cat.links_of(cat.resolved_payloads(table(spark, base_dir, "captures")))
 
 
 def duplicate_job_links(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -57,7 +58,9 @@ def extract_job_details(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_job_details_of(captures: DataFrame) -> DataFrame:
-    return details.extract_job_details(fetch.resolve_fetch_attempts(captures))
+    """Posting fields of every resolved posting page, extracted before
+    retries are resolved."""
+    return cat.details_of(cat.resolved_payloads(captures))
 
 
 def build_catalog(spark: SparkSession, base_dir: str, day: str | None = None) -> tuple[DataFrame, str]:

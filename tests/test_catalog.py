@@ -52,3 +52,12 @@ def test_error_rows_lose_details(spark):
     ).count() == 0
     nopage = jobs.filter(F.col("status") == "no_page")
     assert nopage.filter(F.col("job_id").isNotNull() | (F.col("is_remote") != F.lit(False))).count() == 0
+
+
+def test_link_job_equals_resolve_first(spark):
+    base = str(data_root() / "odd")
+    fast = pages.extract_job_links(spark, base)
+    slow = extract_job_links(resolve_fetch_attempts(table(spark, base, "captures")))
+    assert fast.columns == slow.columns
+    a, b = diff(_rows(fast), _rows(slow))
+    assert not a and not b, (a, b)
