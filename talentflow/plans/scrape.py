@@ -35,12 +35,14 @@ EXPORT_ORDER = (
 )
 
 
-def save_exports(rows: DataFrame, root: str, day: str, append: bool) -> None:
+def save_exports(rows: DataFrame, root: str, day: str, append: bool, per_company: bool = False) -> None:
     """Write export rows to the day's CSV and JSON (append or replace the
-    day) and replace each company's own file for the day."""
+    day, or replace just their companies' parts of it) and replace each
+    company's own file for the day."""
     export = rows.select(*EXPORT_ORDER)
-    write_jobs_csv(export, root, day, append=append)
-    write_jobs_json(export, root, day, append=append)
+    company = F.col("company") if per_company else None
+    write_jobs_csv(export, root, day, append=append, company=company)
+    write_jobs_json(export, root, day, append=append, company=company)
     write_company_partitions(export, root, day, F.col("company"))
 
 
@@ -59,8 +61,10 @@ def scrape_company_jobs(
     jobs = cat.catalog_jobs(day_caps).filter(F.col("slug") == F.lit(slug))
     rows = cat.to_export_rows(jobs)
     root = output_root(spark) + "/exports"
-    save_exports(rows, root, day, append)
-    return spark.read.parquet(_stash(rows, root, day, slug))
+    # Computed once and stored; every export file is written from the store.
+    stored = spark.read.parquet(_stash(rows, root, day, slug))
+    save_exports(stored, root, day, append)
+    return stored
 
 
 def _stash(rows: DataFrame, root: str, day: str, key: str) -> str:
@@ -86,7 +90,11 @@ def batch_scrape_companies(
         .groupBy("url")
         .agg(F.max_by("result", F.struct("fetched_at", "run_id")).alias("listing"))
     )
-    jobs = cat.catalog_jobs(day_caps)
+    # The day's jobs are computed once and stored; the report and the saved
+    # exports both read the store.
+    jobs_path = f"{output_root(spark)}/exports/_runs/day={day}/jobs-{start}-{max_companies or 0}"
+    cat.catalog_jobs(day_caps).write.mode("overwrite").parquet(jobs_path)
+    jobs = spark.read.parquet(jobs_path)
     counts = jobs.groupBy("slug").agg(F.count(F.lit(1)).alias("n_jobs"))
     url = F.concat(F.lit("https://board.example/companies/"), F.col("slug"), F.lit("/jobs"))
     report = (
@@ -105,7 +113,9 @@ def batch_scrape_companies(
     path = _stash(report, root, day, f"batch-{start}-{max_companies or 0}")
     stored = spark.read.parquet(path)
     in_batch = stored.select("slug").distinct()
-    save_exports(cat.to_export_rows(jobs.join(in_batch, "slug", "left_semi")), root, day, append=True)
+    # Each company of the slice replaces its own part of the day's exports,
+    # so slices add up to the whole day and a rerun adds nothing twice.
+    save_exports(cat.to_export_rows(jobs.join(in_batch, "slug", "left_semi")), f"{root}/batches", day, append=True, per_company=True)
     run_id = f"{day.replace('-', '')}-batch{start}"
     outcomes = stored.select(
         F.lit(run_id).alias("run_id"),

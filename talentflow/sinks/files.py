@@ -33,22 +33,29 @@ def _writer(df: DataFrame, mode: str, partitions: list[str]):
     return w
 
 
-def write_jobs_csv(rows: DataFrame, root: str, day, append: bool = False) -> str:
+def write_jobs_csv(rows: DataFrame, root: str, day, append: bool = False, company: F.Column | None = None) -> str:
     """The day's jobs CSV (header, columns in the given order).  Append adds
     rows to the day; overwrite replaces the day.  ``day`` is a date text or
-    a column, so one write can cover several days."""
+    a column, so one write can cover several days.  With ``company``, the
+    day is kept as one file set per company and a write replaces exactly the
+    companies it holds: adding companies one batch at a time, and rerunning
+    a batch, never duplicates rows."""
     path = f"{root}/jobs_csv"
-    _writer(rows.withColumn("day", _day(day)), "append" if append else "overwrite", ["day"]).options(**CSV_OPTIONS).csv(path)
+    out, parts = rows.withColumn("day", _day(day)), ["day"]
+    if company is not None:
+        out, parts, append = out.withColumn("company_key", F.lower(company)), ["day", "company_key"], False
+    _writer(out, "append" if append else "overwrite", parts).options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def write_jobs_json(rows: DataFrame, root: str, day, append: bool = False) -> str:
+def write_jobs_json(rows: DataFrame, root: str, day, append: bool = False, company: F.Column | None = None) -> str:
     """The day's jobs as JSON lines; non-ASCII text is written as is and
-    null fields are kept."""
+    null fields are kept.  ``company`` works as for :func:`write_jobs_csv`."""
     path = f"{root}/jobs_json"
-    _writer(rows.withColumn("day", _day(day)), "append" if append else "overwrite", ["day"]).option(
-        "ignoreNullFields", "false"
-    ).json(path)
+    out, parts = rows.withColumn("day", _day(day)), ["day"]
+    if company is not None:
+        out, parts, append = out.withColumn("company_key", F.lower(company)), ["day", "company_key"], False
+    _writer(out, "append" if append else "overwrite", parts).option("ignoreNullFields", "false").json(path)
     return path
 
 
