@@ -4,6 +4,8 @@ and a replayed micro-batch leaves no duplicate rows."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,14 +23,21 @@ from talentflow.streaming.common import latest_rows, run_available, stream_sourc
 cloudpickle.register_pickle_by_value(st)
 
 
-def _paths(spark: SparkSession, name: str, out: str | None) -> tuple[str, str]:
-    out = out or f"{output_root(spark)}/streams/{name}"
+def default_out(spark: SparkSession, name: str, base_dir: str) -> str:
+    """Output folder of a stream over ``base_dir``: a checkpoint belongs to
+    one source, so each source folder gets its own."""
+    source = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{output_root(spark)}/streams/{name}/source={source}"
+
+
+def _paths(spark: SparkSession, name: str, out: str | None, base_dir: str) -> tuple[str, str]:
+    out = out or default_out(spark, name, base_dir)
     return f"{out}/table", f"{out}/_checkpoint"
 
 
 def stream_crawl_progress(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-run crawl counts kept current as outcome rows arrive."""
-    table_path, ck = _paths(spark, "crawl_progress", out)
+    table_path, ck = _paths(spark, "crawl_progress", out, base_dir)
     o = F.col("outcome")
     counts = (
         stream_source(spark, base_dir, "crawl_outcomes", max_files)
@@ -48,7 +57,7 @@ def stream_hourly_fetches(spark: SparkSession, base_dir: str, out: str | None =
     """Fetch attempts per UTC hour and outcome, late rows included (no
     watermark, so nothing is dropped; the state is one row per hour and
     outcome)."""
-    table_path, ck = _paths(spark, "hourly_fetches", out)
+    table_path, ck = _paths(spark, "hourly_fetches", out, base_dir)
     caps = stream_source(spark, base_dir, "captures", max_files).select("fetched_at", "outcome")
     counts = caps.groupBy(F.window("fetched_at", "1 hour").start.alias("window_start"), "outcome").agg(
         F.count(F.lit(1)).alias("attempts")
@@ -61,7 +70,7 @@ def stream_load_report(spark: SparkSession, base_dir: str, out: str | None = Non
     """Load verdicts kept current as ledger rows arrive; exact repeats are
     dropped by the stream's de-duplication state even when they arrive in
     different micro-batches."""
-    table_path, ck = _paths(spark, "load_report", out)
+    table_path, ck = _paths(spark, "load_report", out, base_dir)
     rows = stream_source(spark, base_dir, "load_batches", max_files).dropDuplicates()
     sums = rows.groupBy("load_id", "target").agg(
         F.coalesce(F.sum(F.when(F.col("ok"), F.col("n_rows"))), F.lit(0)).cast("long").alias("loaded"),
@@ -75,7 +84,7 @@ def stream_fetch_resolution(spark: SparkSession, base_dir: str, out: str | None
     """The retry rule applied continuously: each (run, url) keeps its
     attempts as state and re-emits its result when a new (or late) attempt
     arrives.  Bodies are reduced to an empty/non-empty flag before the state."""
-    table_path, ck = _paths(spark, "fetch_resolution", out)
+    table_path, ck = _paths(spark, "fetch_resolution", out, base_dir)
     caps = stream_source(spark, base_dir, "captures", max_files).select(
         "run_id",
         "url",
@@ -102,7 +111,7 @@ def stream_run_log_digest(spark: SparkSession, base_dir: str, out: str | None =
     Both streams are filtered to what a digest can use and merged into one
     keyed stream; each (run, company) keeps its outcome and at most two
     lines of each kind as state."""
-    table_path, ck = _paths(spark, "run_log_digest", out)
+    table_path, ck = _paths(spark, "run_log_digest", out, base_dir)
     logs = stream_source(spark, base_dir, "crawl_logs", max_files)
     outcomes = stream_source(spark, base_dir, "crawl_outcomes", max_files)
     kind = (
@@ -140,7 +149,7 @@ def ingest_incrementally(spark: SparkSession, base_dir: str, out: str | None = N
     catalog and of the daily exports, and each company's own daily file is
     replaced.  Rebuilding whole days keeps replays and restarts idempotent.
     """
-    out = out or f"{output_root(spark)}/streams/ingest"
+    out = out or default_out(spark, "ingest", base_dir)
     ck = f"{out}/_checkpoint"
     captures = table(spark, base_dir, "captures")
 
