@@ -288,3 +288,12 @@ def name_mismatch_candidates(exports: DataFrame, directory: DataFrame) -> DataFr
     keyed_names = names.withColumn("_k", fold_key(F.col("name")))
     keyed = unmatched.withColumn("_k", fold_key(F.col("company")))
     return keyed.join(keyed_names, "_k").select("company", "name", "n_rows")
+
+
+def append_jobs(existing: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows of a day's saved jobs followed by newly extracted ones, matched
+    by column name; a column only one side has is null on the other (error
+    rows lack is_remote and salary bounds).  Nothing is de-duplicated: a
+    rerun appended twice shows twice, which the daily writers avoid by
+    replacing per company."""
+    return existing.unionByName(new, allowMissingColumns=True)
