@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -240,14 +242,16 @@ def approx_distinct_postings(exports: DataFrame, rsd: float = 0.01) -> DataFrame
 def sample_postings_per_company(exports: DataFrame, k: int = 3, seed: int | None = None, salt_buckets: int = 64) -> DataFrame:
     """Up to k uniformly drawn current links per company slug.
 
-    Each link gets a random key; the k smallest keys per slug are the
-    sample.  They are found in two rounds, first per (slug, salt) and then
+    Each link gets a random key, a hash of the link seeded once per run (so
+    a recomputed task after a lost executor draws the same keys); the k
+    smallest keys per slug are the sample.  They are found in two rounds, first per (slug, salt) and then
     per slug over at most k * salt_buckets survivors, so a company holding
     most postings never sorts all of them in one task.
     """
     links = _current_postings(exports).filter(F.col("slug").isNotNull()).select("slug", "link_url").distinct()
-    r = F.rand(seed) if seed is not None else F.rand()
-    keyed = links.withColumn("_r", r).withColumn("_salt", F.pmod(F.xxhash64("link_url"), F.lit(salt_buckets)))
+    if seed is None:
+        seed = random.SystemRandom().randrange(1 << 62)
+    keyed = links.withColumn("_r", F.xxhash64(F.col("link_url"), F.lit(seed))).withColumn("_salt", F.pmod(F.xxhash64("link_url"), F.lit(salt_buckets)))
     first = keyed.withColumn("_n", F.row_number().over(Window.partitionBy("slug", "_salt").orderBy("_r"))).filter(
         F.col("_n") <= k
     )
