@@ -54,6 +54,9 @@ def local_session(app: str = "talentflow", cores: int | None = None, checkpoint_
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Listing pages travel to Python in Arrow batches; a bounded batch
+        # keeps the worker's memory bounded however large pages get.
+        .config("spark.sql.execution.arrow.maxRecordsPerBatch", "512")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "8g")

@@ -1,4 +1,7 @@
-"""Retry resolution, link discovery and posting fields on invented pages."""
+"""Retry resolution, link discovery and posting fields on invented pages.
+
+Every page, id and company here is made up for the tests.
+"""
 
 import datetime as dt
 
