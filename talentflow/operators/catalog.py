@@ -267,3 +267,29 @@ def to_export_rows(jobs: DataFrame, keep=("link_pos", "run_id")) -> DataFrame:
         py_float_text(F.col("salary_max")).alias("salary_max"),
         *keep,
     )
+
+
+def download_for_days(days: DataFrame, directory: DataFrame) -> DataFrame:
+    """(day, snapshot): the latest directory download on or before each day.
+
+    Days and download dates are merged into one ordered list and the last
+    download seen is carried forward; both lists are one row per date, so
+    this small window replaces a range join.
+    """
+    marks = days.select(F.col("day").alias("_t"), F.lit(None).cast("date").alias("_s"), F.lit(1).alias("_k")).unionByName(
+        directory.select(F.col("snapshot").alias("_t"), F.col("snapshot").alias("_s"), F.lit(0).alias("_k")).distinct()
+    )
+    w = Window.orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    carried = marks.withColumn("snapshot", F.last("_s", ignorenulls=True).over(w))
+    return carried.filter(F.col("_k") == 1).select(F.col("_t").alias("day"), "snapshot").distinct()
+
+
+def company_match_rate_by_day(jobs: DataFrame, directory: DataFrame) -> DataFrame:
+    """Per capture day: catalog rows, rows whose slug the day's directory
+    download lists, and the share that matched (before fan-out)."""
+    rows = jobs.withColumn("day", run_day(F.col("run_id")))
+    mapping = download_for_days(rows.select("day").distinct(), directory)
+    listed = directory.filter(F.col("slug").isNotNull()).select("snapshot", "slug", F.lit(True).alias("_listed")).distinct()
+    j = rows.join(mapping, "day", "left").join(listed, ["snapshot", "slug"], "left")
+    agg = j.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce("_listed", F.lit(False))).alias("matched"))
+    return agg.withColumn("match_rate", F.col("matched") / F.col("rows"))

@@ -115,3 +115,8 @@ def catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     jobs = cat.catalog_jobs(table(spark, base_dir, "captures")).withColumn("day", cat.run_day(F.col("run_id")))
     fp = set_fingerprints(jobs, "day", ["link_url"], ["job_name", "job_id", "salaryRange", "location", "jobType", "status"])
     return consecutive_changes(fp, "day", ["link_url"], "new", "gone", "changed")
+
+
+def company_match_rate_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    jobs = cat.catalog_jobs(table(spark, base_dir, "captures"))
+    return cat.company_match_rate_by_day(jobs, table(spark, base_dir, "directory"))

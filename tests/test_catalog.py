@@ -61,3 +61,15 @@ def test_link_job_equals_resolve_first(spark):
     assert fast.columns == slow.columns
     a, b = diff(_rows(fast), _rows(slow))
     assert not a and not b, (a, b)
+
+
+def test_download_for_days_matches_brute_force(spark):
+    import datetime as dt
+
+    directory = table(spark, str(data_root() / "sf0.01"), "directory")
+    snaps = sorted({r[0] for r in directory.select("snapshot").distinct().collect()})
+    days = [dt.date(2026, 8, 10) + dt.timedelta(days=i) for i in range(40)]
+    got = {r.day: r.snapshot for r in cat.download_for_days(spark.createDataFrame([(d,) for d in days], "day date"), directory).collect()}
+    for d in days:
+        before = [s for s in snaps if s <= d]
+        assert got[d] == (before[-1] if before else None)
