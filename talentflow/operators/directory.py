@@ -46,14 +46,16 @@ def first_per_slug(rows: DataFrame, by=("snapshot",)) -> DataFrame:
 
 
 def work_list(companies: DataFrame) -> DataFrame:
-    """Rows with a slug, numbered by ordinal from 0 (``position``).
+    """Rows with a slug, numbered by (ordinal, id) from 0 (``position``).
 
-    The numbering is a global order; a directory download is one row per
-    company, so this window stays small.
+    The rows are range-partitioned by the sort, each partition's size is
+    counted, and a prefix sum over those counts gives each partition's
+    first position: the numbering never gathers the list in one task.
     """
-    rows = companies.filter(F.col("slug").isNotNull())
-    w = Window.orderBy("ordinal", "id")
-    return rows.withColumn("position", (F.row_number().over(w) - 1).cast("long"))
+    from talentflow.sinks.serving import with_row_index
+
+    rows = companies.filter(F.col("slug").isNotNull()).orderBy("ordinal", "id").persist()
+    return with_row_index(rows).withColumnRenamed("_idx", "position")
 
 
 def slice_companies(companies: DataFrame, start: int = 0, max_companies: int | None = None) -> DataFrame:
