@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 
 from pyspark.sql import SparkSession
 
@@ -38,11 +37,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def new_run_dir(root: str, prefix: str) -> str:
-    """A fresh, unique folder name below ``root`` for one run."""
-    return f"{root}/{prefix}-{uuid.uuid4().hex[:12]}"
-
-
 def local_session(app: str = "talentflow", cores: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     master = f"local[{cores}]" if cores else "local[*]"

@@ -97,9 +97,3 @@ def flatten_records(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
         walk(f.name, f.dataType, F.col(f"`{f.name}`"))
     return df.select(*cols)
-
-
-def write_snapshot(df: DataFrame, path: str) -> str:
-    """A new snapshot folder that must not exist yet (history is kept)."""
-    df.write.mode("errorifexists").parquet(path)
-    return path

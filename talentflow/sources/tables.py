@@ -18,14 +18,3 @@ CRAWL_TABLES = (
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """One table, stored as ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-
-
-def stream_table(spark: SparkSession, base_dir: str, name: str, max_files: int = 1) -> DataFrame:
-    """The same table read as a file stream (new files are new rows)."""
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    schema = spark.read.parquet(path).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(path)
-    )

@@ -5,7 +5,6 @@ Every page, id and company here is made up for the tests.
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from talentflow.functions.html_links import page_links
 from talentflow.operators.details import extract_job_details
