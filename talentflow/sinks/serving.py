@@ -101,34 +101,27 @@ def replace_tables(
         path = f"{version}/{target}"
         blank_fill(df).write.mode("errorifexists").parquet(path)
         stored = spark.read.parquet(path)
-        ledger = (
-            with_batch_numbers(stored, batch_size)
-            .groupBy("batch_no")
-            .agg(F.count(F.lit(1)).alias("n_rows"))
-            .select(
-                F.lit(load_id).alias("load_id"),
-                F.lit(target).alias("target"),
-                "batch_no",
-                "n_rows",
-                F.lit(True).alias("ok"),
-                F.lit(None).cast("string").alias("error"),
-            )
+        n = stored.count()
+        # The write committed as one job, so every batch of the stored
+        # table loaded; batch k holds rows k*size .. k*size+size-1.
+        batches = -(-n // batch_size)
+        ledger = spark.range(batches).select(
+            F.lit(load_id).alias("load_id"),
+            F.lit(target).alias("target"),
+            F.col("id").alias("batch_no"),
+            F.least(F.lit(batch_size).cast("long"), F.lit(n) - F.col("id") * batch_size).alias("n_rows"),
+            F.lit(True).alias("ok"),
+            F.lit(None).cast("string").alias("error"),
         )
         ledgers.append(ledger)
-        reports.append(
-            stored.agg(F.count(F.lit(1)).alias("n_rows")).select(
-                F.lit(target).alias("target"), "n_rows", F.lit(len(stored.columns)).alias("n_columns")
-            )
-        )
+        reports.append((target, n, len(stored.columns)))
     ledger_all = ledgers[0]
     for part in ledgers[1:]:
         ledger_all = ledger_all.unionByName(part)
     ledger_all.withColumn("attempted_at", F.current_timestamp()).write.mode("errorifexists").parquet(
         f"{root}/ledger/load={load_id}"
     )
-    report = reports[0]
-    for part in reports[1:]:
-        report = report.unionByName(part)
+    report = spark.createDataFrame(reports, "target string, n_rows bigint, n_columns int")
     report.write.mode("errorifexists").parquet(f"{version}/_report")
     manifest = spark.createDataFrame(
         [(load_id, t, f"{version}/{t}") for t in tables], "load_id string, target string, path string"
