@@ -134,7 +134,7 @@ def predict_job_type(exports: DataFrame) -> DataFrame:
 
     def fit(rows):
         idx = StringIndexer(inputCol="jobType", outputCol="label", handleInvalid="skip")
-        lr = LogisticRegression(featuresCol="_tfidf", labelCol="label", maxIter=30, regParam=0.01, family="multinomial")
+        lr = LogisticRegression(featuresCol="_tfidf", labelCol="label", maxIter=20, regParam=0.01, family="multinomial")
         return Pipeline(stages=[*_text_features(), idx, lr]).fit(rows)
 
     def accuracy_of(model, rows):

@@ -88,3 +88,18 @@ def test_directory_quarantine(spark, out_dir):
     checked = directory.validate_directory(spark, str(data_root() / "odd"))
     q = spark.read.parquet(f"{output_root(spark)}/directory_quarantine")
     assert q.count() == checked.filter(F.col("reason").isin("no_slug", "repeat")).count()
+
+
+def test_pending_plus_done_is_the_work_list(spark):
+    from talentflow.operators.crawl import pending_companies
+    from talentflow.operators.directory import snapshot_on_or_before
+
+    base = str(data_root() / "odd")
+    outcomes = table(spark, base, "crawl_outcomes")
+    run = outcomes.agg(F.max("run_id")).first()[0]
+    companies = snapshot_on_or_before(table(spark, base, "directory"), f"{run[:4]}-{run[4:6]}-{run[6:8]}")
+    pending = {r.slug for r in pending_companies(companies, outcomes, run).collect()}
+    done = {r.slug for r in outcomes.filter((F.col("run_id") == run) & (F.col("outcome") == "success")).collect()}
+    listed = {r.slug for r in companies.filter(F.col("slug").isNotNull()).collect()}
+    assert pending.isdisjoint(done)
+    assert pending | (done & listed) == listed
