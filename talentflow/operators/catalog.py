@@ -147,10 +147,25 @@ def details_of(resolved: DataFrame) -> DataFrame:
     return pages.select("run_id", "url", *[F.col("details." + c).alias(c) for c in DETAIL_FIELDS])
 
 
-def catalog_jobs(captures: DataFrame) -> DataFrame:
+def catalog_jobs(captures: DataFrame, extract_first: bool = True) -> DataFrame:
     """Jobs of every run in ``captures``, before the directory join: each
     link of a resolved listing page with the fields of its resolved posting
-    page (a single keyed window attaches them; no body is shuffled)."""
+    page.
+
+    By default fields are extracted where bodies are scanned and the retry
+    rule picks which attempt's fields count (a single keyed window then
+    attaches them; no body is shuffled).  ``extract_first=False`` resolves
+    retries on the attempts themselves, then extracts from the deciding
+    bodies and joins links to postings; it gives the same rows and moves
+    each deciding body through the resolution shuffle.
+    """
+    if not extract_first:
+        from talentflow.operators.details import extract_job_details
+        from talentflow.operators.fetch import resolve_fetch_attempts
+        from talentflow.operators.links import extract_job_links
+
+        resolved_pages = resolve_fetch_attempts(captures)
+        return assemble_jobs(extract_job_links(resolved_pages), extract_job_details(resolved_pages))
     resolved = resolved_payloads(captures)
     link_t = resolved.schema["links"].dataType.elementType
     detail_t = resolved.schema["details"].dataType

@@ -23,6 +23,7 @@ def test_extract_first_equals_resolve_first(spark):
         caps = table(spark, str(data_root() / folder), "captures")
         resolved = resolve_fetch_attempts(caps)
         slow = cat.assemble_jobs(extract_job_links(resolved), extract_job_details(resolved))
+        assert sorted(map(tuple, cat.catalog_jobs(caps, extract_first=False).collect()), key=str) == sorted(_rows(slow), key=str)
         fast = cat.catalog_jobs(caps)
         assert fast.columns == slow.columns
         a, b = diff(_rows(fast), _rows(slow))
