@@ -219,13 +219,13 @@ def enrich_with_directory(jobs: DataFrame, companies: DataFrame) -> DataFrame:
     return j.select(*jobs.columns, "company_id", *keep)
 
 
-def build_job_catalog(captures: DataFrame, companies: DataFrame, day: str) -> DataFrame:
+def build_job_catalog(captures: DataFrame, companies: DataFrame, day: str, extract_first: bool = True) -> DataFrame:
     """The enriched catalog of day ``day`` (YYYY-MM-DD or YYYYMMDD).
 
     ``companies`` is the directory download to match against (the latest on
     or before the day; see :func:`talentflow.operators.directory.snapshot_on_or_before`).
     """
-    jobs = catalog_jobs(day_captures(captures, day))
+    jobs = catalog_jobs(day_captures(captures, day), extract_first)
     return enrich_with_directory(jobs, companies)
 
 

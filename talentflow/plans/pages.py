@@ -63,11 +63,13 @@ def extract_job_details_of(captures: DataFrame) -> DataFrame:
     return cat.details_of(cat.resolved_payloads(captures))
 
 
-def build_catalog(spark: SparkSession, base_dir: str, day: str | None = None) -> tuple[DataFrame, str]:
+def build_catalog(
+    spark: SparkSession, base_dir: str, day: str | None = None, extract_first: bool = True
+) -> tuple[DataFrame, str]:
     captures = table(spark, base_dir, "captures")
     day = day or latest_capture_day(captures)
     companies = snapshot_on_or_before(table(spark, base_dir, "directory"), day)
-    return cat.build_job_catalog(captures, companies, day), day
+    return cat.build_job_catalog(captures, companies, day, extract_first), day
 
 
 def publish_catalog(catalog: DataFrame, root: str, day: str) -> str:
@@ -84,14 +86,14 @@ def publish_catalog(catalog: DataFrame, root: str, day: str) -> str:
     return path
 
 
-def build_job_catalog(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:
+def build_job_catalog(spark: SparkSession, base_dir: str, day: str | None = None, extract_first: bool = True) -> DataFrame:
     """The enriched catalog of one capture day (default: the newest).
 
     It is written as a new snapshot partition, then read back so that later
     work starts from the stored table rather than from the page scan; the
     match counts are written beside it.
     """
-    catalog, day = build_catalog(spark, base_dir, day)
+    catalog, day = build_catalog(spark, base_dir, day, extract_first)
     root = output_root(spark)
     path = publish_catalog(catalog, root, day)
     stored = spark.read.parquet(path).filter(F.col("day") == day).drop("day")
