@@ -80,25 +80,57 @@ def stream_load_report(spark: SparkSession, base_dir: str, out: str | None = Non
     return report_from_sums(latest_rows(spark, table_path, ["load_id", "target"]))
 
 
+def walk_attempt_list(attempts: F.Column) -> F.Column:
+    """The retry rule over one (run, url)'s attempt list, as built-in
+    higher-order functions: struct(result, attempts, final_status,
+    fetched_us) or null when no attempt numbered 1..3 exists."""
+    arr = F.array_sort(attempts)
+    n = F.size(arr)
+    start = F.aggregate(
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
+        F.lit(1),
+        lambda acc, i: F.when(F.element_at(arr, i)["attempt"] == 1, i).otherwise(acc),
+    )
+    seq = F.filter(F.slice(arr, start, F.greatest(n, F.lit(1))), lambda x: x["attempt"].between(1, 3))
+
+    def final(x):
+        retry = (x["outcome"] == "timeout") | ((x["outcome"] == "http_error") & (x["status"] == 504))
+        return ~F.coalesce(retry, F.lit(False))
+
+    stop = F.array_position(F.transform(seq, final), True)
+    walked = F.when(stop > 0, stop).otherwise(F.size(seq))
+    last = F.element_at(seq, F.greatest(walked, F.lit(1)).cast("int"))
+    result = F.when(last["outcome"] == "ok", F.when(last["has_body"], "page").otherwise("empty")).otherwise("failed")
+    return F.when(
+        F.size(seq) > 0,
+        F.struct(
+            result.alias("result"),
+            walked.cast("int").alias("attempts"),
+            last["status"].alias("final_status"),
+            last["fetched_us"].alias("fetched_us"),
+        ),
+    )
+
+
 def stream_fetch_resolution(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
-    """The retry rule applied continuously: each (run, url) keeps its
-    attempts as state and re-emits its result when a new (or late) attempt
-    arrives.  Bodies are reduced to an empty/non-empty flag before the state."""
+    """The retry rule applied continuously.  Each (run, url) keeps its
+    attempts (a handful: retries and restarts) in the aggregation state; a
+    new or late attempt re-emits the pair's result, computed by built-in
+    higher-order functions.  Bodies are reduced to an empty/non-empty flag
+    before the state."""
     table_path, ck = _paths(spark, "fetch_resolution", out, base_dir)
-    caps = stream_source(spark, base_dir, "captures", max_files).select(
-        "run_id",
-        "url",
-        "capture_id",
-        "attempt",
-        "outcome",
-        "status",
+    caps = stream_source(spark, base_dir, "captures", max_files)
+    attempt = F.struct(
         F.unix_micros("fetched_at").alias("fetched_us"),
+        F.col("capture_id"),
+        F.col("attempt"),
+        F.col("outcome"),
+        F.col("status"),
         F.coalesce(F.length("html") > 0, F.lit(False)).alias("has_body"),
     )
-    resolved = caps.groupBy("run_id", "url").applyInPandasWithState(
-        st.resolve_fetch_state, st.FETCH_OUTPUT, st.FETCH_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    run_available(resolved, update_log_sink(table_path), ck)
+    per_url = caps.groupBy("run_id", "url").agg(F.collect_list(attempt).alias("_a"))
+    resolved = per_url.select("run_id", "url", walk_attempt_list(F.col("_a")).alias("r")).filter(F.col("r").isNotNull())
+    run_available(resolved.select("run_id", "url", "r.*"), update_log_sink(table_path), ck)
     latest = latest_rows(spark, table_path, ["run_id", "url"])
     return latest.select(
         "run_id", "url", "result", "attempts", "final_status", F.timestamp_micros("fetched_us").alias("fetched_at")

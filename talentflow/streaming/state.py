@@ -1,8 +1,7 @@
 """Per-key state functions for ``applyInPandasWithState``.
 
-They run on the executors and keep only small, bounded state per key: the
-attempts of one (run, url), or an outcome plus two log lines of one
-(run, company).
+They run on the executors and keep only small, bounded state per key: an
+outcome plus two log lines of one (run, company).
 """
 
 from __future__ import annotations
@@ -12,70 +11,6 @@ import json
 import pandas as pd
 from pyspark.sql import types as T
 
-FETCH_OUTPUT = T.StructType(
-    [
-        T.StructField("run_id", T.StringType()),
-        T.StructField("url", T.StringType()),
-        T.StructField("result", T.StringType()),
-        T.StructField("attempts", T.IntegerType()),
-        T.StructField("final_status", T.IntegerType()),
-        T.StructField("fetched_us", T.LongType()),
-    ]
-)
-FETCH_STATE = T.StructType([T.StructField("rows", T.StringType())])
-
-MAX_ATTEMPTS = 3
-
-
-def walk_attempts(rows):
-    """Apply the retry rule to one (run, url)'s attempts.
-
-    ``rows`` are (fetched_us, capture_id, attempt, outcome, status, has_body).
-    Returns (result, attempts, final_status, fetched_us).
-    """
-    rows = sorted(rows, key=lambda r: (r[0], r[1]))
-    start = 0
-    for i, r in enumerate(rows):
-        if r[2] == 1:
-            start = i
-    seq = [r for r in rows[start:] if 1 <= r[2] <= MAX_ATTEMPTS]
-    if not seq:
-        return None
-    walked = len(seq)
-    for k, r in enumerate(seq, start=1):
-        retry = r[3] == "timeout" or (r[3] == "http_error" and r[4] == 504)
-        if not retry:
-            walked = k
-            break
-    last = seq[walked - 1]
-    if last[3] == "ok":
-        result = "page" if last[5] else "empty"
-    else:
-        result = "failed"
-    return result, walked, last[4], last[0]
-
-
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and v != v) else v
-
-
-def resolve_fetch_state(key, batches, state):
-    """Fold new attempts into the key's attempt list and emit its result."""
-    rows = json.loads(state.get[0]) if state.exists else []
-    for pdf in batches:
-        for t in pdf[["fetched_us", "capture_id", "attempt", "outcome", "status", "has_body"]].itertuples(index=False):
-            status = _none_if_nan(t.status)
-            rows.append([int(t.fetched_us), int(t.capture_id), int(t.attempt), t.outcome, None if status is None else int(status), bool(t.has_body)])
-    state.update((json.dumps(rows),))
-    res = walk_attempts(rows)
-    if res is None:
-        return
-    result, walked, status, fetched = res
-    yield pd.DataFrame(
-        [(key[0], key[1], result, walked, status, fetched)], columns=[f.name for f in FETCH_OUTPUT.fields]
-    ).astype({"final_status": "Int32", "attempts": "int32"})
-
-
 DIGEST_OUTPUT = T.StructType(
     [
         T.StructField("run_id", T.StringType()),

@@ -10,7 +10,6 @@ from talentflow.functions.html_links import page_links
 from talentflow.operators.details import extract_job_details
 from talentflow.operators.fetch import resolve_fetch_attempts
 from talentflow.operators.links import extract_job_links
-from talentflow.streaming.state import walk_attempts
 
 CAPTURE_SCHEMA = (
     "capture_id bigint, run_id string, slug string, url string, attempt int, fetched_at timestamp, "
@@ -50,10 +49,21 @@ def test_retry_rule(spark):
     assert (r.result, r.attempts) == ("failed", 1)
 
 
-def test_stream_walker_agrees(spark):
-    rows = [(10, 1, 1, "timeout", None, False), (20, 2, 2, "http_error", 504, True), (30, 3, 3, "ok", 200, True)]
-    assert walk_attempts(rows) == ("page", 3, 200, 30)
-    assert walk_attempts([(1, 1, 1, "http_error", None, False), (2, 2, 2, "ok", 200, True)])[:2] == ("failed", 1)
+def test_stream_walk_agrees(spark):
+    from pyspark.sql import functions as F
+
+    from talentflow.streaming.jobs import walk_attempt_list
+
+    schema = "a array<struct<fetched_us:bigint,capture_id:bigint,attempt:int,outcome:string,status:int,has_body:boolean>>"
+    cases = [
+        ([(10, 1, 1, "timeout", None, False), (20, 2, 2, "http_error", 504, True), (30, 3, 3, "ok", 200, True)], ("page", 3, 200, 30)),
+        ([(2, 2, 2, "ok", 200, True), (1, 1, 1, "http_error", None, False)], ("failed", 1, None, 1)),
+        ([(1, 1, 1, "http_error", 404, False), (2, 2, 1, "ok", 200, False)], ("empty", 1, 200, 2)),
+        ([(i, i, i, "timeout", None, False) for i in (1, 2, 3)] + [(4, 4, 4, "ok", 200, True)], ("failed", 3, None, 3)),
+    ]
+    df = spark.createDataFrame([(c,) for c, _ in cases], schema)
+    got = [tuple(r.r) for r in df.select(walk_attempt_list(F.col("a")).alias("r")).collect()]
+    assert got == [want for _, want in cases]
 
 
 CARD_PAGE = (
