@@ -228,8 +228,8 @@ LEVEL_WORDS = (
 def title_clusters(titles: DataFrame, k: int = 12, seed: int = 11) -> DataFrame:
     """Group posting titles into job families without labels.
 
-    Titles are tokenised, level words are removed, and the TF-IDF vectors
-    are normalised and clustered with k-means.  Each cluster's family name
+    Titles are tokenised, level words are removed, and the normalised word
+    vectors are clustered with k-means.  Each cluster's family name
     is its most common reduced title.  Returns one row per distinct title:
     title, cluster, family and postings (rows carrying the title).
     """
@@ -239,18 +239,23 @@ def title_clusters(titles: DataFrame, k: int = 12, seed: int = 11) -> DataFrame:
         lambda w: (w != "") & ~w.isin(*LEVEL_WORDS),
     )
     prepared = counts.withColumn("_tok", words).withColumn("core", F.array_join("_tok", " "))
-    n = prepared.count()
+    # Titles made only of level words carry no family; they get cluster -1.
+    empty = prepared.filter(F.size("_tok") == 0).select("title", "core", F.lit(-1).alias("cluster"), "postings")
+    prepared = prepared.filter(F.size("_tok") > 0)
+    # k-means needs at least k distinct points.
+    n = prepared.select("core").distinct().count()
     if n == 0:
-        return prepared.select("title", F.lit(0).alias("cluster"), F.lit("").alias("family"), "postings")
+        return empty.select("title", F.col("cluster").cast("int"), F.lit("").alias("family"), "postings")
     model = Pipeline(
         stages=[
-            HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=1 << 16),
-            IDF(inputCol="_tf", outputCol="_tfidf"),
-            Normalizer(inputCol="_tfidf", outputCol="_x"),
+            # Binary term vectors, normalised: distinct word sets stay
+            # distinct points, which k-means needs for k centres.
+            HashingTF(inputCol="_tok", outputCol="_tf", numFeatures=1 << 16, binary=True),
+            Normalizer(inputCol="_tf", outputCol="_x"),
             KMeans(featuresCol="_x", predictionCol="cluster", k=max(1, min(k, n)), seed=seed),
         ]
     ).fit(prepared)
-    assigned = model.transform(prepared).select("title", "core", "cluster", "postings")
+    assigned = model.transform(prepared).select("title", "core", "cluster", "postings").unionByName(empty)
     family = assigned.groupBy("cluster", "core").agg(F.sum("postings").alias("_n")).groupBy("cluster").agg(
         F.max_by("core", F.struct("_n", F.col("core"))).alias("family")
     )

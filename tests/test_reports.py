@@ -165,3 +165,15 @@ def test_alias_clusters_against_union_find(spark):
     for members in comps.values():
         for m in members:
             assert got[m] == (min(members), len(members))
+
+
+def test_title_clusters_cover_every_title(spark):
+    titles = spark.createDataFrame(
+        [(t,) for t in ["Senior Data Engineer", "Data Engineer", "Staff Data Engineer", "Junior Designer", "Designer", "Lead", None]],
+        "title string",
+    )
+    rows = {r.title: r for r in ml.title_clusters(titles, k=3).collect()}
+    assert set(rows) == {"Senior Data Engineer", "Data Engineer", "Staff Data Engineer", "Junior Designer", "Designer", "Lead"}
+    assert len({rows[t].cluster for t in ("Senior Data Engineer", "Data Engineer", "Staff Data Engineer")}) == 1
+    assert rows["Data Engineer"].family == "data engineer"
+    assert rows["Lead"].cluster == -1
