@@ -1,0 +1,22 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame
+
+from talentflow.session import checkpoint_root
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write the rows as Parquet below ``spark.checkpoint.dir`` and read them back.
+
+    This cuts the lineage: a lost executor costs only the tasks it ran, and
+    several readers share one computation.  The session's checkpoint folder
+    is cleaned up like any other checkpoint.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
