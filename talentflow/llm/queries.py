@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm import decontamination, exact_dedup, language_id, language_model, packing, quality, simhash, toxicity, warc
+from talentflow.llm import decontamination, exact_dedup, language_id, language_model, licenses, packing, quality, simhash, toxicity, warc
 from talentflow.llm.labels import labelled_sample
 from talentflow.session import checkpoint_root
 from talentflow.sources.tables import table
@@ -89,3 +89,9 @@ def score_language(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The log10 probability of every document under a model of four fifths of them."""
     docs = table(spark, sf_dir, "documents").select("doc_id", in_fold(5, 1).alias("held_out"), "text")
     return language_model.score_documents(docs, ~F.col("held_out"))
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every paragraph of the documents that states a licence, with the licence's family."""
+    docs = table(spark, sf_dir, "documents")
+    return licenses.license_notices(docs, licenses.fit(docs))
