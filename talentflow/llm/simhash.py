@@ -14,7 +14,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.llm.components import connected_components
@@ -57,37 +57,52 @@ def text_fingerprint(text: bytes, words: int) -> int:
     return int.from_bytes(np.packbits(2 * votes > len(hashes)).tobytes(), "big")
 
 
-def one_wildcard_keys(print_: Column, distance: int) -> Column:
-    """Index keys of a fingerprint: (segment, open bit, remaining bits) as one integer each.
+def segments(distance: int) -> list[tuple[int, int]]:
+    """(lowest bit, mask) of each segment.
 
     ``distance // 2 + 1`` segments leave one with at most one changed bit,
     since two changes in every segment would exceed the distance.
     """
     edges = np.linspace(0, 64, distance // 2 + 2).astype(int).tolist()
-    keys = []
-    for low, high in pairwise(edges):
-        mask = ((1 << high) - 1) ^ ((1 << low) - 1)
-        for bit in range(low, high):
-            kept = mask & ~(1 << bit)
-            signed = kept - (1 << 64) if kept >> 63 else kept
-            keys.append(F.struct(F.lit(bit).cast("tinyint").alias("bit"), print_.bitwiseAND(F.lit(signed)).alias("rest")))
+    return [(low, (1 << high) - (1 << low)) for low, high in pairwise(edges)]
+
+
+def _bits(mask: int) -> Column:
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("bigint")
+
+
+def one_wildcard_keys(print_: Column, distance: int) -> Column:
+    """Index keys (open bit, remaining bits of its segment) of a fingerprint."""
+    opened = [(bit, mask & ~(1 << bit)) for _, mask in segments(distance) for bit in range(64) if mask >> bit & 1]
+    keys = [F.struct(F.lit(bit).alias("bit"), print_.bitwiseAND(_bits(kept)).alias("rest")) for bit, kept in opened]
     return F.array(*keys)
 
 
 def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
-    """Pairs (a < b) of different fingerprints in column ``print`` within ``distance`` bits.
-
-    ``prints`` holds each fingerprint once.  A pair can repeat, once for each
-    key that both share.
+    """Links (a, b) that connect all different fingerprints within ``distance`` bits of each other.
+
+    ``prints`` holds each fingerprint once, in column ``print``.  A pair is
+    compared under every key that it shares but belongs to one of them: the
+    first segment with at most one changed bit names it.  Under a key, two
+    fingerprints that are both near its smallest one are connected through
+    that one already and need no link of their own, so a dense group of near
+    copies gives about one link per member instead of all pairs.
     """
     keys = prints.select("print", F.explode(one_wildcard_keys(F.col("print"), distance)).alias("key"))
-    keys = keys.select("print", F.col("key.bit").alias("bit"), F.col("key.rest").alias("rest"))
-    left, right = keys.withColumnRenamed("print", "a"), keys.withColumnRenamed("print", "b")
-    close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance
-    joined = left.join(
-        right,
-        (left.bit == right.bit) & (left.rest == right.rest) & (F.col("a") < F.col("b")) & close,
-    )
+    same = Window.partitionBy("bit", "rest")
+    keys = keys.select("print", "key.bit", "key.rest").select("*", F.min("print").over(same).alias("low"), F.max("print").over(same).alias("high"))
+    keys = keys.filter("low != high").withColumn("near", F.bit_count(F.col("print").bitwiseXOR(F.col("low"))) <= distance)
+    left = keys.select("bit", "rest", "low", F.col("print").alias("a"), F.col("near").alias("near_a"))
+    right = keys.select(F.col("bit").alias("_bit"), F.col("rest").alias("_rest"), F.col("print").alias("b"), F.col("near").alias("near_b"))
+    changed = F.col("a").bitwiseXOR(F.col("b"))
+    owner = F.lit(None).cast("boolean")
+    for low, mask in segments(distance)[::-1]:
+        part = changed.bitwiseAND(_bits(mask))
+        named = F.when(part == 0, F.col("bit") == low).otherwise(part == F.expr("shiftleft(1L, bit)"))
+        owner = F.when(F.bit_count(part) <= 1, named).otherwise(owner)
+    wanted = (F.col("a") < F.col("b")) & (F.bit_count(changed) <= distance) & owner
+    through_low = F.col("near_a") & F.col("near_b") & (F.col("a") != F.col("low"))
+    joined = left.join(right, (F.col("bit") == F.col("_bit")) & (F.col("rest") == F.col("_rest")) & wanted & ~through_low)
     return joined.select("a", "b")
 
 
