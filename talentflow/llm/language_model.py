@@ -224,20 +224,24 @@ def _scores(text: Column, model: Broadcast, prior: float) -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         counts, table = model.value
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                found, edges = token_hashes(batch.slice(at, 500).to_pylist())
-                pairs = bigrams(found, edges)
-                own = np.delete(found, edges[:-1])
+            for at in range(0, len(batch), 1000):
+                found, edges = token_hashes(batch.slice(at, 1000).to_pylist())
+                last = np.ones(len(found), dtype=bool)  # all but BEGIN
+                last[edges[:-1]] = False
+                first = np.append(last[1:], False)  # all but END
                 starts = edges[:-1] - np.arange(len(edges) - 1)
-                before = counts.counts(np.delete(found, edges[1:] - 1))
-                single = (counts.counts(own) + 0.5) / (table.tokens + 0.5 * (table.distinct + 1))
-                joint = np.minimum(counts.counts(pairs), before)
-                logs = np.log10((joint + prior * single) / (before + prior))
-                words = own.view(np.int64)
+                distinct, number = np.unique(found, return_inverse=True)  # most words repeat
+                frequency = counts.counts(distinct)
+                before, own = frequency[number[first]], number[last]
+                single = (frequency + 0.5) / (table.tokens + 0.5 * (table.distinct + 1))
+                joint = np.minimum(counts.counts(bigrams(found, edges)), before)
+                logs = np.log10((joint + prior * single[own]) / (before + prior))
+                words = distinct.view(np.int64)
                 place = np.minimum(np.searchsorted(table.words, words), max(0, len(table.words) - 1))
-                known = table.words[place] == words if len(table.words) else np.zeros(len(words), bool)
-                base = np.zeros(len(words))
-                base[known] = table.logs(table.counts[place[known]])
+                listed = table.words[place] == words if len(table.words) else np.zeros(len(words), bool)
+                log = np.zeros(len(words))
+                log[listed] = table.logs(table.counts[place[listed]])
+                known, base, words = listed[own], log[own], words[own]
                 rare = np.concatenate([[0], np.cumsum(~known)])[np.append(starts, len(words))].astype(np.int32)
                 columns = [
                     pa.array(np.diff(np.append(starts, len(words)))),
