@@ -116,7 +116,10 @@ def fold_key(c: Column) -> Column:
 
 def py_float_text(c: Column) -> Column:
     """Text of a double as Python's ``str(float)`` writes it for the values
-    salaries take: shortest repr, '.0' on whole numbers, '' for null."""
+    salaries take: shortest repr without an exponent, '.0' on whole numbers,
+    '' for null."""
     whole = (c == F.floor(c)) & (F.abs(c) < F.lit(1e16))
     as_long = F.format_string("%d.0", c.cast("long"))
-    return F.when(c.isNull(), F.lit("")).when(whole, as_long).otherwise(c.cast("string"))
+    short = c.cast("string")
+    plain = F.regexp_replace(short.try_cast("decimal(38,18)").cast("string"), "0+$", "")
+    return F.when(c.isNull(), F.lit("")).when(whole, as_long).when(short.contains("E"), F.coalesce(plain, short)).otherwise(short)

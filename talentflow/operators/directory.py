@@ -48,13 +48,12 @@ def first_per_slug(rows: DataFrame, by=("snapshot",)) -> DataFrame:
 def work_list(companies: DataFrame) -> DataFrame:
     """Rows with a slug, numbered by (ordinal, id) from 0 (``position``).
 
-    The rows are range-partitioned by the sort, each partition's size is
-    counted, and a prefix sum over those counts gives each partition's
-    first position: the numbering never gathers the list in one task.
+    The sorted rows are stored and numbered by file and place in it: the
+    numbering never gathers the list in one task.
     """
     from talentflow.sinks.serving import with_row_index
 
-    rows = companies.filter(F.col("slug").isNotNull()).orderBy("ordinal", "id").persist()
+    rows = companies.filter(F.col("slug").isNotNull()).orderBy("ordinal", "id")
     return with_row_index(rows).withColumnRenamed("_idx", "position")
 
 
@@ -97,9 +96,11 @@ def build_listing_urls(directory: DataFrame, base: str = BOARD_BASE) -> DataFram
 
 
 def validate_directory(directory: DataFrame) -> DataFrame:
-    """First failing check per row: no_slug, repeat, no_name, else valid."""
-    w = Window.partitionBy("snapshot", "slug")
-    first_ordinal = F.min("ordinal").over(w)
+    """First failing check per row: no_slug, repeat, no_name, else valid.
+    Every row keeps all its columns beside ``reason``."""
+    # Rows without a slug need no first row; their ordinal spreads them.
+    listed = F.coalesce(F.nullif("slug", F.lit("")), F.concat(F.lit("\x00"), F.col("ordinal").cast("string")))
+    first_ordinal = F.min("ordinal").over(Window.partitionBy("snapshot", listed))
     no_slug = F.col("slug").isNull() | (F.col("slug") == "")
     reason = (
         F.when(no_slug, "no_slug")
@@ -107,9 +108,7 @@ def validate_directory(directory: DataFrame) -> DataFrame:
         .when(F.col("name").isNull(), "no_name")
         .otherwise("valid")
     )
-    return directory.withColumn("_first", first_ordinal).select(
-        "snapshot", "ordinal", "id", "slug", reason.alias("reason")
-    )
+    return directory.withColumn("_first", first_ordinal).withColumn("reason", reason).drop("_first")
 
 
 def latest_directory(directory: DataFrame) -> DataFrame:

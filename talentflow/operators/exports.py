@@ -83,7 +83,7 @@ BOARD_POSTING = r"^https://board\.example/companies/[^/]+/jobs/[^/]+$"
 
 def validate_job_exports(exports: DataFrame, posting_pattern: str = BOARD_POSTING) -> DataFrame:
     """First failing check per row: error_row, bad_link, bad_salary, no_id,
-    else valid."""
+    else valid.  Every row keeps all its columns beside ``reason``."""
     sal_bad = (F.col("salaryRange") != "") & salary_parse(F.col("salaryRange"))["bad"]
     reason = (
         F.when(F.col("job_id") == ERROR_ID, "error_row")
@@ -92,7 +92,7 @@ def validate_job_exports(exports: DataFrame, posting_pattern: str = BOARD_POSTIN
         .when(F.col("job_id") == UNKNOWN_ID, "no_id")
         .otherwise("valid")
     )
-    return exports.select("snapshot", "source_file", "link_url", "job_id", reason.alias("reason"))
+    return exports.withColumn("reason", reason)
 
 
 def posting_changes(exports: DataFrame) -> DataFrame:
@@ -261,7 +261,7 @@ def sample_postings_per_company(exports: DataFrame, k: int = 3, seed: int | None
 
 def hiring_without_postings(exports: DataFrame, directory_latest: DataFrame) -> DataFrame:
     """Hiring companies of the latest download with no current posting."""
-    companies = first_per_slug(directory_latest).filter(F.col("isHiring")).select("slug", "id", "name")
+    companies = first_per_slug(directory_latest.filter(F.col("isHiring"))).select("slug", "id", "name")
     posted = _current_postings(exports).filter(F.col("slug").isNotNull()).select("slug").distinct()
     return companies.join(posted, "slug", "left_anti")
 

@@ -4,7 +4,7 @@ pipelines, trained and applied on the executors."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, Normalizer, OneHotEncoder, RegexTokenizer, StringIndexer, VectorAssembler
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from talentflow.functions.text import salary_parse, slug_from_link
 from talentflow.operators.directory import first_per_slug
 from talentflow.operators.exports import latest_export
+from talentflow.session import stored
 
 SHINGLE = 3
 
@@ -169,52 +170,74 @@ def predict_job_type(exports: DataFrame) -> DataFrame:
 def predict_salary(exports: DataFrame, directory_latest: DataFrame) -> DataFrame:
     """Estimate the salary lower bound of postings that state none.
 
-    Features are TF-IDF of the posting text plus the company's team size,
-    founding year and funding stage from the latest download.  Salary texts
-    mix units ('$90K' gives 90, '$90,000' gives 90000), so the model (an
-    elastic net) learns log(1 + bound); a hashed fifth is held out, and the
-    held-out RMSE in that log scale is reported with the RMSE of always
-    predicting the training mean.
+    Features are TF-IDF of the posting text, without the salary text that
+    the answer is read from, plus the company's team size, founding year and
+    funding stage; missing numbers take the mean and are marked as missing.
+    Salary texts mix units ('$90K' gives 90, '$90,000' gives 90000), so a
+    ridge regression learns log(1 + bound), within the range that it has
+    seen.  Where it does worse than the mean on a validation slice, the mean
+    answers.  A hashed fifth is held out; its RMSE in that log scale is
+    reported with that of always answering the mean.
     """
+    text = [F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS if c != "salaryRange"]
     posts = latest_posting_rows(exports).withColumn("slug", slug_from_link(F.col("link_url")))
-    posts = posts.withColumn("salary_min", salary_parse(F.col("salaryRange"))["min"]).withColumn(
-        "_text", F.concat_ws(" ", *[F.coalesce(F.col(c), F.lit("")) for c in TEXT_FIELDS])
-    )
+    posts = posts.withColumn("salary_min", salary_parse(F.col("salaryRange"))["min"]).withColumn("_text", F.concat_ws(" ", *text))
     companies = first_per_slug(directory_latest).select("slug", "team_size", "founded_year", "latest_funding_stage")
     posts = posts.join(companies, "slug", "left").select(
         "link_url",
-        "salary_min",
+        F.log1p("salary_min").alias("_y"),
         "_text",
-        F.coalesce(F.col("team_size").cast("double"), F.lit(0.0)).alias("team_size"),
-        F.coalesce(F.col("founded_year").cast("double"), F.lit(0.0)).alias("founded_year"),
+        F.log1p(F.col("team_size").cast("double")).alias("team_size"),
+        F.col("founded_year").cast("double").alias("founded_year"),
         F.coalesce("latest_funding_stage", F.lit("unknown")).alias("stage"),
     )
-    posts = posts.withColumn("_y", F.log1p(F.col("salary_min")))
-    posts = posts.persist()
-    known = posts.filter(F.col("salary_min").isNotNull())
-    todo = posts.filter(F.col("salary_min").isNull())
+    posts = stored(posts)
+    known, todo = posts.filter(F.col("_y").isNotNull()), posts.filter(F.col("_y").isNull())
     held = known.filter(_holdout(known, "link_url"))
     train = known.filter(~_holdout(known, "link_url"))
-    stages = [
-        *_text_features(),
-        StringIndexer(inputCol="stage", outputCol="_stage_i", handleInvalid="keep"),
-        OneHotEncoder(inputCol="_stage_i", outputCol="_stage_v", handleInvalid="keep"),
-        VectorAssembler(inputCols=["_tfidf", "_stage_v", "team_size", "founded_year"], outputCol="_x"),
-        LinearRegression(featuresCol="_x", labelCol="_y", maxIter=30, regParam=0.1, elasticNetParam=0.0, solver="l-bfgs"),
-    ]
-    if train.limit(2).count() < 2:
-        return todo.select("link_url", F.lit(None).cast("double").alias("predicted"), F.lit(None).cast("double").alias("rmse"), F.lit(None).cast("double").alias("baseline_rmse"))
-    model = Pipeline(stages=stages).fit(train)
-    mean = train.agg(F.avg("_y")).first()[0]
-    scored = model.transform(held).agg(
-        F.sqrt(F.avg((F.col("prediction") - F.col("_y")) ** 2)).alias("rmse"),
-        F.sqrt(F.avg((F.lit(mean) - F.col("_y")) ** 2)).alias("base"),
+    facts = train.agg(
+        *[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in ("team_size", "founded_year")],
+        F.avg("_y").alias("mean"),
+        F.min("_y").alias("low"),
+        F.max("_y").alias("high"),
+        F.count("*").alias("n"),
     ).first()
-    return model.transform(todo).select(
+    if facts["n"] < 2:
+        return todo.select("link_url", *[F.lit(None).cast("double").alias(c) for c in ("predicted", "rmse", "baseline_rmse")])
+
+    def filled(rows: DataFrame) -> DataFrame:
+        for c in ("team_size", "founded_year"):
+            rows = rows.withColumn(f"no_{c}", F.col(c).isNull().cast("double")).withColumn(c, F.coalesce(c, F.lit(facts[c])))
+        return rows
+
+    def fit(rows: DataFrame) -> PipelineModel:
+        numbers = ["team_size", "founded_year", "no_team_size", "no_founded_year"]
+        stages = [
+            *_text_features(),
+            StringIndexer(inputCol="stage", outputCol="_stage_i", handleInvalid="keep"),
+            OneHotEncoder(inputCol="_stage_i", outputCol="_stage_v", handleInvalid="keep"),
+            VectorAssembler(inputCols=["_tfidf", "_stage_v", *numbers], outputCol="_x"),
+            LinearRegression(featuresCol="_x", labelCol="_y", maxIter=30, regParam=1.0, elasticNetParam=0.0, solver="l-bfgs"),
+        ]
+        return Pipeline(stages=stages).fit(filled(rows))
+
+    def answered(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
+        if model is None:
+            return rows.withColumn("_answer", F.lit(facts["mean"]))
+        return model.transform(filled(rows)).withColumn("_answer", F.greatest(F.lit(facts["low"]), F.least(F.lit(facts["high"]), "prediction")))
+
+    def rmse(model: PipelineModel | None, rows: DataFrame) -> float | None:
+        return answered(model, rows).agg(F.sqrt(F.avg((F.col("_answer") - F.col("_y")) ** 2))).first()[0]
+
+    slice_ = F.pmod(F.xxhash64("link_url", F.lit(1)), F.lit(4)) == 0
+    learned, judged, model = train.filter(~slice_), train.filter(slice_), None
+    if learned.limit(2).count() == 2 and not judged.isEmpty() and rmse(fit(learned), judged) < rmse(None, judged):
+        model = fit(train)
+    return answered(model, todo).select(
         "link_url",
-        F.greatest(F.expm1(F.col("prediction")), F.lit(0.0)).alias("predicted"),
-        F.lit(scored["rmse"]).cast("double").alias("rmse"),
-        F.lit(scored["base"]).cast("double").alias("baseline_rmse"),
+        F.expm1("_answer").alias("predicted"),
+        F.lit(rmse(model, held)).cast("double").alias("rmse"),
+        F.lit(rmse(None, held)).cast("double").alias("baseline_rmse"),
     )
 
 

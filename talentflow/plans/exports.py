@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from talentflow.operators import exports as e
 from talentflow.operators.directory import latest_download
-from talentflow.session import output_root
+from talentflow.session import output_root, stored
 from talentflow.sources.tables import table
 
 
@@ -28,13 +28,13 @@ def dedupe_job_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def validate_job_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reasons per export row; bad rows go to a quarantine table and valid
-    rows to the clean table."""
-    checked = e.validate_job_exports(_ex(spark, base_dir))
+    """Reasons per export row; bad rows go whole to a quarantine table and
+    valid rows to the clean table."""
+    checked = stored(e.validate_job_exports(_ex(spark, base_dir)))
     root = output_root(spark)
     checked.filter(F.col("reason") != "valid").write.mode("overwrite").parquet(f"{root}/job_exports_quarantine")
     checked.filter(F.col("reason") == "valid").write.mode("overwrite").parquet(f"{root}/job_exports_clean")
-    return checked
+    return checked.select("snapshot", "source_file", "link_url", "job_id", "reason")
 
 
 def posting_changes(spark: SparkSession, base_dir: str) -> DataFrame:

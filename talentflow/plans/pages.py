@@ -7,6 +7,8 @@ root (see :mod:`talentflow.session`) and return what they wrote.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,35 +74,26 @@ def build_catalog(
     return cat.build_job_catalog(captures, companies, day, extract_first), day
 
 
-def publish_catalog(catalog: DataFrame, root: str, day: str) -> str:
-    """Write the catalog of ``day`` as its own partition of
-    ``<root>/job_catalog``; other days stay untouched."""
-    path = f"{root}/job_catalog"
-    (
-        catalog.withColumn("day", F.lit(day))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .parquet(path)
-    )
-    return path
+def publish(rows: DataFrame, path: str, day: str, run: str) -> DataFrame:
+    """Write ``rows`` as a new snapshot ``day=.../run=...`` and read it back.
+    Snapshots of earlier runs stay, so tables handed out before still read."""
+    snapshot = f"{path}/day={day}/run={run}"
+    rows.write.mode("errorifexists").parquet(snapshot)
+    return rows.sparkSession.read.schema(rows.schema).parquet(snapshot)
 
 
 def build_job_catalog(spark: SparkSession, base_dir: str, day: str | None = None, extract_first: bool = True) -> DataFrame:
     """The enriched catalog of one capture day (default: the newest).
 
-    It is written as a new snapshot partition, then read back so that later
-    work starts from the stored table rather than from the page scan; the
-    match counts are written beside it.
+    Each run writes its own snapshot, then reads it back so that later work
+    starts from the stored table rather than from the page scan; the match
+    counts are written beside it.  A day without captures gives no rows.
     """
     catalog, day = build_catalog(spark, base_dir, day, extract_first)
-    root = output_root(spark)
-    path = publish_catalog(catalog, root, day)
-    stored = spark.read.parquet(path).filter(F.col("day") == day).drop("day")
-    cat.catalog_match_report(stored).withColumn("day", F.lit(day)).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("day").parquet(f"{root}/job_catalog_match_report")
-    return stored.select(*catalog.columns)
+    root, run = output_root(spark), dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    saved = publish(catalog, f"{root}/job_catalog", day, run)
+    publish(cat.catalog_match_report(saved), f"{root}/job_catalog_match_report", day, run)
+    return saved
 
 
 def jobs_per_company(spark: SparkSession, base_dir: str, day: str | None = None) -> DataFrame:

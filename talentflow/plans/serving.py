@@ -17,7 +17,7 @@ TARGETS = ("companies", "jobs", "jobs_enriched")
 
 
 def serving_sources(spark: SparkSession, base_dir: str, targets=TARGETS) -> dict[str, DataFrame]:
-    companies = latest_download(table(spark, base_dir, "directory"))
+    companies = latest_download(table(spark, base_dir, "directory")).orderBy("ordinal")
     jobs = latest_export(table(spark, base_dir, "job_exports"))
     out = {"companies": companies, "jobs": jobs}
     if "jobs_enriched" in targets:
@@ -25,12 +25,24 @@ def serving_sources(spark: SparkSession, base_dir: str, targets=TARGETS) -> dict
     return {t: out[t] for t in targets}
 
 
-def refresh_serving_tables(spark: SparkSession, base_dir: str, load_id: str | None = None, targets=TARGETS) -> DataFrame:
-    """Replace the serving tables from the latest snapshots; returns
-    (target, n_rows, n_columns)."""
+def _load(spark: SparkSession, base_dir: str, load_id: str | None, targets) -> tuple[DataFrame, str, str]:
     load_id = load_id or "load-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
     root = output_root(spark) + "/serving"
-    return serving.replace_tables(spark, serving_sources(spark, base_dir, targets), root, load_id)
+    return serving.replace_tables(spark, serving_sources(spark, base_dir, targets), root, load_id), root, load_id
+
+
+def refresh_serving_tables(spark: SparkSession, base_dir: str, load_id: str | None = None, targets=TARGETS) -> DataFrame:
+    """Replace the serving tables from the latest snapshots, in batches of
+    100 rows; returns (target, n_rows, n_columns), where n_rows counts the
+    rows of the batches that were stored."""
+    return _load(spark, base_dir, load_id, targets)[0].drop("status")
+
+
+def load_in_batches(spark: SparkSession, base_dir: str, load_id: str | None = None, targets=TARGETS) -> DataFrame:
+    """Replace the serving tables in batches of 100 rows and return how each
+    batch ended: (target, batch_no, n_rows, ok, error)."""
+    _, root, load_id = _load(spark, base_dir, load_id, targets)
+    return serving.load_ledger(spark, root, load_id)
 
 
 def read_serving_table(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "spark.talentflow.outputDir"
 
@@ -37,6 +38,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write the rows as Parquet below the checkpoint folder and read them back.
+
+    Several readers then share one computation and see the same rows, and a
+    lost executor costs only the tasks it ran.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def local_session(app: str = "talentflow", cores: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs are tuned for."""
     master = f"local[{cores}]" if cores else "local[*]"

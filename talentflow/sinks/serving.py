@@ -12,10 +12,12 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentflow.session import stored
+
 BATCH_SIZE = 100
 
 LEDGER_SCHEMA = T.StructType(
@@ -45,21 +47,19 @@ def blank_fill(df: DataFrame) -> DataFrame:
 
 
 def with_row_index(df: DataFrame) -> DataFrame:
-    """Add ``_idx``, a 0-based consecutive row number in scan order.
+    """Add ``_idx``, a 0-based consecutive row number in the order of ``df``.
 
-    Each partition's row count is aggregated (one row per partition), a
-    prefix sum over that small table gives each partition's offset, and the
-    offsets are broadcast back: no global sort, no single task.
+    The rows are stored once and numbered by file and position in the file,
+    which do not depend on how a later scan is split.  A prefix sum over the
+    files' row counts gives each file's first number: no global sort and no
+    single task for the rows.
     """
-    ids = df.withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_pid", F.shiftright("_mid", 33)).withColumn("_local", F.col("_mid") - F.shiftleft("_pid", 33))
-    counts = ids.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_off", F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ).select("_pid", "_off")
-    # One row per input partition: its size is bounded by the partition count.
-    j = ids.join(F.broadcast(offsets), "_pid")
-    return j.withColumn("_idx", (F.col("_off") + F.col("_local")).cast("long")).drop("_mid", "_pid", "_local", "_off")
+    rows = stored(df)
+    rows = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_at"))
+    counts = rows.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = counts.select("_file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
+    return rows.join(firsts, "_file").select(*df.columns, (F.col("_first") + F.col("_at")).alias("_idx"))
 
 
 def with_batch_numbers(df: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
@@ -89,51 +89,83 @@ def load_in_batches(
     return batches.groupBy("batch_no").applyInPandas(run, LEDGER_SCHEMA)
 
 
+def store_in_batches(
+    df: DataFrame, path: str, load_id: str, target: str, refusal: Column | None = None, batch_size: int = BATCH_SIZE
+) -> DataFrame:
+    """Write ``df`` to the new table at ``path`` in consecutive batches and return the ledger.
+
+    ``refusal`` is the target's constraint: an error message for rows that it
+    does not take, else null.  One such row refuses its whole batch; the
+    others still load.  Outcomes are recorded from the table as it was
+    stored: a batch is ok if all of its rows can be read back.
+    """
+    rows = stored(with_batch_numbers(df, batch_size).withColumn("_error", refusal if refusal is not None else F.lit(None).cast("string")))
+    sent = stored(rows.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_rows"), F.min("_error").alias("error")))
+    taken = rows.join(sent.filter("error is null").select("batch_no"), "batch_no", "left_semi").drop("_error")
+    taken.write.mode("errorifexists").parquet(path)
+    found = df.sparkSession.read.schema(taken.schema).parquet(path).groupBy("batch_no").agg(F.count(F.lit(1)).alias("_found"))
+    found = sent.join(found, "batch_no", "left").withColumn("_found", F.coalesce("_found", F.lit(0)))
+    ok = F.col("_found") == F.col("n_rows")
+    lost = F.format_string("%d of %d rows stored", "_found", "n_rows")
+    return found.select(
+        F.lit(load_id).alias("load_id"),
+        F.lit(target).alias("target"),
+        "batch_no",
+        "n_rows",
+        ok.alias("ok"),
+        F.when(~ok, F.coalesce("error", lost)).alias("error"),
+    )
+
+
 def replace_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, load_id: str, batch_size: int = BATCH_SIZE
+    spark: SparkSession,
+    tables: Mapping[str, DataFrame],
+    root: str,
+    load_id: str,
+    batch_size: int = BATCH_SIZE,
+    refusals: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Replace every target with its blank-filled rows; write the batch
-    ledger and a manifest; return (target, n_rows, n_columns)."""
+    """Replace every target with its blank-filled rows, loaded in batches.
+
+    The batch ledger and a manifest are written too.  Returns (target,
+    n_rows, n_columns, status): status is ``full``, ``partial`` if some
+    batches failed, or ``failed`` if all did.  A target of which nothing
+    could be loaded keeps its old table.
+    """
     version = f"{root}/versions/{load_id}"
-    reports = []
-    ledgers = []
+    ledger_path = f"{root}/ledger/load={load_id}"
     for target, df in tables.items():
-        path = f"{version}/{target}"
-        blank_fill(df).write.mode("errorifexists").parquet(path)
-        stored = spark.read.parquet(path)
-        n = stored.count()
-        # The write committed as one job, so every batch of the stored
-        # table loaded; batch k holds rows k*size .. k*size+size-1.
-        batches = -(-n // batch_size)
-        ledger = spark.range(batches).select(
-            F.lit(load_id).alias("load_id"),
-            F.lit(target).alias("target"),
-            F.col("id").alias("batch_no"),
-            F.least(F.lit(batch_size).cast("long"), F.lit(n) - F.col("id") * batch_size).alias("n_rows"),
-            F.lit(True).alias("ok"),
-            F.lit(None).cast("string").alias("error"),
-        )
-        ledgers.append(ledger)
-        reports.append((target, n, len(stored.columns)))
-    ledger_all = ledgers[0]
-    for part in ledgers[1:]:
-        ledger_all = ledger_all.unionByName(part)
-    ledger_all.withColumn("attempted_at", F.current_timestamp()).write.mode("errorifexists").parquet(
-        f"{root}/ledger/load={load_id}"
-    )
-    report = spark.createDataFrame(reports, "target string, n_rows bigint, n_columns int")
+        ledger = store_in_batches(blank_fill(df), f"{version}/{target}", load_id, target, (refusals or {}).get(target), batch_size)
+        ledger.withColumn("attempted_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
+    ledger = spark.read.parquet(ledger_path)
+    loaded = {
+        r.target: r
+        for r in ledger.groupBy("target")
+        .agg(F.sum(F.when(F.col("ok"), F.col("n_rows")).otherwise(0)).alias("n"), F.count_if(~F.col("ok")).alias("failed"))
+        .collect()  # one row per target
+    }
+    reports, current = [], []
+    for target, df in tables.items():
+        n, failed = (loaded[target].n, loaded[target].failed) if target in loaded else (0, 0)
+        reports.append((target, n, len(df.columns), "full" if not failed else "partial" if n else "failed"))
+        if n or not failed:
+            current.append((load_id, target, f"{version}/{target}"))
+    report = spark.createDataFrame(reports, "target string, n_rows bigint, n_columns int, status string")
     report.write.mode("errorifexists").parquet(f"{version}/_report")
-    manifest = spark.createDataFrame(
-        [(load_id, t, f"{version}/{t}") for t in tables], "load_id string, target string, path string"
-    )
+    manifest = spark.createDataFrame(current, "load_id string, target string, path string")
     manifest.coalesce(1).write.mode("errorifexists").parquet(f"{root}/manifests/load={load_id}")
     return spark.read.parquet(f"{version}/_report")
 
 
+def load_ledger(spark: SparkSession, root: str, load_id: str) -> DataFrame:
+    """(target, batch_no, n_rows, ok, error) of one load."""
+    return spark.read.parquet(f"{root}/ledger/load={load_id}").select("target", "batch_no", "n_rows", "ok", "error")
+
+
 def current_table(spark: SparkSession, root: str, target: str) -> DataFrame:
     """The target as of the newest manifest."""
     manifests = spark.read.parquet(f"{root}/manifests")
     row = manifests.filter(F.col("target") == target).orderBy(F.col("load").desc()).select("path").first()
     if row is None:
         raise FileNotFoundError(f"no serving table {target!r} under {root}")
-    return spark.read.parquet(row[0])
+    return spark.read.parquet(row[0]).drop("batch_no")

@@ -183,13 +183,14 @@ def ingest_incrementally(spark: SparkSession, base_dir: str, out: str | None = N
     """
     out = out or default_out(spark, "ingest", base_dir)
     ck = f"{out}/_checkpoint"
-    captures = table(spark, base_dir, "captures")
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
         days = [r[0] for r in batch.select(F.substring("run_id", 1, 8).alias("d")).distinct().collect()]
         if not days:
             return
-        # Prefix filters on run_id reach the Parquet scan.
+        # Listed anew for each batch, so files that landed after the start
+        # count.  Prefix filters on run_id reach the Parquet scan.
+        captures = table(spark, base_dir, "captures")
         cond = F.lit(False)
         for d in days:
             cond = cond | F.col("run_id").startswith(d)
