@@ -211,7 +211,8 @@ def frequent_words(counts: DataFrame, most: int = 1 << 20) -> WordTable:
     tokens, distinct = sum(r.n for r in rows), sum(r.words for r in rows)
     if least is None:
         return WordTable(np.zeros(0, np.int64), np.zeros(0, np.int64), tokens, distinct)
-    frequent = counts.filter(F.floor(F.log2("n") * 8) >= least).toPandas().sort_values("word")
+    # As Arrow columns, 16 bytes a word; rows of Python objects would take many times that.
+    frequent = counts.filter(F.floor(F.log2("n") * 8) >= least).toArrow().sort_by("word")
     return WordTable(frequent["word"].to_numpy(), frequent["n"].to_numpy(), tokens, distinct)
 
 
