@@ -29,7 +29,8 @@ def resolve_attempts(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     crawl) and only the last one counts.  Walking attempts 1..3 in order,
     ``ok`` ends the walk, a timeout or 504 moves on, anything else ends it.
     ``result`` is 'page' (ok, non-empty body), 'empty' (ok, empty body) or
-    'failed'.
+    'failed'.  A last sequence without any attempt 1..3 has failed after 0
+    attempts, with null slug, status and time.
 
     The only shuffle is on (run_id, url) and every window shares it; the
     attempts of one URL are a handful, so no group grows with the data.
@@ -41,27 +42,28 @@ def resolve_attempts(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     seq = rows.select(*cols).withColumn(
         "_seq", F.sum(F.when(F.col("attempt") == 1, 1).otherwise(0)).over(order.rowsBetween(Window.unboundedPreceding, 0))
     )
-    last = (
-        seq.withColumn("_last", F.max("_seq").over(whole))
-        .filter((F.col("_seq") == F.col("_last")) & F.col("attempt").between(1, MAX_ATTEMPTS))
-    )
+    last = seq.withColumn("_last", F.max("_seq").over(whole)).filter(F.col("_seq") == F.col("_last"))
+    # Counted attempts come first, so position 1 exists for every page.
+    counted = F.coalesce(F.col("attempt").between(1, MAX_ATTEMPTS), F.lit(False))
+    walking = Window.partitionBy(*key).orderBy(F.col("_counted").desc(), "fetched_at", "capture_id")
     walk = (
-        last.withColumn("_pos", F.row_number().over(order))
-        .withColumn("_stop", F.min(F.when(~_retryable(), F.col("_pos"))).over(whole))
-        .withColumn("_n", F.count(F.lit(1)).over(whole))
+        last.withColumn("_counted", counted)
+        .withColumn("_pos", F.row_number().over(walking))
+        .withColumn("_stop", F.min(F.when(F.col("_counted") & ~_retryable(), F.col("_pos"))).over(whole))
+        .withColumn("_n", F.count_if("_counted").over(whole))
         .withColumn("_walked", F.coalesce("_stop", "_n"))
-        .filter(F.col("_pos") == F.col("_walked"))
+        .filter(F.col("_pos") == F.greatest("_walked", F.lit(1)))
     )
-    ok = F.col("outcome") == "ok"
+    ok = F.col("_counted") & (F.col("outcome") == "ok")
     result = F.when(ok & F.col("has_body"), "page").when(ok, "empty").otherwise("failed")
     return walk.select(
         "run_id",
         "url",
-        "slug",
+        F.when(F.col("_counted"), F.col("slug")).alias("slug"),
         result.alias("result"),
         F.col("_walked").cast("int").alias("attempts"),
-        F.col("status").alias("final_status"),
-        "fetched_at",
+        F.when(F.col("_counted"), F.col("status")).alias("final_status"),
+        F.when(F.col("_counted"), F.col("fetched_at")).alias("fetched_at"),
         *keep,
     )
 
@@ -71,8 +73,9 @@ def has_body(html: F.Column) -> F.Column:
 
 
 def resolve_fetch_attempts(captures: DataFrame) -> DataFrame:
-    """One result per (run_id, url), with the deciding body for 'page'."""
-    rows = captures.withColumn("has_body", has_body(F.col("html")))
+    """One result per (run_id, url), with the deciding body for 'page'.
+    Error pages lose their bodies before the shuffle."""
+    rows = captures.withColumn("html", F.when(F.col("outcome") == "ok", F.col("html"))).withColumn("has_body", has_body(F.col("html")))
     resolved = resolve_attempts(rows, keep=("html",))
     return resolved.withColumn("html", F.when(F.col("result") == "page", F.col("html")))
 

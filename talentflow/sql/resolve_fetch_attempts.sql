@@ -17,3 +17,8 @@ SELECT run_id, url, slug,
        walked::INTEGER AS attempts, status AS final_status, timezone('UTC', fetched_at) AS fetched_at,
        CASE WHEN outcome = 'ok' AND coalesce(length(html), 0) > 0 THEN html END AS html
 FROM w WHERE pos = walked
+UNION ALL
+SELECT run_id, url, NULL, 'failed', 0, NULL, NULL, NULL
+FROM captures c
+WHERE NOT EXISTS (SELECT 1 FROM l WHERE l.run_id IS NOT DISTINCT FROM c.run_id AND l.url IS NOT DISTINCT FROM c.url)
+GROUP BY run_id, url

@@ -83,7 +83,7 @@ def stream_load_report(spark: SparkSession, base_dir: str, out: str | None = Non
 def walk_attempt_list(attempts: F.Column) -> F.Column:
     """The retry rule over one (run, url)'s attempt list, as built-in
     higher-order functions: struct(result, attempts, final_status,
-    fetched_us) or null when no attempt numbered 1..3 exists."""
+    fetched_us).  Without any attempt numbered 1..3 it has failed after 0."""
     arr = F.array_sort(attempts)
     n = F.size(arr)
     start = F.aggregate(
@@ -99,16 +99,13 @@ def walk_attempt_list(attempts: F.Column) -> F.Column:
 
     stop = F.array_position(F.transform(seq, final), True)
     walked = F.when(stop > 0, stop).otherwise(F.size(seq))
-    last = F.element_at(seq, F.greatest(walked, F.lit(1)).cast("int"))
+    last = F.get(seq, (walked - 1).cast("int"))
     result = F.when(last["outcome"] == "ok", F.when(last["has_body"], "page").otherwise("empty")).otherwise("failed")
-    return F.when(
-        F.size(seq) > 0,
-        F.struct(
-            result.alias("result"),
-            walked.cast("int").alias("attempts"),
-            last["status"].alias("final_status"),
-            last["fetched_us"].alias("fetched_us"),
-        ),
+    return F.struct(
+        result.alias("result"),
+        walked.cast("int").alias("attempts"),
+        last["status"].alias("final_status"),
+        last["fetched_us"].alias("fetched_us"),
     )
 
 
@@ -129,7 +126,7 @@ def stream_fetch_resolution(spark: SparkSession, base_dir: str, out: str | None
         F.coalesce(F.length("html") > 0, F.lit(False)).alias("has_body"),
     )
     per_url = caps.groupBy("run_id", "url").agg(F.collect_list(attempt).alias("_a"))
-    resolved = per_url.select("run_id", "url", walk_attempt_list(F.col("_a")).alias("r")).filter(F.col("r").isNotNull())
+    resolved = per_url.select("run_id", "url", walk_attempt_list(F.col("_a")).alias("r"))
     run_available(resolved.select("run_id", "url", "r.*"), update_log_sink(table_path), ck)
     latest = latest_rows(spark, table_path, ["run_id", "url"])
     return latest.select(
