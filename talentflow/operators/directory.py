@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentflow.functions.changes import consecutive_changes, set_fingerprints
 from talentflow.functions.text import BOARD_BASE, fold_key, pystrip
 
 # Attributes whose change makes a new company version, in report order.
@@ -134,33 +133,28 @@ def latest_directory(directory: DataFrame) -> DataFrame:
 
 
 def directory_changes(directory: DataFrame) -> DataFrame:
-    """Companies added, removed or changed between consecutive downloads."""
-    firsts = first_per_slug(directory)
-    fp = set_fingerprints(firsts, "snapshot", ["slug"], list(VERSION_COLUMNS))
-    changes = consecutive_changes(fp, "snapshot", ["slug"], "added", "removed", "changed")
-    # Changed columns: compare the version with the previous download's.
-    days = firsts.select("snapshot").distinct().withColumn("_prev", F.lag("snapshot").over(Window.orderBy("snapshot")))
-    cur = firsts.join(days, "snapshot").select("snapshot", "_prev", "slug", *VERSION_COLUMNS)
-    prev = firsts.select(
-        F.col("snapshot").alias("_prev"), "slug", *[F.col(c).alias("_p_" + c) for c in VERSION_COLUMNS]
-    )
-    both = cur.join(prev, ["_prev", "slug"]).select(
-        "snapshot",
-        "slug",
-        F.filter(
-            F.array(*[F.when(~F.col(c).eqNullSafe(F.col("_p_" + c)), F.lit(c)) for c in VERSION_COLUMNS]),
-            lambda x: x.isNotNull(),
-        ).alias("columns_changed"),
+    """Companies added, removed or changed between consecutive downloads.
+
+    Each version counts twice: as the present one of its own download and as
+    the former one of the next.  One aggregation then brings both together.
+    """
+    firsts = first_per_slug(directory.select("snapshot", "slug", "ordinal", *VERSION_COLUMNS))
+    by_day = Window.orderBy("snapshot")
+    days = directory.filter("snapshot IS NOT NULL").select("snapshot").distinct()
+    days = days.select("snapshot", F.lag("snapshot").over(by_day).alias("_prev"), F.lead("snapshot").over(by_day).alias("_next"))
+    version, none = F.struct(*VERSION_COLUMNS), F.lit(None).cast("boolean")
+    uses = F.array(
+        F.struct(F.when(F.col("_prev").isNotNull(), F.col("snapshot")).alias("snapshot"), version.alias("now"), F.when(none, version).alias("was")),
+        F.struct(F.col("_next").alias("snapshot"), F.when(none, version).alias("now"), version.alias("was")),
     )
-    out = changes.join(both, ["snapshot", "slug"], "left")
-    return out.select(
-        "snapshot",
-        "slug",
-        "change",
-        F.when(F.col("change") == "changed", F.col("columns_changed"))
-        .otherwise(F.array().cast("array<string>"))
-        .alias("columns_changed"),
+    used = firsts.join(days, "snapshot").select("slug", F.inline(uses)).filter("snapshot IS NOT NULL")
+    both = used.groupBy("snapshot", "slug").agg(F.max("now").alias("now"), F.max("was").alias("was"))
+    differing = F.array_compact(F.array(*[F.when(~F.col(f"now.{c}").eqNullSafe(F.col(f"was.{c}")), F.lit(c)) for c in VERSION_COLUMNS]))
+    change = (
+        F.when(F.col("was").isNull(), "added").when(F.col("now").isNull(), "removed").when(F.size(differing) > 0, "changed")
     )
+    columns = F.when(F.col("change") == "changed", differing).otherwise(F.array().cast("array<string>"))
+    return both.withColumn("change", change).filter("change IS NOT NULL").select("snapshot", "slug", "change", columns.alias("columns_changed"))
 
 
 def company_tag_counts(current: DataFrame) -> DataFrame:

@@ -162,7 +162,7 @@ def top_hiring_companies(exports: DataFrame, k: int = 10) -> DataFrame:
 def experience_distribution(exports: DataFrame) -> DataFrame:
     """Current postings by job type and required years of experience."""
     rows = latest_export(exports).filter(F.col("job_id") != ERROR_ID)
-    one = rows.groupBy("link_url").agg(F.min_by(F.struct("jobType", "minExperience"), F.col("minExperience")).alias("r"))
+    one = rows.groupBy("link_url").agg(F.min(F.struct("minExperience", "jobType")).alias("r"))
     return (
         one.select(F.col("r.jobType").alias("jobType"), experience_years(F.col("r.minExperience")).alias("experience_years"))
         .groupBy("jobType", "experience_years")
