@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentflow.functions.text import absolutize, experience_years, is_remote, salary_parse
+from talentflow.functions.text import BOARD_BASE, absolutize, experience_years, is_remote, salary_parse
 from talentflow.operators.details import DETAIL_FIELDS, detail_fields, is_posting
 from talentflow.operators.fetch import has_body, resolve_attempts
 from talentflow.operators.links import LISTING_URL, finish_links, is_listing, page_links
+from talentflow.session import stored
 
 DETAIL_TEXTS = (
     "salaryRange",
@@ -299,12 +300,52 @@ def download_for_days(days: DataFrame, directory: DataFrame) -> DataFrame:
     return carried.filter(F.col("_k") == 1).select(F.col("_t").alias("day"), "snapshot").distinct()
 
 
-def company_match_rate_by_day(jobs: DataFrame, directory: DataFrame) -> DataFrame:
+def company_match_rate_by_day(jobs: DataFrame, days: DataFrame, directory: DataFrame) -> DataFrame:
     """Per capture day: catalog rows, rows whose slug the day's directory
-    download lists, and the share that matched (before fan-out)."""
-    rows = jobs.withColumn("day", run_day(F.col("run_id")))
-    mapping = download_for_days(rows.select("day").distinct(), directory)
+    download lists, and the share that matched (before fan-out).  ``days``
+    lists at least the days of ``jobs``, which need only run_id and slug."""
+    rows = jobs.groupBy(run_day(F.col("run_id")).alias("day"), "slug").agg(F.count(F.lit(1)).alias("_n"))
+    mapping = download_for_days(days, directory)
     listed = directory.filter(F.col("slug").isNotNull()).select("snapshot", "slug", F.lit(True).alias("_listed")).distinct()
     j = rows.join(mapping, "day", "left").join(listed, ["snapshot", "slug"], "left")
-    agg = j.groupBy("day").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce("_listed", F.lit(False))).alias("matched"))
+    matched = F.coalesce(F.sum(F.when(F.col("_listed"), F.col("_n"))), F.lit(0))
+    agg = j.groupBy("day").agg(F.sum("_n").alias("rows"), matched.alias("matched"))
     return agg.withColumn("match_rate", F.col("matched") / F.col("rows"))
+
+
+HEALTH_FIELDS = ("job_id", *DETAIL_TEXTS)
+
+
+def extraction_health(resolved: DataFrame) -> DataFrame:
+    """Per capture day and field, the share of pages where extraction finds a value.
+
+    ``resolved`` is the result of :func:`resolved_payloads`.  Field 'job_links'
+    counts listing pages with at least one link, the others posting pages
+    with a non-empty value.  A share below half of the field's previous one
+    raises an alert: the site's markup has probably changed.
+    """
+    posting, listing = F.col("details._page"), F.col("links").isNotNull()
+    found = [F.count_if(posting & (F.col(f"details.{c}") != "")).alias(c) for c in HEALTH_FIELDS]
+    daily = resolved.filter("result = 'page'").groupBy(run_day(F.col("run_id")).alias("day")).agg(
+        F.count_if(posting).alias("_postings"), F.count_if(listing).alias("_listings"), F.count_if(listing & (F.size("links") > 0)).alias("job_links"), *found
+    )
+    counts = [
+        F.struct(F.lit(c).alias("field"), F.col("_listings" if c == "job_links" else "_postings").alias("pages"), F.col(c).alias("filled"))
+        for c in ("job_links", *HEALTH_FIELDS)
+    ]
+    rows = daily.select("day", F.inline(F.array(*counts))).filter("pages > 0").withColumn("share", F.col("filled") / F.col("pages"))
+    rows = rows.withColumn("prev_share", F.lag("share").over(Window.partitionBy("field").orderBy("day")))
+    return rows.withColumn("alert", F.coalesce(F.col("share") < F.col("prev_share") / 2, F.lit(False)))
+
+
+def jobs_of_companies(captures: DataFrame, companies: DataFrame) -> DataFrame:
+    """The :func:`catalog_jobs` rows of some companies (column ``slug``).
+
+    Only their listing pages, and the posting pages that these link to, are
+    parsed.  The links are stored in between, so Spark knows their size when
+    it picks the join.
+    """
+    listings = companies.select(F.concat(F.lit(f"{BOARD_BASE}/companies/"), "slug", F.lit("/jobs")).alias("url")).distinct()
+    links = stored(links_of(resolved_payloads(captures.join(listings, "url", "left_semi"))))
+    linked = links.select("run_id", F.col("link_url").alias("url")).distinct()
+    return assemble_jobs(links, details_of(resolved_payloads(captures.join(linked, ["run_id", "url"], "left_semi"))))

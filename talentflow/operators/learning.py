@@ -58,14 +58,17 @@ def near_duplicate_postings(exports: DataFrame, threshold: float = 0.8, bands: i
     pair of similarity 0.8 shares a band with probability
     1 - (1 - 0.8^4)^10 > 0.99, while one of similarity 0.3 does so with
     probability below 0.08, so candidates stay close to the true pairs.
-    Everything is built-in expressions and equi-joins.
+    Everything is built-in expressions and equi-joins.  Each distinct text
+    is compared once, by hashed shingles; its postings join at the end.
     """
     rows = latest_export(exports).filter(F.col("job_description") != "")
     posts = rows.groupBy("link_url").agg(F.min("job_description").alias("d"))
-    posts = posts.withColumn("sh", shingles(F.col("d"))).filter(F.size("sh") > 0).select("link_url", "sh")
-    sig = posts.withColumn("_sig", minhash_signature(F.col("sh"), bands * rows_per_band))
+    posts = stored(posts.filter("link_url IS NOT NULL").withColumn("text", F.sha2("d", 256)))
+    hashed = F.transform(shingles(F.col("d")), lambda s: F.xxhash64(s))
+    texts = stored(posts.groupBy("text").agg(F.first("d").alias("d")).select("text", hashed.alias("sh")).filter(F.size("sh") > 0))
+    sig = texts.withColumn("_sig", minhash_signature(F.col("sh"), bands * rows_per_band))
     banded = sig.select(
-        "link_url",
+        "text",
         F.posexplode(
             F.transform(
                 F.sequence(F.lit(0), F.lit(bands - 1)),
@@ -73,15 +76,20 @@ def near_duplicate_postings(exports: DataFrame, threshold: float = 0.8, bands: i
             )
         ).alias("band", "bucket"),
     )
-    a = banded.select(F.col("link_url").alias("link_a"), "band", "bucket")
-    b = banded.select(F.col("link_url").alias("link_b"), "band", "bucket")
-    cands = a.join(b, ["band", "bucket"]).filter(F.col("link_a") < F.col("link_b")).select("link_a", "link_b").distinct()
-    sa = posts.select(F.col("link_url").alias("link_a"), F.col("sh").alias("a"))
-    sb = posts.select(F.col("link_url").alias("link_b"), F.col("sh").alias("b"))
-    pairs = cands.join(sa, "link_a").join(sb, "link_b")
-    inter = F.size(F.array_intersect("a", "b"))
-    union = F.size(F.array_union("a", "b"))
-    return pairs.select("link_a", "link_b", (inter / union).alias("similarity")).filter(F.col("similarity") >= threshold)
+    a = banded.select(F.col("text").alias("text_a"), "band", "bucket")
+    b = banded.select(F.col("text").alias("text_b"), "band", "bucket")
+    cands = a.join(b, ["band", "bucket"]).filter(F.col("text_a") < F.col("text_b")).select("text_a", "text_b").distinct()
+    sa = texts.select(F.col("text").alias("text_a"), F.col("sh").alias("a"))
+    sb = texts.select(F.col("text").alias("text_b"), F.col("sh").alias("b"))
+    shared = F.size(F.array_intersect("a", "b"))
+    similarity = shared / (F.size("a") + F.size("b") - shared)
+    near = cands.join(sa, "text_a").join(sb, "text_b").select("text_a", "text_b", similarity.alias("similarity")).filter(F.col("similarity") >= threshold)
+    same = texts.select(F.col("text").alias("text_a"), F.col("text").alias("text_b"), F.lit(1.0).alias("similarity"))
+    one = posts.select(F.col("text").alias("text_a"), F.col("link_url").alias("a"))
+    two = posts.select(F.col("text").alias("text_b"), F.col("link_url").alias("b"))
+    pairs = near.unionByName(same).join(one, "text_a").join(two, "text_b")
+    pairs = pairs.filter((F.col("text_a") != F.col("text_b")) | (F.col("a") < F.col("b")))
+    return pairs.select(F.least("a", "b").alias("link_a"), F.greatest("a", "b").alias("link_b"), "similarity")
 
 
 def latest_posting_rows(exports: DataFrame) -> DataFrame:

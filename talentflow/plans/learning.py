@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.operators import catalog as cat
 from talentflow.operators import learning as ml
 from talentflow.operators.directory import latest_download
+from talentflow.plans.pages import extract_job_links
 from talentflow.sources.tables import table
 
 
@@ -26,5 +26,5 @@ def predict_salary(spark: SparkSession, base_dir: str) -> DataFrame:
 def title_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Families of the titles in saved exports and in the captured catalog."""
     saved = table(spark, base_dir, "job_exports").select(F.col("job_name").alias("title"))
-    crawled = cat.catalog_jobs(table(spark, base_dir, "captures")).select(F.col("job_name").alias("title"))
+    crawled = extract_job_links(spark, base_dir).select(F.col("job_name").alias("title"))
     return ml.title_clusters(saved.unionByName(crawled))

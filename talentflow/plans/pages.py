@@ -112,6 +112,11 @@ def catalog_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return consecutive_changes(fp, "day", ["link_url"], "new", "gone", "changed")
 
 
+def extraction_health(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cat.extraction_health(cat.resolved_payloads(table(spark, base_dir, "captures")))
+
+
 def company_match_rate_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    jobs = cat.catalog_jobs(table(spark, base_dir, "captures"))
-    return cat.company_match_rate_by_day(jobs, table(spark, base_dir, "directory"))
+    """Matches need only the links of listing pages (one per catalog row)."""
+    days = table(spark, base_dir, "captures").select(cat.run_day(F.col("run_id")).alias("day")).distinct()
+    return cat.company_match_rate_by_day(extract_job_links(spark, base_dir), days, table(spark, base_dir, "directory"))

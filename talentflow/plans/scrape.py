@@ -5,46 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from talentflow.functions.text import BOARD_BASE
 from talentflow.operators import catalog as cat
 from talentflow.operators import fetch
 from talentflow.operators.crawl import crawl_summary
 from talentflow.operators.directory import slice_companies, snapshot_on_or_before, work_list
+from talentflow.operators.exports import EXPORT_FIELDS
 from talentflow.plans.pages import latest_capture_day
-from talentflow.session import output_root
+from talentflow.plans.runs import pending_companies
+from talentflow.session import output_root, stored
 from talentflow.sinks.files import write_company_partitions, write_jobs_csv, write_jobs_json
 from talentflow.sources.tables import table
 
-EXPORT_ORDER = (
-    "company",
-    "job_name",
-    "link_url",
-    "apply_url",
-    "job_id",
-    "salaryRange",
-    "equityRange",
-    "minExperience",
-    "minSchoolYear",
-    "visa",
-    "jobType",
-    "location",
-    "is_remote",
-    "hiring_description",
-    "job_description",
-    "salary_min",
-    "salary_max",
-)
-
-
-def save_exports(rows: DataFrame, root: str, day: str, append: bool, per_company: bool = False) -> None:
-    """Write export rows to the day's CSV and JSON (append or replace the
-    day, or replace just their companies' parts of it) and replace each
-    company's own file for the day."""
-    export = rows.select(*EXPORT_ORDER)
-    company = F.col("company") if per_company else None
-    write_jobs_csv(export, root, day, append=append, company=company)
-    write_jobs_json(export, root, day, append=append, company=company)
-    write_company_partitions(export, root, day, F.col("company"))
-
 
 def scrape_company_jobs(
     spark: SparkSession, base_dir: str, day: str | None = None, slug: str | None = None, append: bool = False
@@ -57,20 +29,48 @@ def scrape_company_jobs(
     if slug is None:
         first = work_list(snapshot_on_or_before(table(spark, base_dir, "directory"), day)).orderBy("position").first()
         slug = first["slug"] if first else ""
-    day_caps = cat.day_captures(captures, day)
-    jobs = cat.catalog_jobs(day_caps).filter(F.col("slug") == F.lit(slug))
-    rows = cat.to_export_rows(jobs)
-    root = output_root(spark) + "/exports"
+    company = spark.createDataFrame([(slug,)], "slug string")
     # Computed once and stored; every export file is written from the store.
-    stored = spark.read.parquet(_stash(rows, root, day, slug))
-    save_exports(stored, root, day, append)
-    return stored
+    rows = stored(cat.to_export_rows(cat.jobs_of_companies(cat.day_captures(captures, day), company)))
+    root, export = output_root(spark) + "/exports", rows.select(*EXPORT_FIELDS)
+    write_jobs_csv(export, root, day, append=append)
+    write_jobs_json(export, root, day, append=append)
+    write_company_partitions(export, root, day, F.col("company"))
+    return rows
+
+
+def company_results(companies: DataFrame, captures: DataFrame, jobs: DataFrame) -> DataFrame:
+    """``companies`` (slug, ...) with ``listing``, how the newest fetch of
+    their listing page ended ('missing' without one), and ``n_jobs``."""
+    attempts = captures.filter(F.col("url").endswith("/jobs")).withColumn("has_body", fetch.has_body(F.col("html")))
+    newest = F.max_by("result", F.struct("fetched_at", "run_id")).alias("_listing")
+    listings = fetch.resolve_attempts(attempts).groupBy(F.col("url").alias("_url")).agg(newest)
+    counts = jobs.groupBy("slug").agg(F.count(F.lit(1)).alias("_n"))
+    url = F.concat(F.lit(f"{BOARD_BASE}/companies/"), "slug", F.lit("/jobs"))
+    found = companies.withColumn("_url", url).join(listings, "_url", "left").join(counts, "slug", "left")
+    return found.select(
+        *companies.columns,
+        F.coalesce("_listing", F.lit("missing")).alias("listing"),
+        F.coalesce("_n", F.lit(0)).cast("long").alias("n_jobs"),
+    )
 
 
-def _stash(rows: DataFrame, root: str, day: str, key: str) -> str:
-    path = f"{root}/_runs/day={day}/key={key}"
-    rows.write.mode("overwrite").parquet(path)
-    return path
+def save_companies(results: DataFrame, jobs: DataFrame, day: str, batch: str, ordinal: str) -> None:
+    """Save the jobs of processed companies to the day's exports, an outcome
+    per company and a summary.
+
+    Each company replaces its own part of the day, so batches add up to the
+    whole day, a rerun adds nothing twice, and other companies stay untouched.
+    """
+    out = output_root(results.sparkSession)
+    export, root, company = cat.to_export_rows(jobs).select(*EXPORT_FIELDS, "run_id"), f"{out}/exports/batches", F.col("company")
+    write_jobs_csv(export, root, day, company=company)
+    write_jobs_json(export, root, day, company=company)
+    write_company_partitions(export.drop("run_id"), root, day, company)
+    outcome = F.when(F.col("listing").isin("failed", "missing"), "failed").otherwise("success")
+    outcomes = results.select(F.lit(batch).alias("run_id"), F.col(ordinal).alias("ordinal"), "slug", outcome.alias("outcome"))
+    outcomes.write.mode("overwrite").parquet(f"{out}/batch_outcomes/run={batch}")
+    crawl_summary(outcomes).write.mode("overwrite").parquet(f"{out}/batch_summaries/run={batch}")
 
 
 def batch_scrape_companies(
@@ -81,48 +81,32 @@ def batch_scrape_companies(
     summary, and report (position, slug, name, listing, n_jobs)."""
     captures = table(spark, base_dir, "captures")
     day = day or latest_capture_day(captures)
-    companies = snapshot_on_or_before(table(spark, base_dir, "directory"), day)
-    batch = slice_companies(companies, start, max_companies)
-    day_caps = cat.day_captures(captures, day)
-    resolved = fetch.resolve_fetch_attempts(day_caps)
-    listing = (
-        resolved.filter(F.col("url").rlike(r"^https://board\.example/companies/[^/]+/jobs$"))
-        .groupBy("url")
-        .agg(F.max_by("result", F.struct("fetched_at", "run_id")).alias("listing"))
-    )
-    # The day's jobs are computed once and stored; the report and the saved
-    # exports both read the store.
-    jobs_path = f"{output_root(spark)}/exports/_runs/day={day}/jobs-{start}-{max_companies or 0}"
-    cat.catalog_jobs(day_caps).write.mode("overwrite").parquet(jobs_path)
-    jobs = spark.read.parquet(jobs_path)
-    counts = jobs.groupBy("slug").agg(F.count(F.lit(1)).alias("n_jobs"))
-    url = F.concat(F.lit("https://board.example/companies/"), F.col("slug"), F.lit("/jobs"))
-    report = (
-        batch.withColumn("url", url)
-        .join(listing, "url", "left")
-        .join(counts, "slug", "left")
-        .select(
-            "position",
-            "slug",
-            "name",
-            F.coalesce("listing", F.lit("missing")).alias("listing"),
-            F.coalesce("n_jobs", F.lit(0)).cast("long").alias("n_jobs"),
-        )
-    )
-    root = output_root(spark) + "/exports"
-    path = _stash(report, root, day, f"batch-{start}-{max_companies or 0}")
-    stored = spark.read.parquet(path)
-    in_batch = stored.select("slug").distinct()
-    # Each company of the slice replaces its own part of the day's exports,
-    # so slices add up to the whole day and a rerun adds nothing twice.
-    save_exports(cat.to_export_rows(jobs.join(in_batch, "slug", "left_semi")), f"{root}/batches", day, append=True, per_company=True)
-    run_id = f"{day.replace('-', '')}-batch{start}"
-    outcomes = stored.select(
-        F.lit(run_id).alias("run_id"),
-        F.col("position").alias("ordinal"),
-        "slug",
-        F.when(F.col("listing") == "failed", "failed").when(F.col("listing") == "missing", "failed").otherwise("success").alias("outcome"),
-    )
-    outcomes.write.mode("overwrite").parquet(f"{output_root(spark)}/batch_outcomes/run={run_id}")
-    crawl_summary(outcomes).write.mode("overwrite").parquet(f"{output_root(spark)}/batch_summaries/run={run_id}")
-    return stored
+    batch = slice_companies(snapshot_on_or_before(table(spark, base_dir, "directory"), day), start, max_companies)
+    batch = stored(batch.select("position", "slug", "name"))
+    fetched = cat.day_captures(captures, day)
+    # The whole list needs nearly every page; a part of it only its own.
+    jobs = cat.jobs_of_companies(fetched, batch) if start or max_companies else cat.catalog_jobs(fetched)
+    jobs = stored(jobs.join(batch.select("slug"), "slug", "left_semi"))
+    results = stored(company_results(batch, fetched, jobs))
+    save_companies(results, jobs, day, f"{day.replace('-', '')}-batch{start}-{max_companies or 'all'}", "position")
+    return results
+
+
+def resume_crawl_run(spark: SparkSession, base_dir: str, run_id: str | None = None) -> DataFrame:
+    """Finish a stopped crawl run (default: the newest) by processing only the
+    companies without a successful outcome in it.
+
+    Their jobs replace whatever a broken-off attempt saved for them; finished
+    companies keep their rows, so a run resumed at any point, or twice, leaves
+    the exports of an uninterrupted one.  Returns (slug, min_ordinal, listing,
+    n_jobs), a row per processed company.
+    """
+    captures = table(spark, base_dir, "captures")
+    run_id = run_id or captures.agg(F.max("run_id")).first()[0]
+    day = f"{run_id[:4]}-{run_id[4:6]}-{run_id[6:8]}"
+    pending = stored(pending_companies(spark, base_dir, run_id, day).select("slug", "min_ordinal"))
+    fetched = captures.filter(F.col("run_id") == F.lit(run_id))
+    jobs = stored(cat.jobs_of_companies(fetched, pending))
+    results = stored(company_results(pending, fetched, jobs))
+    save_companies(results, jobs, day, f"{run_id}-resumed", "min_ordinal")
+    return results

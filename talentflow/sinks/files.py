@@ -26,8 +26,19 @@ def _day(day) -> F.Column:
     return F.lit(day) if isinstance(day, str) else day
 
 
+def _parts(rows: DataFrame, day, company: F.Column | None) -> tuple[DataFrame, list[str]]:
+    """``rows`` with the columns that name their folders, and those columns."""
+    out = rows.withColumn("day", _day(day))
+    if company is None:
+        return out, ["day"]
+    runs = ["run_id"] if "run_id" in rows.columns else []
+    return out.withColumn("company_key", F.lower(company)), ["day", *runs, "company_key"]
+
+
 def _writer(df: DataFrame, mode: str, partitions: list[str]):
-    w = df.write.mode(mode).partitionBy(*partitions)
+    """Rows of a folder are brought together first, or every task would write
+    a file to every folder; Spark splits folders that are too large."""
+    w = df.hint("rebalance", *partitions).write.mode(mode).partitionBy(*partitions)
     if mode == "overwrite":
         w = w.option("partitionOverwriteMode", "dynamic")
     return w
@@ -39,12 +50,11 @@ def write_jobs_csv(rows: DataFrame, root: str, day, append: bool = False, compan
     a column, so one write can cover several days.  With ``company``, the
     day is kept as one file set per company and a write replaces exactly the
     companies it holds: adding companies one batch at a time, and rerunning
-    a batch, never duplicates rows."""
+    a batch, never duplicates rows.  A ``run_id`` column then keeps the runs
+    of a day apart."""
     path = f"{root}/jobs_csv"
-    out, parts = rows.withColumn("day", _day(day)), ["day"]
-    if company is not None:
-        out, parts, append = out.withColumn("company_key", F.lower(company)), ["day", "company_key"], False
-    _writer(out, "append" if append else "overwrite", parts).options(**CSV_OPTIONS).csv(path)
+    out, parts = _parts(rows, day, company)
+    _writer(out, "append" if append and company is None else "overwrite", parts).options(**CSV_OPTIONS).csv(path)
     return path
 
 
@@ -52,10 +62,8 @@ def write_jobs_json(rows: DataFrame, root: str, day, append: bool = False, compa
     """The day's jobs as JSON lines; non-ASCII text is written as is and
     null fields are kept.  ``company`` works as for :func:`write_jobs_csv`."""
     path = f"{root}/jobs_json"
-    out, parts = rows.withColumn("day", _day(day)), ["day"]
-    if company is not None:
-        out, parts, append = out.withColumn("company_key", F.lower(company)), ["day", "company_key"], False
-    _writer(out, "append" if append else "overwrite", parts).option("ignoreNullFields", "false").json(path)
+    out, parts = _parts(rows, day, company)
+    _writer(out, "append" if append and company is None else "overwrite", parts).option("ignoreNullFields", "false").json(path)
     return path
 
 
