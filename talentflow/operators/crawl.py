@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from talentflow.functions.text import pystrip
 from talentflow.functions.topn import top_n_per_group
+from talentflow.session import stored
 
 FAILED_OUTCOMES = ("failed", "timeout", "error")
 PROGRESS_MARKERS = r"找到|保存|完成"  # stdout words for "found", "saved", "done"
@@ -66,6 +67,38 @@ def crawl_durations(outcomes: DataFrame) -> DataFrame:
     )
 
 
+TIME_LIMIT_S = 300.0  # a company's crawl is stopped after this time
+PLANNED_S = 15.0  # planning figure for companies never crawled
+PLAN_BLOCKS = 1024
+
+
+def plan_crawl_workers(companies: DataFrame, outcomes: DataFrame, workers: int = 8) -> DataFrame:
+    """Split companies among ``workers`` so that all take about equally long.
+
+    The companies are laid end to end by expected time (their median; the time
+    limit if none of their crawls finished) and cut into equal stretches; a
+    company belongs to the stretch it starts in.  So no worker exceeds its
+    equal share by more than one company.  Start times are sums within hashed
+    blocks plus the blocks before: no task orders the whole list.
+    """
+    slugs = companies.filter(F.col("slug").isNotNull()).select("slug").distinct()
+    expected = F.when(F.col("runs").isNull(), PLANNED_S).otherwise(F.coalesce("median_s", F.lit(TIME_LIMIT_S)))
+    times = slugs.join(crawl_durations(outcomes), "slug", "left").select("slug", expected.alias("expected_s"))
+    times = stored(times.withColumn("_block", F.pmod(F.xxhash64("slug"), F.lit(PLAN_BLOCKS))))
+    earlier = (Window.unboundedPreceding, -1)
+    blocks = times.groupBy("_block").agg(F.sum("expected_s").alias("_s"))
+    blocks = blocks.select(
+        "_block",
+        F.coalesce(F.sum("_s").over(Window.orderBy("_block").rowsBetween(*earlier)), F.lit(0.0)).alias("_before"),
+        F.sum("_s").over(Window.partitionBy()).alias("_total"),
+    )
+    inside = F.coalesce(F.sum("expected_s").over(Window.partitionBy("_block").orderBy("slug").rowsBetween(*earlier)), F.lit(0.0))
+    placed = times.withColumn("_inside", inside).join(blocks, "_block")
+    stretch = F.floor((F.col("_before") + F.col("_inside")) * workers / F.nullif("_total", F.lit(0.0)))
+    worker = F.least(F.coalesce(stretch, F.lit(0)), F.lit(workers - 1)).cast("int")
+    return placed.select("slug", worker.alias("worker"), "expected_s")
+
+
 def outcome_per_run(outcomes: DataFrame) -> DataFrame:
     """(run_id, slug, outcome) decided by the latest start (ties: greatest
     outcome text)."""

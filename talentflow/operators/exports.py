@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentflow.functions.changes import consecutive_changes, previous_days, set_fingerprints
@@ -231,6 +231,46 @@ def salary_quantiles_by_stage(exports: DataFrame, directory_latest: DataFrame, a
     )
 
 
+def yearly_pay(salary: Column) -> Column:
+    """[lowest, highest] yearly pay of a salary text, or null.
+
+    Amounts are runs of digits, commas and points, with K or M for thousands
+    and millions; a text that mentions months is multiplied by 12.  A text
+    without amounts, or with a malformed one such as '1.2.3', gives null.
+    """
+    found = F.regexp_extract_all(salary, F.lit(r"[0-9](?:[0-9,.]*[0-9])?[KkMm]?"), 0)
+
+    def amount(text: Column) -> Column:
+        unit = F.when(text.rlike("[Kk]$"), 1e3).when(text.rlike("[Mm]$"), 1e6).otherwise(1.0)
+        return F.regexp_replace(text, "[,KkMm]", "").try_cast("double") * unit
+
+    amounts = F.transform(found, amount)
+    months = F.when(F.lower(salary).contains("month"), 12.0).otherwise(1.0)
+    bounds = F.array(F.get(amounts, 0) * months, F.coalesce(F.get(amounts, 1), F.get(amounts, 0)) * months)
+    return F.when((F.size(amounts) > 0) & ~F.exists(amounts, F.isnull), bounds)
+
+
+def rate_posting_pay(exports: DataFrame) -> DataFrame:
+    """Yearly pay of each current posting, and the share of the other postings
+    asking the same experience that pay less (``better_than``).
+
+    Postings are counted per pay level first, so the ordered window runs over
+    levels, not over postings.
+    """
+    one = latest_export(exports).groupBy("link_url").agg(F.min(F.struct("salaryRange", "minExperience")).alias("r"))
+    posts = one.select("link_url", yearly_pay(F.col("r.salaryRange")).alias("_pay"), experience_years(F.col("r.minExperience")).alias("experience_years"))
+    posts = posts.select("link_url", F.get("_pay", 0).alias("pay_min"), F.get("_pay", 1).alias("pay_max"), "experience_years")
+    levels = posts.filter("pay_min IS NOT NULL").groupBy(F.col("experience_years").alias("_years"), F.col("pay_min").alias("_level")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    peers = Window.partitionBy("_years")
+    lower = F.coalesce(F.sum("_n").over(peers.orderBy("_level").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    others = F.nullif(F.sum("_n").over(peers) - 1, F.lit(0))
+    levels = levels.select("_years", "_level", (lower / others).alias("better_than"))
+    same = F.col("experience_years").eqNullSafe(F.col("_years")) & (F.col("pay_min") == F.col("_level"))
+    return posts.join(levels, same, "left").select("link_url", "pay_min", "pay_max", "experience_years", "better_than")
+
+
 def approx_distinct_postings(exports: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct links and companies per day."""
     return exports.groupBy("snapshot").agg(

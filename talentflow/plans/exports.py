@@ -77,6 +77,10 @@ def salary_quantiles_by_stage(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.salary_quantiles_by_stage(_ex(spark, base_dir), _latest_dir(spark, base_dir))
 
 
+def rate_posting_pay(spark: SparkSession, base_dir: str) -> DataFrame:
+    return e.rate_posting_pay(_ex(spark, base_dir))
+
+
 def approx_distinct_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.approx_distinct_postings(_ex(spark, base_dir))
 

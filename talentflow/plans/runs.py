@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import crawl, loads
-from talentflow.operators.directory import snapshot_on_or_before
+from talentflow.operators.directory import latest_download, snapshot_on_or_before
 from talentflow.sources.tables import table
 
 
@@ -26,6 +26,10 @@ def crawl_durations(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.crawl_durations(_out(spark, base_dir))
 
 
+def plan_crawl_workers(spark: SparkSession, base_dir: str, workers: int = 8) -> DataFrame:
+    return crawl.plan_crawl_workers(latest_download(table(spark, base_dir, "directory")), _out(spark, base_dir), workers)
+
+
 def run_outcome_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return crawl.run_outcome_changes(_out(spark, base_dir))
 
