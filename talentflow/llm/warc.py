@@ -229,7 +229,12 @@ def with_revisits(pages: DataFrame, least: int = 1000) -> DataFrame:
 
 
 def dictionary_for(pages: DataFrame, samples: int = 300, most_bytes: int = 65_536) -> bytes:
-    """Train on a few hundred pages of up to ``most_bytes``, drawn by a hash of page_id."""
-    usable = pages.filter(F.octet_length("html").between(1, most_bytes))
-    rows = usable.orderBy(F.xxhash64("page_id"), "page_id").select(F.col("html").cast("binary").alias("html")).limit(samples)
+    """Train on a few hundred pages of up to ``most_bytes``, drawn by a hash of page_id.
+
+    The hashes alone decide which pages are drawn, so only those pages' texts
+    reach the driver.
+    """
+    usable = pages.filter(F.octet_length("html").between(1, most_bytes)).withColumn("draw", F.xxhash64("page_id"))
+    last = usable.select("draw").orderBy("draw").limit(samples).agg(F.max("draw")).first()[0]
+    rows = usable.filter(F.col("draw") <= F.lit(last)).select(F.col("html").cast("binary").alias("html")).limit(samples)
     return train_dictionary([bytes(r.html) for r in rows.collect()])
