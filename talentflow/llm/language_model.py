@@ -3,20 +3,24 @@
 The filter stores no counts.  An n-gram of quantised count level q is entered
 as the q keys (n-gram, 1) ... (n-gram, q); asking for one key after another
 until the first miss gives the level back.  It is built in segments, one group
-of n-grams each, and sent to the workers whole.
+of n-grams each.  A segment answers for the n-grams of all texts in the task
+that builds it, so no worker holds more than one and every n-gram counts, however
+large the corpus.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+import pyarrow.compute as pc
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from talentflow.session import stored
 from talentflow.llm.words import mix, shingle_hashes, word_hashes
@@ -25,7 +29,9 @@ PROBES, BITS_PER_KEY, LEVELS = 4, 10, 24
 #: What stands for a document's beginning and end among the word hashes.
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens per filter segment, which bounds what one task merges.
-SEGMENT_TOKENS = 1 << 18
+SEGMENT_TOKENS = 1 << 19
+#: Bytes of text whose n-grams are looked up together; each text counts as ROW_BYTES more.
+CHUNK_BYTES, ROW_BYTES = 8 << 20, 512
 SCORES = "struct<n_tokens:bigint,known:bigint,base:double,score:double,rare:array<bigint>>"
 
 
@@ -91,6 +97,9 @@ class CountFilter:
 
     def counts(self, grams: np.ndarray) -> np.ndarray:
         """Approximate count of each n-gram, never too low a level."""
+        return LEVEL_COUNTS[self.levels(grams)]
+
+    def levels(self, grams: np.ndarray) -> np.ndarray:
         levels = np.zeros(len(grams), dtype=np.int64)
         segments = segment_of(grams, len(self.sizes))
         left = np.arange(len(grams))
@@ -105,7 +114,7 @@ class CountFilter:
             if not len(left):
                 break
             levels[left] = level
-        return LEVEL_COUNTS[levels]
+        return levels
 
 
 def fill_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
@@ -118,71 +127,79 @@ def fill_segment(grams: np.ndarray, levels: np.ndarray) -> bytes:
     return np.packbits(out, bitorder="little").tobytes()
 
 
-def gram_levels(docs: DataFrame, segments: int) -> DataFrame:
-    """(segment, grams, levels, keys): all words and bigrams of ``docs`` (text) with their count levels.
+def chunks(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Where runs of texts of about CHUNK_BYTES begin and end."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64) + ROW_BYTES
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // CHUNK_BYTES)) + 1
+    edges = [0, *cuts.tolist(), len(sizes)]
+    return ((a, b) for a, b in pairwise(edges) if b > a)
+
+
+def packed_chunks(docs: DataFrame) -> DataFrame:
+    """(_chunk, rows): ``docs`` (with text) in chunks, each a compressed Arrow stream of its rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for start, end in chunks(batch.column("text")):
+                out = pa.BufferOutputStream()
+                with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                    stream.write_batch(batch.slice(start, end - start))
+                yield pa.RecordBatch.from_pydict({"_chunk": pa.array([chunk]), "rows": pa.array([out.getvalue().to_pybytes()])})
+                chunk += 1
 
-    ``grams`` packs the lower halves of the hashes, which tell the few hundred
-    thousand n-grams of a segment apart, and ``keys`` counts the filter keys
-    by level of their n-gram.  Each task counts its own n-grams first; the
-    counts travel as packed arrays, one row per batch and segment.
+    return docs.mapInArrow(pack, "_chunk bigint, rows binary")
+
+
+def chunk_grams(packed: DataFrame, segments: int) -> DataFrame:
+    """(_chunk, segment, grams, counts): the words and bigrams of each chunk by the segment that they belong to.
+
+    ``grams`` packs the lower halves of the hashes, which tell the n-grams of
+    a segment apart, in ascending order of the whole hash; ``counts`` is how
+    often the rows of the chunk where ``_learn`` holds contain them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 4000):
-                found, edges = token_hashes(batch.column(0).slice(at, 4000).to_pylist())
-                grams, n = np.unique(np.concatenate([found, bigrams(found, edges)]), return_counts=True)
+            for chunk, stream in zip(batch.column("_chunk").to_pylist(), batch.column("rows"), strict=True):
+                rows = pa.ipc.open_stream(stream.as_buffer()).read_all()
+                found, edges = token_hashes(rows["text"].to_pylist())
+                learn = rows["_learn"].to_numpy()
+                learned = np.concatenate([np.repeat(learn, np.diff(edges) - less) for less in (0, 1)])
+                grams, own = np.unique(np.concatenate([found, bigrams(found, edges)]), return_inverse=True)
+                n = np.bincount(own, weights=learned, minlength=len(grams)).astype(np.uint32)
                 cuts = np.searchsorted(segment_of(grams, segments), np.arange(segments + 1))
-                rows = [(s, a, b) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
+                places = [(s, a, b) for s, (a, b) in enumerate(pairwise(cuts.tolist())) if b > a]
+                short = grams.astype(np.uint32)
                 columns = [
-                    pa.array([s for s, _, _ in rows], pa.int32()),
-                    pa.array([grams[a:b].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
-                    pa.array([n[a:b].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary()),
+                    pa.array(np.full(len(places), chunk)),
+                    pa.array([s for s, _, _ in places], pa.int32()),
+                    pa.array([short[a:b].tobytes() for _, a, b in places], pa.binary()),
+                    pa.array([n[a:b].tobytes() for _, a, b in places], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, ["segment", "grams", "counts"])
+                yield pa.RecordBatch.from_arrays(columns, ["_chunk", "segment", "grams", "counts"])
 
-    def merge(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        grams = np.frombuffer(b"".join(parts["grams"]), dtype=np.uint32)
-        counts = np.frombuffer(b"".join(parts["counts"]), dtype=np.uint32)
-        distinct, own = np.unique(grams, return_inverse=True)
-        levels = level_of(np.bincount(own, weights=counts))
-        keys = np.bincount(levels, weights=levels, minlength=LEVELS + 1).astype(np.int64)
-        row = [key[0], distinct.tobytes(), levels.astype(np.uint8).tobytes(), keys]
-        return pd.DataFrame([row], columns=["segment", "grams", "levels", "keys"])
+    return packed.mapInArrow(count, "_chunk bigint, segment int, grams binary, counts binary")
 
-    parts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "segment int, grams binary, counts binary")
-    return parts.groupBy("segment").applyInPandas(merge, "segment int, grams binary, levels binary, keys array<bigint>")
 
+def gram_levels(grams: DataFrame) -> DataFrame:
+    """(_chunk, segment, levels): the count level of each of the ``grams`` (_chunk, segment, grams, counts), from the filter."""
 
-def build_filter(docs: DataFrame, tokens: int, most_bytes: int = 1 << 30) -> CountFilter:
-    """Enter all words and bigrams of ``docs`` (text), which hold ``tokens`` tokens.
-
-    The filter takes about 10 bits per distinct n-gram and so grows with the
-    corpus.  Every worker holds it, so where it would exceed ``most_bytes``
-    the usual count cut-off applies: n-grams of the lowest levels are left
-    out, as few levels as will do, and count as unseen.
-    """
-    segments = max(1, -(-tokens // SEGMENT_TOKENS))
-    counted = stored(gram_levels(docs, segments))
-    keys = [0] * (LEVELS + 1)
-    for row in counted.select(F.posexplode("keys")).groupBy("pos").agg(F.sum("col").alias("n")).collect():  # a row per level
-        keys[row.pos] = row.n
-    least = next(q for q in range(1, LEVELS + 2) if sum(keys[q:]) * BITS_PER_KEY <= 8 * most_bytes)
-
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for segment, grams, levels in zip(*[c.to_pylist() for c in batch.columns], strict=True):
-                levels = np.frombuffer(levels, np.uint8)
-                bits = fill_segment(np.frombuffer(grams, np.uint32)[levels >= least], levels[levels >= least].astype(np.int64))
-                yield pa.RecordBatch.from_pydict({"segment": pa.array([segment], pa.int32()), "bits": pa.array([bits], pa.binary())})
+    def look_up(parts: pa.Table) -> pa.Table:
+        packed = parts["grams"].to_pylist()
+        grams = np.frombuffer(b"".join(packed), dtype=np.uint32)
+        counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), dtype=np.uint32)
+        distinct, own = np.unique(grams, return_inverse=True)
+        counts = np.bincount(own, weights=counts)
+        seen = counts > 0
+        bits = np.frombuffer(fill_segment(distinct[seen], level_of(counts[seen])), np.uint8)
+        segment = CountFilter(bits, np.zeros(1, np.int64), np.array([8 * len(bits)], np.uint64))
+        levels = segment.levels(distinct.astype(np.uint64)).astype(np.uint8)[own]
+        edges = np.cumsum([0, *[len(p) // 4 for p in packed]]).tolist()
+        found = pa.array([levels[a:b].tobytes() for a, b in pairwise(edges)], pa.binary())
+        return pa.table({"_chunk": parts["_chunk"], "segment": parts["segment"], "levels": found})
 
-    filled = stored(counted.select("segment", "grams", "levels").mapInArrow(fill, "segment int, bits binary"))
-    sizes, data = np.full(segments, 64, dtype=np.int64), [bytes(8)] * segments
-    for row in filled.toLocalIterator():
-        data[row.segment] = bytes(row.bits)
-        sizes[row.segment] = 8 * len(row.bits)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    return CountFilter(np.frombuffer(b"".join(data), dtype=np.uint8), starts, sizes.astype(np.uint64))
+    return grams.groupBy("segment").applyInArrow(look_up, "_chunk bigint, segment int, levels binary")
 
 
 @dataclass
@@ -216,44 +233,46 @@ def frequent_words(counts: DataFrame, most: int = 1 << 20) -> WordTable:
     return WordTable(frequent["word"].to_numpy(), frequent["n"].to_numpy(), tokens, distinct)
 
 
-def _scores(text: Column, model: Broadcast, prior: float) -> Column:
+def _scored(packed: DataFrame, levels: DataFrame, kept: StructType, model: Broadcast, prior: float) -> DataFrame:
+    """The columns ``kept`` of the rows in ``packed`` chunks, and their SCORES as ``_s``."""
     kind = pa.struct(
         [("n_tokens", pa.int64()), ("known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("rare", pa.list_(pa.int64()))]
     )
 
-    @F.arrow_udf(SCORES)
-    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counts, table = model.value
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                found, edges = token_hashes(batch.slice(at, 1000).to_pylist())
-                last = np.ones(len(found), dtype=bool)  # all but BEGIN
-                last[edges[:-1]] = False
-                first = np.append(last[1:], False)  # all but END
-                starts = edges[:-1] - np.arange(len(edges) - 1)
-                distinct, number = np.unique(found, return_inverse=True)  # most words repeat
-                frequency = counts.counts(distinct)
-                before, own = frequency[number[first]], number[last]
-                single = (frequency + 0.5) / (table.tokens + 0.5 * (table.distinct + 1))
-                joint = np.minimum(counts.counts(bigrams(found, edges)), before)
-                logs = np.log10((joint + prior * single[own]) / (before + prior))
-                words = distinct.view(np.int64)
-                place = np.minimum(np.searchsorted(table.words, words), max(0, len(table.words) - 1))
-                listed = table.words[place] == words if len(table.words) else np.zeros(len(words), bool)
-                log = np.zeros(len(words))
-                log[listed] = table.logs(table.counts[place[listed]])
-                known, base, words = listed[own], log[own], words[own]
-                rare = np.concatenate([[0], np.cumsum(~known)])[np.append(starts, len(words))].astype(np.int32)
-                columns = [
-                    pa.array(np.diff(np.append(starts, len(words)))),
-                    pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                    pa.array(np.add.reduceat(base, starts)),
-                    pa.array(np.add.reduceat(logs, starts)),
-                    pa.ListArray.from_arrays(rare, words[~known]),
-                ]
-                yield pa.StructArray.from_arrays(columns, fields=list(kind))
-
-    return score.asNondeterministic()(text.cast("binary"))
+    def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        table = model.value
+        rows = pa.ipc.open_stream(chunk["rows"][0].as_buffer()).read_all()
+        found, edges = token_hashes(rows["text"].to_pylist())
+        distinct, number = np.unique(np.concatenate([found, bigrams(found, edges)]), return_inverse=True)
+        levels = b"".join(answers.sort_by("segment")["levels"].to_pylist())
+        frequency = LEVEL_COUNTS[np.frombuffer(levels, np.uint8)]
+        number, pair = number[: len(found)], number[len(found) :]
+        last = np.ones(len(found), dtype=bool)  # all but BEGIN
+        last[edges[:-1]] = False
+        first = np.append(last[1:], False)  # all but END
+        starts = edges[:-1] - np.arange(len(edges) - 1)
+        before, own = frequency[number[first]], number[last]
+        single = (frequency + 0.5) / (table.tokens + 0.5 * (table.distinct + 1))
+        joint = np.minimum(frequency[pair], before)
+        logs = np.log10((joint + prior * single[own]) / (before + prior))
+        words = distinct.view(np.int64)
+        place = np.minimum(np.searchsorted(table.words, words), max(0, len(table.words) - 1))
+        listed = table.words[place] == words if len(table.words) else np.zeros(len(words), bool)
+        log = np.zeros(len(words))
+        log[listed] = table.logs(table.counts[place[listed]])
+        known, base, words = listed[own], log[own], words[own]
+        rare = np.concatenate([[0], np.cumsum(~known)])[np.append(starts, len(words))].astype(np.int32)
+        columns = [
+            pa.array(np.diff(np.append(starts, len(words)))),
+            pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+            pa.array(np.add.reduceat(base, starts)),
+            pa.array(np.add.reduceat(logs, starts)),
+            pa.ListArray.from_arrays(rare, words[~known]),
+        ]
+        return rows.select(kept.names).append_column("_s", pa.StructArray.from_arrays(columns, fields=list(kind)))
+
+    scores = StructType([*kept.fields, StructField("_s", StructType.fromDDL(SCORES[7:-1]))])
+    return packed.groupBy("_chunk").cogroup(levels.groupBy("_chunk")).applyInArrow(score, scores)
 
 
 def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0) -> DataFrame:
@@ -275,10 +294,12 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0) -> Data
     training = docs.filter(learn).select("text")
     counts = stored(word_counts(training))
     table = frequent_words(counts)
-    model = docs.sparkSession.sparkContext.broadcast((build_filter(training, table.tokens), table))
     kept = [c for c in docs.columns if c != "text"]
-    row = F.monotonically_increasing_id().alias("_row")
-    scored = stored(docs.select(*kept, row, _scores(F.col("text"), model, prior).alias("_s")))
+    rows = docs.select(*kept, F.col("text").cast("binary").alias("text"), F.coalesce(learn, F.lit(False)).alias("_learn"))
+    packed = stored(packed_chunks(rows))
+    levels = gram_levels(chunk_grams(packed, max(1, -(-table.tokens // SEGMENT_TOKENS))))
+    scored = _scored(packed, levels, docs.select(*kept).schema, docs.sparkSession.sparkContext.broadcast(table), prior)
+    scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()))
     rare = scored.select("_row", F.explode("_s.rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("_times"))
     log = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / (table.tokens + 0.5 * (table.distinct + 1)))
     looked_up = rare.join(counts, "word", "left").groupBy("_row")

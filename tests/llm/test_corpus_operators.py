@@ -126,6 +126,25 @@ def test_language_model_counts_exactly_and_prefers_known_text(spark, docs, nothi
     assert empty.count() == 0
 
 
+def test_scores_count_every_ngram_in_any_number_of_segments(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    texts = [" ".join(f"w{i}" for i in draw.integers(0, 1000, 60)) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 500)
+    found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 4 != 1).collect()}
+    tokens = [["<", *t.split(), ">"] for t in texts]
+    learned = [own for i, own in enumerate(tokens) if i % 4 != 1]
+    exact = Counter(w for own in learned for w in own) + Counter(p for own in learned for p in zip(own, own[1:], strict=False))
+    count = lambda gram: 1.5 * 2.0 ** int(math.log2(exact[gram])) - 0.5 if exact[gram] else 0.0
+    total = found[0].train_tokens + 0.5 * (len({w for own in learned for w in own[1:]}) + 1)
+    apart = []
+    for i, own in enumerate(tokens):
+        steps = [(count(a), count(b), count((a, b))) for a, b in zip(own, own[1:], strict=False)]
+        want = sum(math.log10((min(ab, a) + 20 * (b + 0.5) / total) / (a + 20)) for a, b, ab in steps)
+        apart.append(abs(found[i].score / want - 1))
+    assert np.median(apart) < 0.02 and max(apart) < 0.1  # a filter takes a few n-grams for more frequent ones
+
+
 def test_filter_returns_count_levels():
     grams = np.unique(np.random.default_rng(2).integers(0, 2**63, 5000, dtype=np.uint64))
     counts = np.random.default_rng(3).integers(1, 100, len(grams))
