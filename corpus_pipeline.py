@@ -34,10 +34,11 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, that with the smallest doc_id.
 
-    Documents without an id stay only if their whole group has none.
+    Documents without an id stay only if their whole group has none; then, and
+    where different texts share the smallest doc_id, the text's hash decides.
     """
-    groups = simhash.near_duplicate_groups(docs, words=4, distance=4)
-    return _only(docs, groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    kept = simhash.group_representatives(docs, words=4, distance=4)
+    return _only(docs, kept, _text_sha256=F.sha2(F.coalesce("text", F.lit("")), 256))
 
 
 def _only(docs: DataFrame, kept: DataFrame, **more: Column) -> DataFrame:

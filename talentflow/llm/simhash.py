@@ -126,3 +126,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 4, distance: int = 4) ->
     return marked.join(named, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def group_representatives(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
+    """(doc_id, text_sha256) of one row of each near-duplicate group of ``docs`` (doc_id, text).
+
+    It is the row with the smallest doc_id, null last, and then the smallest
+    text hash.  Groups are told apart by fingerprints, so null and repeated
+    doc_ids do not merge them.
+    """
+    sha = F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256")
+    row = F.struct(F.col("doc_id").isNull().alias("without_id"), "doc_id", sha)
+    marked = docs.select(row.alias("row"), fingerprint(F.col("text"), words).alias("print"))
+    prints = stored(marked.groupBy("print").agg(F.min("row").alias("first")))
+    groups = connected_components(prints.select(F.col("print").alias("node")), near_fingerprints(prints.select("print"), distance))
+    named = groups.join(prints, groups.node == prints["print"])
+    return named.groupBy("component").agg(F.min("first").alias("row")).select("row.doc_id", "row.text_sha256")

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from talentflow.llm import decontamination, exact_dedup, language_id, language_model, licenses, packing, quality, simhash, toxicity, warc
 from talentflow.llm.components import connected_components
 from talentflow.llm.labels import Sample
@@ -112,6 +113,16 @@ def test_fingerprints_link_up_to_the_distance(spark, docs, nothing):
     assert simhash.near_duplicate_groups(nothing).count() == 0
 
 
+def test_one_document_of_each_near_duplicate_group_stays(spark, nothing):
+    draw = np.random.default_rng(11)
+    a, b, c, d = (" ".join(f"w{i}" for i in draw.integers(0, 5000, 300)) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b.upper()), (7, c), (7, d), (7, d), (8, d), (None, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.distinct_fingerprints(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text.lower()) for r in kept) == sorted([(0, a), (0, b), (7, c), (7, d)])
+    assert corpus_pipeline.distinct_fingerprints(spark, nothing, "").count() == 0
+
+
 def test_language_model_counts_exactly_and_prefers_known_text(spark, docs, nothing):
     rows = docs.filter("doc_id is not null").distinct().select("doc_id", "text", (F.col("doc_id") % 3 == 1).alias("held_out"))
     found = {r.doc_id: r for r in language_model.score_documents(rows, ~F.col("held_out")).collect()}
