@@ -142,6 +142,7 @@ def test_scores_count_every_ngram_in_any_number_of_segments(spark, monkeypatch):
     texts = [" ".join(f"w{i}" for i in draw.integers(0, 1000, 60)) for _ in range(200)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
     monkeypatch.setattr(language_model, "SEGMENT_TOKENS", 500)
+    monkeypatch.setattr(language_model, "BITS_PER_KEY", 1 << 24)  # here only: a filter planned as a whole would seem to take gigabytes
     found = {r.doc_id: r for r in language_model.score_documents(docs, F.col("doc_id") % 4 != 1).collect()}
     tokens = [["<", *t.split(), ">"] for t in texts]
     learned = [own for i, own in enumerate(tokens) if i % 4 != 1]
