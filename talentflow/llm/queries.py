@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.llm import decontamination, exact_dedup, language_id, language_model, licenses, packing, quality, simhash, toxicity, warc
+from talentflow.llm import decontamination, exact_dedup, language_id, language_model, lexical_search, licenses, line_dedup, packing, quality, simhash, toxicity, warc
 from talentflow.llm.labels import labelled_sample
 from talentflow.session import checkpoint_root
 from talentflow.sources.tables import table
@@ -95,3 +95,18 @@ def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every paragraph of the documents that states a licence, with the licence's family."""
     docs = table(spark, sf_dir, "documents")
     return licenses.license_notices(docs, licenses.fit(docs))
+
+
+def drop_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents hold."""
+    docs = table(spark, sf_dir, "documents")
+    index = line_dedup.update_index(spark, f"{checkpoint_root(spark)}/lines-{uuid.uuid4().hex}", added=docs, min_docs=10)
+    left = line_dedup.without_frequent_lines(docs, index)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def search_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    items = table(spark, sf_dir, "benchmark")
+    index = lexical_search.build_index(table(spark, sf_dir, "documents"), f"{checkpoint_root(spark)}/search-{uuid.uuid4().hex}", items)
+    return lexical_search.search(index, items, k=50)
