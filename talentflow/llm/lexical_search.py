@@ -67,18 +67,35 @@ def impacts(counts: np.ndarray, lengths: np.ndarray, documents: int, terms: int)
     return 1_000_000_000 * counts // (1000 * counts + 20 * length)
 
 
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes | None]]]:
+    """The rows (doc_id, text) of a partition in blocks of bounded size, which bounds a worker's memory."""
+    ids: list[int] = []
+    texts: list[bytes | None] = []
+    size = 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            ids.append(NO_ID if doc_id is None else doc_id)
+            texts.append(text.as_py())
+            size += len(texts[-1] or b"")
+            if len(ids) >= BLOCK_DOCS or size >= BLOCK_BYTES:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 def document_frequencies(docs: DataFrame) -> DataFrame:
     """(term, df, n): how many documents hold a term, and how often; the null term counts documents with any term."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            term, _, counts, lengths = term_counts(batch.column(0).to_pylist())
+        for _, texts in text_blocks(batches):
+            term, _, counts, lengths = term_counts(texts)
             new = np.flatnonzero(np.concatenate([[True], term[1:] != term[:-1]])) if len(term) else np.zeros(0, int)
             df, n = np.diff(np.append(new, len(term))), np.add.reduceat(counts, new) if len(new) else counts
             own = [pa.array([*term[new].tolist(), None], pa.int64()), pa.array([*df, (lengths > 0).sum()], pa.int64()), pa.array([*n, lengths.sum()], pa.int64())]
             yield pa.RecordBatch.from_arrays(own, ["term", "df", "n"])
 
-    parts = docs.select(F.col("text").cast("binary")).mapInArrow(count, "term bigint, df bigint, n bigint")
+    parts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(count, "term bigint, df bigint, n bigint")
     return parts.groupBy("term").agg(F.sum("df").alias("df"), F.sum("n").alias("n"))
 
 
@@ -129,18 +146,7 @@ def build_index(docs: DataFrame, path: str, expected: DataFrame) -> SearchIndex:
     index = SearchIndex(path, documents, terms, pairs)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        texts: list[bytes | None] = []
-        size = 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids.append(NO_ID if doc_id is None else doc_id)
-                texts.append(text.as_py())
-                size += len(texts[-1] or b"")
-                if len(ids) >= BLOCK_DOCS or size >= BLOCK_BYTES:
-                    yield index_block(ids, texts, index, weights)
-                    ids, texts, size = [], [], 0
-        if ids:
+        for ids, texts in text_blocks(batches):
             yield index_block(ids, texts, index, weights)
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(blocks, BLOCK)
