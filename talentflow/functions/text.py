@@ -98,10 +98,18 @@ def salary_parse(c: Column) -> Column:
     )
 
 
+def _first_digits(c: Column) -> Column:
+    return F.nullif(F.regexp_extract(c, r"(?U)(\d+)", 1), F.lit(""))
+
+
 def experience_years(c: Column) -> Column:
     """0 for 'Any (new grads ok)', else the first run of digits, else null."""
-    digits = F.nullif(F.regexp_extract(c, r"(?U)(\d+)", 1), F.lit(""))
-    return F.when(c == NEW_GRADS, F.lit(0)).otherwise(digits.try_cast("int"))
+    return F.when(c == NEW_GRADS, F.lit(0)).otherwise(_first_digits(c).try_cast("int"))
+
+
+def normalized_experience(c: Column) -> Column:
+    """'0' for 'Any (new grads ok)', else the first run of digits, else the text itself."""
+    return F.when(c == NEW_GRADS, F.lit("0")).otherwise(F.coalesce(_first_digits(c), c))
 
 
 def is_remote(location: Column) -> Column:

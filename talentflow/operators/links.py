@@ -33,15 +33,15 @@ def listing_pages(resolved: DataFrame, listing_pattern: str = LISTING_URL) -> Da
 
 def finish_links(cands: DataFrame, base: str = BOARD_BASE, keep: tuple[str, ...] = ()) -> DataFrame:
     """Chosen link rows (run_id, slug, link_pos, kind, href, text, near) to
-    catalog links: titles resolved and stripped, URLs absolute, company
-    named from the slug."""
+    catalog links: titles resolved, and stripped unless built from the URL;
+    URLs absolute; company named from the slug."""
     from_url = F.regexp_extract("href", r"(?d)/jobs/[^-]+-(.+)$", 1)
     url_title = F.when(from_url != "", title_words(F.regexp_replace(from_url, "-", " ")))
     card_title = pystrip(F.col("text"))
     anchor_title = F.coalesce(
         F.nullif(pystrip(F.col("text")), F.lit("")),
         F.nullif(pystrip(F.col("near")), F.lit("")),
-        F.nullif(pystrip(url_title), F.lit("")),
+        url_title,
         F.lit(UNNAMED_TITLE),
     )
     return cands.select(

@@ -165,3 +165,20 @@ def test_null_attribute_voids_block(spark):
 def test_description_meta_rules(spark):
     assert details_of(spark, posting(meta='<meta name="description" content="Job Description X">')).job_description == ""
     assert details_of(spark, posting(meta='<meta content="About X" name="description">')).job_description == ""
+
+
+def test_titles_built_from_the_url_keep_their_spaces(spark):
+    u = "https://board.example/companies/acme/jobs"
+    html = '<a href="/companies/acme/jobs/1-foo-bar-"></a><a href="/companies/acme/jobs/2-x"> Lead \n</a>'
+    links = extract_job_links(resolve_fetch_attempts(captures(spark, [(u, 1, "ok", 200, html)]))).orderBy("link_pos")
+    assert [r.job_name for r in links.collect()] == ["Foo Bar ", "Lead"]
+
+
+def test_experience_is_saved_as_its_digits(spark):
+    from pyspark.sql import functions as F
+
+    from talentflow.functions.text import experience_years, normalized_experience
+
+    cases = [("6+ years", "6", 6), ("3-5 years", "3", 3), ("Any (new grads ok)", "0", 0), ("Senior", "Senior", None), ("", "", None), (None, None, None)]
+    df = spark.createDataFrame([c[:1] for c in cases], "c string").select("c", normalized_experience(F.col("c")), experience_years(normalized_experience(F.col("c"))))
+    assert sorted(map(str, map(tuple, df.collect()))) == sorted(map(str, cases))
