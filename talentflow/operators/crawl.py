@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentflow.functions.running import with_running
 from talentflow.functions.text import pystrip
 from talentflow.functions.topn import top_n_per_group
 from talentflow.session import stored
@@ -39,19 +40,10 @@ def crawl_summary(outcomes: DataFrame) -> DataFrame:
 def running_progress(outcomes: DataFrame) -> DataFrame:
     """Position and cumulative successes and failures within each run,
     ordered by start time (rows stored late fall into place)."""
-    w = Window.partitionBy("run_id").orderBy("started_at", "ordinal", "slug", "outcome")
-    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    rows = outcomes.select("run_id", "ordinal", "slug", "outcome", "started_at")
     ok = (F.col("outcome") == "success").cast("long")
-    return outcomes.select(
-        "run_id",
-        "ordinal",
-        "slug",
-        "outcome",
-        "started_at",
-        F.row_number().over(w).cast("long").alias("position"),
-        F.sum(ok).over(upto).alias("done_ok"),
-        F.sum(1 - ok).over(upto).alias("done_failed"),
-    )
+    counts = {"position": F.lit(1).cast("long"), "done_ok": ok, "done_failed": 1 - ok}
+    return with_running(rows, ["run_id"], ["started_at", "ordinal", "slug", "outcome"], counts)
 
 
 def crawl_durations(outcomes: DataFrame) -> DataFrame:
