@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentflow.functions.text import BOARD_BASE, absolutize, experience_years, is_remote, salary_parse
+from talentflow.functions.text import BOARD_BASE, absolutize, experience_years, is_remote, normalized_experience, salary_parse
 from talentflow.operators.details import DETAIL_FIELDS, detail_fields, is_posting
 from talentflow.operators.fetch import has_body, resolve_attempts
 from talentflow.operators.links import LISTING_URL, finish_links, is_listing, page_links
@@ -75,6 +75,7 @@ def assemble(j: DataFrame) -> DataFrame:
     """
     has_page = F.col("_has_page")
     texts = {c: F.when(has_page, F.col(c)).otherwise(F.lit("")) for c in DETAIL_TEXTS}
+    texts["minExperience"] = normalized_experience(texts["minExperience"])
     sal = salary_parse(texts["salaryRange"])
     j = j.withColumn("_sal", sal)
     err = F.col("_sal.bad")
@@ -107,16 +108,16 @@ def assemble(j: DataFrame) -> DataFrame:
     return j.select(*out)
 
 
-def resolved_payloads(captures: DataFrame) -> DataFrame:
-    """Fetch results per (run_id, url) carrying extracted fields instead of
-    bodies: ``links`` for listing pages, ``details`` for posting pages.
+PAYLOADS = ("_page_slug", "links", "details")
+
+
+def attempt_payloads(captures: DataFrame) -> DataFrame:
+    """Fetch attempts carrying extracted fields instead of bodies: ``links``
+    for listing pages, ``details`` for posting pages.
 
     Fields are extracted from every usable body in the same projection that
-    scans it (an Arrow-batched walk of listing markup; Spark expressions for
-    posting fields), and the retry rule then runs over attempts carrying
-    only those small payloads, so page bodies never cross a shuffle.
-    Extraction depends on the body alone, so this equals resolving first
-    and extracting from the deciding bodies.
+    scans it: an Arrow-batched walk of listing markup, and Spark expressions
+    for posting fields.
     """
     rows = captures.select(
         "capture_id", "run_id", "url", "slug", "attempt", "fetched_at", "outcome", "status", "html"
@@ -125,7 +126,7 @@ def resolved_payloads(captures: DataFrame) -> DataFrame:
     posting = is_posting(F.col("url")) & usable
     listing = is_listing(F.col("url")) & usable
     page_slug = F.when(listing, F.regexp_extract("url", LISTING_URL, 1))
-    payloads = rows.select(
+    return rows.select(
         *[c for c in rows.columns if c != "html"],
         page_slug.alias("_page_slug"),
         page_links(page_slug, F.when(listing, F.col("html"))).alias("links"),
@@ -133,7 +134,16 @@ def resolved_payloads(captures: DataFrame) -> DataFrame:
         # the shared patterns of the struct are evaluated once per row.
         detail_fields(F.when(posting, F.col("html"))).withField("_page", posting).alias("details"),
     )
-    return resolve_attempts(payloads, keep=("_page_slug", "links", "details"))
+
+
+def resolved_payloads(captures: DataFrame) -> DataFrame:
+    """Fetch results per (run_id, url) with the fields of :func:`attempt_payloads`.
+
+    The retry rule runs over attempts carrying only those small payloads, so
+    page bodies never cross a shuffle.  Extraction depends on the body alone,
+    so this equals resolving first and extracting from the deciding bodies.
+    """
+    return resolve_attempts(attempt_payloads(captures), keep=PAYLOADS)
 
 
 def links_of(resolved: DataFrame) -> DataFrame:

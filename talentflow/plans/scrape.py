@@ -14,7 +14,7 @@ from talentflow.operators.exports import EXPORT_FIELDS
 from talentflow.plans.pages import latest_capture_day
 from talentflow.plans.runs import pending_companies
 from talentflow.session import output_root, stored
-from talentflow.sinks.files import write_company_partitions, write_jobs_csv, write_jobs_json
+from talentflow.sinks.files import write_company_files, write_jobs_csv, write_jobs_json
 from talentflow.sources.tables import table
 
 
@@ -35,7 +35,8 @@ def scrape_company_jobs(
     root, export = output_root(spark) + "/exports", rows.select(*EXPORT_FIELDS)
     write_jobs_csv(export, root, day, append=append)
     write_jobs_json(export, root, day, append=append)
-    write_company_partitions(export, root, day, F.col("company"))
+    own = {"day": F.lit(day), "slug": F.lit(slug)}
+    write_company_files(rows.withColumns(own), company.withColumns(own), f"{root}/company_json", order=("run_id", "link_pos"))
     return rows
 
 
@@ -55,18 +56,23 @@ def company_results(companies: DataFrame, captures: DataFrame, jobs: DataFrame)
     )
 
 
-def save_companies(results: DataFrame, jobs: DataFrame, day: str, batch: str, ordinal: str) -> None:
-    """Save the jobs of processed companies to the day's exports, an outcome
-    per company and a summary.
+def save_companies(results: DataFrame, jobs: DataFrame, fetched: DataFrame, day: str, batch: str, ordinal: str) -> None:
+    """Save the jobs of processed companies, from the runs whose pages are
+    ``fetched``, to the day's exports, an outcome per company and a summary.
 
-    Each company replaces its own part of the day, so batches add up to the
-    whole day, a rerun adds nothing twice, and other companies stay untouched.
+    Each company replaces its own part of every run of the day, so batches add
+    up to the whole day, a rerun adds nothing twice, a company without jobs
+    keeps none of its old rows, and other companies stay untouched.
     """
     out = output_root(results.sparkSession)
-    export, root, company = cat.to_export_rows(jobs).select(*EXPORT_FIELDS, "run_id"), f"{out}/exports/batches", F.col("company")
-    write_jobs_csv(export, root, day, company=company)
-    write_jobs_json(export, root, day, company=company)
-    write_company_partitions(export.drop("run_id"), root, day, company)
+    root, keys = f"{out}/exports/batches", ("day", "run_id", "slug")
+    export = stored(cat.to_export_rows(jobs, keep=("link_pos", "run_id", "slug")).withColumn("day", F.lit(day)))
+    companies = results.select(F.lit(day).alias("day"), "slug").distinct()
+    run_ids = [r.run_id for r in fetched.select("run_id").distinct().collect()]  # the few runs of a day
+    each = companies.withColumn("run_id", F.explode(F.lit(run_ids).cast("array<string>")))
+    write_company_files(export, each, f"{root}/jobs_csv", keys, ("link_pos",), csv=True)
+    write_company_files(export, each, f"{root}/jobs_json", keys, ("link_pos",))
+    write_company_files(export, companies, f"{root}/company_json", order=("run_id", "link_pos"))
     outcome = F.when(F.col("listing").isin("failed", "missing"), "failed").otherwise("success")
     outcomes = results.select(F.lit(batch).alias("run_id"), F.col(ordinal).alias("ordinal"), "slug", outcome.alias("outcome"))
     outcomes.write.mode("overwrite").parquet(f"{out}/batch_outcomes/run={batch}")
@@ -88,7 +94,7 @@ def batch_scrape_companies(
     jobs = cat.jobs_of_companies(fetched, batch) if start or max_companies else cat.catalog_jobs(fetched)
     jobs = stored(jobs.join(batch.select("slug"), "slug", "left_semi"))
     results = stored(company_results(batch, fetched, jobs))
-    save_companies(results, jobs, day, f"{day.replace('-', '')}-batch{start}-{max_companies or 'all'}", "position")
+    save_companies(results, jobs, fetched, day, f"{day.replace('-', '')}-batch{start}-{max_companies or 'all'}", "position")
     return results
 
 
@@ -108,5 +114,5 @@ def resume_crawl_run(spark: SparkSession, base_dir: str, run_id: str | None = No
     fetched = captures.filter(F.col("run_id") == F.lit(run_id))
     jobs = stored(cat.jobs_of_companies(fetched, pending))
     results = stored(company_results(pending, fetched, jobs))
-    save_companies(results, jobs, day, f"{run_id}-resumed", "min_ordinal")
+    save_companies(results, jobs, fetched, day, f"{run_id}-resumed", "min_ordinal")
     return results

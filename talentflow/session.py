@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -23,6 +24,11 @@ def output_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_key(base_dir: str) -> str:
+    """Folder name for what is kept between runs about the tables in ``base_dir``."""
+    return hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as set on the session.
 

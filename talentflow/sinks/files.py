@@ -8,6 +8,8 @@ disturbs the others, and retried tasks never leave duplicates behind.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,15 +28,6 @@ def _day(day) -> F.Column:
     return F.lit(day) if isinstance(day, str) else day
 
 
-def _parts(rows: DataFrame, day, company: F.Column | None) -> tuple[DataFrame, list[str]]:
-    """``rows`` with the columns that name their folders, and those columns."""
-    out = rows.withColumn("day", _day(day))
-    if company is None:
-        return out, ["day"]
-    runs = ["run_id"] if "run_id" in rows.columns else []
-    return out.withColumn("company_key", F.lower(company)), ["day", *runs, "company_key"]
-
-
 def _writer(df: DataFrame, mode: str, partitions: list[str]):
     """Rows of a folder are brought together first, or every task would write
     a file to every folder; Spark splits folders that are too large."""
@@ -44,35 +37,51 @@ def _writer(df: DataFrame, mode: str, partitions: list[str]):
     return w
 
 
-def write_jobs_csv(rows: DataFrame, root: str, day, append: bool = False, company: F.Column | None = None) -> str:
+def replace_days(rows: DataFrame, path: str) -> str:
+    """Write a Parquet table kept by ``day``; only the days in ``rows`` are replaced."""
+    _writer(rows, "overwrite", ["day"]).parquet(path)
+    return path
+
+
+def write_jobs_csv(rows: DataFrame, root: str, day, append: bool = False) -> str:
     """The day's jobs CSV (header, columns in the given order).  Append adds
     rows to the day; overwrite replaces the day.  ``day`` is a date text or
-    a column, so one write can cover several days.  With ``company``, the
-    day is kept as one file set per company and a write replaces exactly the
-    companies it holds: adding companies one batch at a time, and rerunning
-    a batch, never duplicates rows.  A ``run_id`` column then keeps the runs
-    of a day apart."""
+    a column, so one write can cover several days."""
     path = f"{root}/jobs_csv"
-    out, parts = _parts(rows, day, company)
-    _writer(out, "append" if append and company is None else "overwrite", parts).options(**CSV_OPTIONS).csv(path)
+    _writer(rows.withColumn("day", _day(day)), "append" if append else "overwrite", ["day"]).options(**CSV_OPTIONS).csv(path)
     return path
 
 
-def write_jobs_json(rows: DataFrame, root: str, day, append: bool = False, company: F.Column | None = None) -> str:
+def write_jobs_json(rows: DataFrame, root: str, day, append: bool = False) -> str:
     """The day's jobs as JSON lines; non-ASCII text is written as is and
-    null fields are kept.  ``company`` works as for :func:`write_jobs_csv`."""
+    null fields are kept."""
     path = f"{root}/jobs_json"
-    out, parts = _parts(rows, day, company)
-    _writer(out, "append" if append and company is None else "overwrite", parts).option("ignoreNullFields", "false").json(path)
+    out = _writer(rows.withColumn("day", _day(day)), "append" if append else "overwrite", ["day"])
+    out.option("ignoreNullFields", "false").json(path)
     return path
 
 
-def write_company_partitions(rows: DataFrame, root: str, day, company: F.Column) -> str:
-    """One JSON file set per (day, lower-cased company); always replaced,
-    even when the day's shared files are appended to."""
-    path = f"{root}/company_json"
-    out = rows.withColumn("day", _day(day)).withColumn("company_key", F.lower(company))
-    _writer(out, "overwrite", ["day", "company_key"]).option("ignoreNullFields", "false").json(path)
+def write_company_files(
+    rows: DataFrame, companies: DataFrame, path: str, keys: Sequence[str] = ("day", "slug"), order: Sequence[str] = (), csv: bool = False
+) -> str:
+    """Replace the JSON (or CSV) file of every company in ``companies`` by its ``rows``.
+
+    Files lie in folders named by ``keys``, which both tables have; slugs are
+    told apart exactly.  A company that has no rows any more gets a file without
+    records (one blank line, or the CSV header alone), so nothing old remains;
+    companies that are not listed keep theirs.  A file's lines follow
+    ``order``, whose columns are not written.  They are put together in one
+    row: a company's jobs of a day come from its few listing pages.
+    """
+    names = [c for c in rows.columns if c not in (*keys, *order)]
+    fields = F.struct(*names)
+    text = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding")}
+    line = F.to_csv(fields, text) if csv else F.to_json(fields, {"ignoreNullFields": "false"})
+    lines = F.transform(F.sort_array(F.collect_list(F.struct(*order, line.alias("line")))), lambda x: x["line"])
+    files = companies.select(*keys).distinct().join(rows.groupBy(*keys).agg(lines.alias("lines")), [*keys], "left")
+    head = F.array(F.lit(",".join(names))) if csv else F.array().cast("array<string>")
+    whole = F.array_join(F.concat(head, F.coalesce("lines", F.array().cast("array<string>"))), "\n")
+    _writer(files.select(whole.alias("value"), *keys), "overwrite", [*keys]).text(path)
     return path
 
 

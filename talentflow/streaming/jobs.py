@@ -4,18 +4,21 @@ and a replayed micro-batch leaves no duplicate rows."""
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from talentflow.functions.text import absolutize, slug_from_link
 from talentflow.operators import catalog as cat
 from talentflow.operators.crawl import ERROR_MARKERS, FAILED_OUTCOMES, PROGRESS_MARKERS, half_even_rate
+from talentflow.operators.details import is_posting
+from talentflow.operators.fetch import has_body, resolve_attempts
+from talentflow.operators.links import LISTING_URL, finish_links, is_listing, page_links
 from talentflow.operators.loads import report_from_sums
-from talentflow.session import output_root
-from talentflow.sinks.files import write_company_partitions, write_jobs_csv, write_jobs_json
+from talentflow.session import output_root, source_key, stored
+from talentflow.sinks.files import write_company_files
 from talentflow.sources.tables import table
 from talentflow.streaming import state as st
 from talentflow.streaming.common import latest_rows, run_available, stream_source, update_log_sink
@@ -26,8 +29,7 @@ cloudpickle.register_pickle_by_value(st)
 def default_out(spark: SparkSession, name: str, base_dir: str) -> str:
     """Output folder of a stream over ``base_dir``: a checkpoint belongs to
     one source, so each source folder gets its own."""
-    source = hashlib.sha1(base_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{output_root(spark)}/streams/{name}/source={source}"
+    return f"{output_root(spark)}/streams/{name}/source={source_key(base_dir)}"
 
 
 def _paths(spark: SparkSession, name: str, out: str | None, base_dir: str) -> tuple[str, str]:
@@ -169,37 +171,87 @@ def stream_run_log_digest(spark: SparkSession, base_dir: str, out: str | None =
 INGEST_COLUMNS = ("run_id", "slug", "link_pos", "link_url", "job_name", "job_id", "status", "salary_min", "salary_max", "is_remote")
 
 
+def _with(schema: T.StructType, name: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(name, kind)])
+
+
+def jobs_of_log(log: DataFrame, companies: DataFrame) -> DataFrame:
+    """The catalog jobs of some ``companies`` (day, slug) from logged attempts, whose fields are already extracted."""
+    listings = log.filter(is_listing(F.col("url"))).join(companies, ["day", "slug"], "left_semi")
+    links = stored(cat.links_of(resolve_attempts(listings, keep=cat.PAYLOADS)))
+    linked = links.select("run_id", F.col("link_url").alias("url")).distinct()
+    postings = log.filter(is_posting(F.col("url"))).join(linked, ["run_id", "url"], "left_semi")
+    return cat.assemble_jobs(links, cat.details_of(resolve_attempts(postings, keep=cat.PAYLOADS)))
+
+
+def touched_companies(log: DataFrame, new: DataFrame) -> DataFrame:
+    """(day, slug) of the companies whose jobs the ``new`` attempts may change:
+    those whose listing page was fetched, and those that link to a fetched posting."""
+    listed = new.filter(is_listing(F.col("url"))).select("day", "slug")
+    links = log.filter("links is not null").select("day", "slug", "run_id", F.explode("links.href").alias("href"))
+    fetched = new.filter(is_posting(F.col("url"))).select("run_id", "url").distinct()
+    linking = links.withColumn("url", absolutize(F.col("href"))).join(fetched, ["run_id", "url"], "left_semi")
+    return listed.unionByName(linking.select("day", "slug")).distinct()
+
+
 def ingest_incrementally(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream newly landed captures into the daily job exports.
 
-    Each micro-batch names the capture days it touched (rows stored late
-    touch their own, older day); those days are rebuilt from the captures
-    table with the batch catalog plan and replace their partitions of the
-    catalog and of the daily exports, and each company's own daily file is
-    replaced.  Rebuilding whole days keeps replays and restarts idempotent.
+    Each micro-batch parses only its own pages and logs the fields found, a
+    folder per batch.  The companies that it touches are then rebuilt from the
+    log, a late row touching its own, older day: their part of the catalog and
+    their own files are replaced, also by nothing when they have no job left.
+    A replayed batch does the same again, so a restart adds nothing twice.
     """
     out = out or default_out(spark, "ingest", base_dir)
-    ck = f"{out}/_checkpoint"
 
-    def rebuild(batch: DataFrame, batch_id: int) -> None:
-        days = [r[0] for r in batch.select(F.substring("run_id", 1, 8).alias("d")).distinct().collect()]
+    def update(batch: DataFrame, batch_id: int) -> None:
+        own = is_listing(F.col("url")) | is_posting(F.col("url"))
+        day = F.date_format(cat.run_day(F.col("run_id")), "yyyy-MM-dd")
+        # A page belongs to the company in its URL, whoever fetched it.
+        slug = F.regexp_extract("url", r"/companies/([^/]+)/jobs", 1)
+        attempts = cat.attempt_payloads(batch.filter(own)).withColumns({"slug": slug, "day": day})
+        attempts.write.mode("overwrite").partitionBy("day").parquet(f"{out}/attempts/batch={batch_id}")
+        logged = spark.read.schema(_with(attempts.schema, "batch", T.LongType())).parquet(f"{out}/attempts")
+        new = logged.filter(F.col("batch") == batch_id)
+        days = [r.day for r in new.select("day").distinct().collect()]  # usually one, and those of late rows
         if not days:
             return
-        # Listed anew for each batch, so files that landed after the start
-        # count.  Prefix filters on run_id reach the Parquet scan.
-        captures = table(spark, base_dir, "captures")
-        cond = F.lit(False)
-        for d in days:
-            cond = cond | F.col("run_id").startswith(d)
-        touched = captures.filter(cond)
-        jobs = cat.catalog_jobs(touched).withColumn("day", F.date_format(cat.run_day(F.col("run_id")), "yyyy-MM-dd"))
-        jobs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out}/catalog")
-        stored = spark.read.parquet(f"{out}/catalog").filter(F.col("day").isin([f"{d[:4]}-{d[4:6]}-{d[6:]}" for d in days]))
-        export = cat.to_export_rows(stored, keep=("day",))
-        write_jobs_csv(export, f"{out}/exports", F.col("day"))
-        write_jobs_json(export, f"{out}/exports", F.col("day"))
-        write_company_partitions(export, f"{out}/exports", F.col("day"), F.col("company"))
-
-    marks = stream_source(spark, base_dir, "captures", max_files).select("run_id")
-    run_available(marks, rebuild, ck, mode="append")
-    return spark.read.parquet(f"{out}/catalog").select(*INGEST_COLUMNS)
+        log = logged.filter(F.col("day").isin(days)).drop("batch")
+        companies = stored(touched_companies(log, new))
+        jobs = stored(jobs_of_log(log, companies).withColumn("day", F.date_format(cat.run_day(F.col("run_id")), "yyyy-MM-dd")))
+        # A company without jobs is written as a row without a link, which replaces its old ones.
+        gone = companies.join(jobs, ["day", "slug"], "left_anti")
+        rows = jobs.unionByName(gone, allowMissingColumns=True)
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "slug").parquet(f"{out}/catalog")
+        export = stored(cat.to_export_rows(jobs, keep=("link_pos", "run_id", "day", "slug")))
+        order = ("run_id", "link_pos")
+        write_company_files(export, companies, f"{out}/exports/jobs_csv", order=order, csv=True)
+        write_company_files(export, companies, f"{out}/exports/company_json", order=order)
+
+    run_available(stream_source(spark, base_dir, "captures", max_files), update, f"{out}/_checkpoint", mode="append")
+    schema = _with(cat.catalog_jobs(table(spark, base_dir, "captures")).schema, "day", T.StringType())
+    return spark.read.schema(schema).parquet(f"{out}/catalog").filter("link_pos is not null").select(*INGEST_COLUMNS)
+
+
+def stream_new_postings(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Announce each posting that no saved export lists, as soon as a listing page shows it.
+
+    Returns (link_url, slug, job_name, capture_id).  Pages are searched as they
+    arrive, without waiting for retries.  The stream remembers every link that
+    it has announced, for good, and the sink commits each micro-batch once, so
+    neither later listings, late rows nor restarts announce a link again or
+    change what was said.
+    """
+    table_path, ck = _paths(spark, "new_postings", out, base_dir)
+    url, html = F.col("url"), F.col("html")
+    pages = stream_source(spark, base_dir, "captures", max_files).filter((F.col("outcome") == "ok") & is_listing(url) & has_body(html))
+    slug = F.regexp_extract(url, LISTING_URL, 1)
+    found = pages.select("run_id", "capture_id", slug.alias("slug"), F.inline(page_links(slug, html)))
+    links = finish_links(found, keep=("capture_id",))
+    known = table(spark, base_dir, "job_exports").select("link_url").distinct()
+    new = links.join(known, "link_url", "left_anti").dropDuplicates(["link_url"])
+    rows = new.select("link_url", slug_from_link(F.col("link_url")).alias("slug"), "job_name", "capture_id")
+    stream = rows.writeStream.format("parquet").outputMode("append").option("path", table_path).option("checkpointLocation", ck)
+    stream.trigger(availableNow=True).start().awaitTermination()
+    return spark.read.schema(rows.schema).parquet(table_path)

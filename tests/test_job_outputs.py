@@ -35,7 +35,7 @@ def test_scrape_writes_the_day_files(spark, out_dir):
     csv = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{out_dir}/exports/jobs_csv")
     assert csv.count() == 2 * n
     company = spark.read.json(f"{out_dir}/exports/company_json")
-    assert company.filter(F.col("company_key") == "zephyrine").count() == n
+    assert company.filter(F.col("slug") == "zephyrine").count() == n
     scrape.scrape_company_jobs(spark, base, day="2026-09-14", slug="zephyrine")
     csv = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{out_dir}/exports/jobs_csv")
     assert csv.count() == n

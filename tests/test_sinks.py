@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from talentflow.operators.exports import append_jobs
-from talentflow.sinks.files import CSV_OPTIONS, flatten_records, write_company_partitions, write_directory_snapshot, write_jobs_csv, write_jobs_json
+from talentflow.sinks.files import CSV_OPTIONS, flatten_records, write_company_files, write_directory_snapshot, write_jobs_csv, write_jobs_json
 
 ROWS = [
     ("Acme", 'Lead "Data"\nEngineer\t', "東京, JP", "True"),
@@ -40,18 +40,32 @@ def test_day_and_company_partitions(spark):
     write_jobs_csv(df.limit(1), root, "2026-09-02")
     back = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{root}/jobs_csv")
     assert back.filter("day = '2026-09-02'").count() == 1 and back.filter("day = '2026-09-01'").count() == 3
-    cpath = write_company_partitions(df, root, "2026-09-01", F.col("company"))
-    write_company_partitions(df.filter("company = 'Beta'").withColumn("job_name", F.lit("new")), root, "2026-09-01", F.col("company"))
-    comp = spark.read.json(cpath)
-    assert comp.filter("company_key = 'acme'").count() == 2
-    assert [r.job_name for r in comp.filter("company_key = 'beta'").collect()] == ["new"]
-    # Batch slices (kept in their own dataset folder): each write replaces
-    # only its companies' part of the day.
-    batches = f"{root}/batches"
-    write_jobs_csv(df, batches, "2026-09-03", company=F.col("company"))
-    write_jobs_csv(df.filter("company = 'Beta'"), batches, "2026-09-03", company=F.col("company"))
-    back = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(f"{batches}/jobs_csv")
-    assert back.count() == 3
+
+
+def test_company_files_leave_nothing_old(spark):
+    root = tempfile.mkdtemp(prefix="run-sink-")
+    keys = {"day": F.lit("2026-09-01"), "slug": F.col("company")}
+    rows = spark.createDataFrame([*ROWS, ("acme", "other case", "", "")], SCHEMA).withColumns(keys)
+    companies = rows.select("day", "slug")
+
+    def saved():
+        csv = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(SCHEMA + ", day string, slug string").csv(f"{root}/csv")
+        json = spark.read.schema(SCHEMA + ", day string, slug string").json(f"{root}/json")
+        found = [sorted((r.slug, r.company, r.job_name, r.location or "", r.is_remote or "") for r in df.collect()) for df in (csv, json)]
+        assert found[0] == found[1]
+        return found[0]
+
+    def write(own, listed):
+        write_company_files(own, listed, f"{root}/csv", csv=True)
+        write_company_files(own, listed, f"{root}/json")
+
+    write(rows, companies)
+    everything = sorted((r[0], *r) for r in [*ROWS, ("acme", "other case", "", "")])
+    assert saved() == everything
+    write(rows.limit(0), companies.filter("slug = 'Acme'"))  # it has lost all its jobs
+    assert saved() == [r for r in everything if r[0] != "Acme"]
+    write(rows.filter("slug = 'Acme'"), companies.filter("slug = 'Acme'"))
+    assert saved() == everything
 
 
 def test_directory_snapshot_flat_and_nested(spark):

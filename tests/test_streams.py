@@ -1,10 +1,13 @@
 """Streaming jobs: a run stopped halfway and resumed from its checkpoint
 ends with the same rows as the batch operators over the whole tables."""
 
+import datetime as dt
+import glob
 import os
 import tempfile
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from talentflow.operators import crawl, fetch, loads
 from talentflow.operators import catalog as cat
 from talentflow.sources.tables import table
@@ -34,6 +37,8 @@ def landing(folder: str, parts: int = 3):
             else:
                 later.append((chunk, path))
 
+    pq.write_table(pq.read_table(f"{folder}/job_exports.parquet"), f"{root}/job_exports.parquet")
+
     def land_rest():
         for chunk, path in later:
             pq.write_table(chunk, path)
@@ -79,8 +84,6 @@ def test_stream_run_log_digest(spark, out_dir):
 
 
 def test_stream_hourly_fetches(spark, out_dir):
-    from pyspark.sql import functions as F
-
     got, root = resumed(spark, sj.stream_hourly_fetches, out_dir)
     caps = table(spark, root, "captures")
     want = caps.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start"), "outcome").agg(F.count(F.lit(1)).alias("attempts"))
@@ -92,3 +95,70 @@ def test_ingest_incrementally(spark, out_dir):
     want = cat.catalog_jobs(table(spark, root, "captures")).select(*sj.INGEST_COLUMNS)
     same(got, want)
     assert got.count() == got.dropDuplicates(["run_id", "slug", "link_pos"]).count()
+
+
+CAPTURE = "capture_id long, run_id string, slug string, url string, attempt int, fetched_at timestamp, outcome string, status int, html string"
+BOARD = "https://board.example/companies"
+
+
+def listing(company, *postings):
+    """A made-up listing page."""
+    return "".join(f'<a href="{BOARD}/{company}/jobs/{p}">{p}</a>' for p in postings) or "<p>none</p>"
+
+
+def captured(n, url, html, run="20260901-c01", outcome="ok"):
+    """A made-up page fetch."""
+    return (n, run, "x", f"{BOARD}/{url}", 1, dt.datetime(2026, 9, 1, 0, 0, n), outcome, 200, html)
+
+
+def landed(spark, root, rows):
+    spark.createDataFrame(rows, CAPTURE).coalesce(1).write.mode("append").parquet(f"{root}/captures.parquet")
+
+
+def test_ingest_replaces_only_what_a_batch_touches(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-landing-")
+
+    def ingested():
+        rows = sj.ingest_incrementally(spark, root, out=out_dir).collect()
+        files = spark.read.json(f"{out_dir}/exports/company_json").select("slug", "link_url").collect()
+        assert sorted((r.slug, r.link_url) for r in rows) == sorted(map(tuple, files))
+        return sorted((r.slug, r.link_url.rsplit("/", 1)[1], r.status) for r in rows)
+
+    first = [captured(1, "acme/jobs", listing("acme", "1-a", "2-b")), captured(2, "Acme/jobs", listing("Acme", "3-c"))]
+    landed(spark, root, [*first, captured(3, "beta/jobs", listing("beta", "4-d"))])
+    assert ingested() == [("Acme", "3-c", "no_page"), ("acme", "1-a", "no_page"), ("acme", "2-b", "no_page"), ("beta", "4-d", "no_page")]
+    untouched = {p: os.stat(p).st_mtime_ns for p in glob.glob(f"{out_dir}/exports/company_json/*/slug=beta/*")}
+    # acme's page is fetched again and lists nothing; a posting of Acme arrives late.
+    landed(spark, root, [captured(4, "acme/jobs", listing("acme")), captured(5, "Acme/jobs/3-c", "signup_job_id=7")])
+    assert ingested() == [("Acme", "3-c", "ok"), ("beta", "4-d", "no_page")]
+    assert untouched == {p: os.stat(p).st_mtime_ns for p in untouched} and untouched
+    assert ingested() == [("Acme", "3-c", "ok"), ("beta", "4-d", "no_page")]  # nothing new has landed
+
+
+def test_new_postings_are_announced_once_for_good(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-landing-")
+    spark.createDataFrame([(f"{BOARD}/acme/jobs/0-known",)], "link_url string").write.parquet(f"{root}/job_exports.parquet")
+
+    def announced():
+        return sorted(map(tuple, sj.stream_new_postings(spark, root, out=out_dir).collect()))
+
+    landed(spark, root, [captured(1, "acme/jobs", listing("acme", "0-known", "1-a", "1-a")), captured(2, "acme/jobs", listing("acme", "9-x"), outcome="error")])
+    first = [(f"{BOARD}/acme/jobs/1-a", "acme", "1-a", 1)]
+    assert announced() == announced() == first
+    landed(spark, root, [captured(0, "acme/jobs", listing("acme", "1-a", "2-b")), captured(5, "beta/jobs", "")])
+    assert announced() == [*first, (f"{BOARD}/acme/jobs/2-b", "acme", "2-b", 0)]
+
+
+def test_new_postings_of_the_generated_tables(spark, out_dir):
+    from talentflow.operators.links import extract_job_links
+
+    got, root = resumed(spark, sj.stream_new_postings, out_dir)
+    captures = table(spark, root, "captures").filter("outcome = 'ok' and length(html) > 0")
+    # Every page counts as resolved here: announcements don't wait for the retry rule.
+    pages = captures.withColumn("result", F.lit("page")).withColumn("run_id", F.col("capture_id").cast("string"))
+    links = {(r.link_url, r.job_name, int(r.run_id)) for r in extract_job_links(pages).collect()}
+    known = {r.link_url for r in table(spark, root, "job_exports").select("link_url").collect()}
+    rows = got.collect()
+    assert len(rows) == len({r.link_url for r in rows})
+    assert {r.link_url for r in rows} == {u for u, _, _ in links} - known != set()
+    assert {(r.link_url, r.job_name, r.capture_id) for r in rows} <= links
