@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from talentflow.operators.directory import latest_download
 from talentflow.operators.exports import latest_export
 from talentflow.operators.merge import MATCHED, merge_jobs_with_companies
-from talentflow.session import output_root
+from talentflow.session import output_root, source_key
 from talentflow.sinks import serving
 from talentflow.sources.tables import table
 
@@ -25,9 +25,14 @@ def serving_sources(spark: SparkSession, base_dir: str, targets=TARGETS) -> dict
     return {t: out[t] for t in targets}
 
 
+def serving_root(spark: SparkSession, base_dir: str) -> str:
+    """Where the serving tables made from the tables in ``base_dir`` lie."""
+    return f"{output_root(spark)}/serving/source={source_key(base_dir)}"
+
+
 def _load(spark: SparkSession, base_dir: str, load_id: str | None, targets) -> tuple[DataFrame, str, str]:
     load_id = load_id or "load-" + dt.datetime.now(dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
-    root = output_root(spark) + "/serving"
+    root = serving_root(spark, base_dir)
     return serving.replace_tables(spark, serving_sources(spark, base_dir, targets), root, load_id), root, load_id
 
 
@@ -45,9 +50,14 @@ def load_in_batches(spark: SparkSession, base_dir: str, load_id: str | None = No
     return serving.load_ledger(spark, root, load_id)
 
 
-def read_serving_table(spark: SparkSession, base_dir: str, limit: int | None = None) -> DataFrame:
-    """The jobs serving table as last refreshed (refreshed here from the
-    latest export first), whole or with a row limit."""
-    refresh_serving_tables(spark, base_dir, targets=("jobs",)).collect()
-    jobs = serving.current_table(spark, output_root(spark) + "/serving", "jobs")
+def read_serving_table(spark: SparkSession, base_dir: str, limit: int | None = None, load_id: str | None = None) -> DataFrame:
+    """The jobs serving table as its newest load left it, or as ``load_id`` did;
+    whole or with a row limit.  Only a table that was never loaded is loaded first."""
+    root = serving_root(spark, base_dir)
+    jobs = serving.stored_table(spark, root, "jobs", load_id)
+    if jobs is None and not load_id:
+        refresh_serving_tables(spark, base_dir, targets=("jobs",))
+        jobs = serving.stored_table(spark, root, "jobs")
+    if jobs is None:
+        raise LookupError(f"no load {load_id or 'of any rows'} of the jobs table")
     return jobs.limit(limit) if limit is not None else jobs

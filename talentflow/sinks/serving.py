@@ -12,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 import pandas as pd
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,23 +91,77 @@ def load_in_batches(
     return batches.groupBy("batch_no").applyInPandas(run, LEDGER_SCHEMA)
 
 
+def write_parquet(rows: DataFrame, path: str) -> None:
+    rows.write.mode("errorifexists").parquet(path)
+
+
+def _message(error: Exception) -> str:
+    """What went wrong first, in a line."""
+    cause = getattr(error, "java_exception", None)
+    while cause is not None and cause.getCause() is not None:
+        cause = cause.getCause()
+    text = str(error) if cause is None else cause.getMessage() or cause.getClass().getName()
+    return text.splitlines()[0]
+
+
+def commit_batches(
+    rows: DataFrame, path: str, batches: int, write: Callable[[DataFrame, str], None] = write_parquet, patience: int = 100
+) -> list[tuple[int, int, str]]:
+    """Write batches 0 to ``batches`` - 1 of ``rows`` below ``path``, each whole or not at all.
+
+    Batches are written together, in a folder of their own.  If that fails, the
+    group is halved and both halves are tried in new folders, until a batch
+    that fails stands alone.  So one bad batch costs a few more writes and the
+    others are stored; a broken-off write leaves nothing that counts.  Returns
+    (first, last, message) of the batches that failed.  After ``patience``
+    failures the target counts as down, and what is left fails untried.
+    """
+    failed: list[tuple[int, int, str]] = []
+    waiting = [(0, batches - 1)] if batches else []
+    while waiting:
+        first, last = waiting.pop()
+        if len(failed) >= patience:
+            failed.append((first, last, f"not tried after {patience} failed batches"))
+            continue
+        try:
+            write(rows.filter(F.col("batch_no").between(first, last)), f"{path}/batches={first}-{last}")
+        except (PySparkException, Py4JJavaError) as error:
+            if first == last:
+                failed.append((first, last, _message(error)))
+            else:
+                middle = (first + last) // 2
+                waiting += [(middle + 1, last), (first, middle)]
+    return failed
+
+
 def store_in_batches(
-    df: DataFrame, path: str, load_id: str, target: str, refusal: Column | None = None, batch_size: int = BATCH_SIZE
+    df: DataFrame,
+    path: str,
+    load_id: str,
+    target: str,
+    refusal: Column | None = None,
+    batch_size: int = BATCH_SIZE,
+    write: Callable[[DataFrame, str], None] = write_parquet,
 ) -> DataFrame:
     """Write ``df`` to the new table at ``path`` in consecutive batches and return the ledger.
 
     ``refusal`` is the target's constraint: an error message for rows that it
-    does not take, else null.  One such row refuses its whole batch; the
-    others still load.  Outcomes are recorded from the table as it was
-    stored: a batch is ok if all of its rows can be read back.
+    does not take, else null.  One such row refuses its whole batch, and so does
+    a failed write (see :func:`commit_batches`); the others still load.
+    Outcomes are recorded from the table as it was stored: a batch is ok if all
+    of its rows can be read back.
     """
-    rows = stored(with_batch_numbers(df, batch_size).withColumn("_error", refusal if refusal is not None else F.lit(None).cast("string")))
-    sent = stored(rows.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_rows"), F.min("_error").alias("error")))
-    taken = rows.join(sent.filter("error is null").select("batch_no"), "batch_no", "left_semi").drop("_error")
-    taken.write.mode("errorifexists").parquet(path)
-    found = df.sparkSession.read.schema(taken.schema).parquet(path).groupBy("batch_no").agg(F.count(F.lit(1)).alias("_found"))
+    rows = with_batch_numbers(df, batch_size)
+    error = refusal if refusal is not None else F.lit(None).cast("string")
+    sent = stored(rows.groupBy("batch_no").agg(F.count(F.lit(1)).alias("n_rows"), F.min(error).alias("error")))
+    refused = sent.filter("error is not null").select("batch_no")
+    failed = commit_batches(rows.join(refused, "batch_no", "left_anti"), path, sent.count(), write)
+    found = current_rows(df.sparkSession, path, rows.schema).groupBy("batch_no").agg(F.count(F.lit(1)).alias("_found"))
     found = sent.join(found, "batch_no", "left").withColumn("_found", F.coalesce("_found", F.lit(0)))
     ok = F.col("_found") == F.col("n_rows")
+    message = F.col("error")
+    for first, last, text in failed:
+        message = F.when(F.col("batch_no").between(first, last), F.lit(text)).otherwise(message)
     lost = F.format_string("%d of %d rows stored", "_found", "n_rows")
     return found.select(
         F.lit(load_id).alias("load_id"),
@@ -113,10 +169,20 @@ def store_in_batches(
         "batch_no",
         "n_rows",
         ok.alias("ok"),
-        F.when(~ok, F.coalesce("error", lost)).alias("error"),
+        F.when(~ok, F.coalesce(message, lost)).alias("error"),
     )
 
 
+def current_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What is stored at ``path``; nothing if every write failed."""
+    try:
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def replace_tables(
     spark: SparkSession,
     tables: Mapping[str, DataFrame],
@@ -124,6 +190,7 @@ def replace_tables(
     load_id: str,
     batch_size: int = BATCH_SIZE,
     refusals: Mapping[str, Column] | None = None,
+    write: Callable[[DataFrame, str], None] = write_parquet,
 ) -> DataFrame:
     """Replace every target with its blank-filled rows, loaded in batches.
 
@@ -135,7 +202,7 @@ def replace_tables(
     version = f"{root}/versions/{load_id}"
     ledger_path = f"{root}/ledger/load={load_id}"
     for target, df in tables.items():
-        ledger = store_in_batches(blank_fill(df), f"{version}/{target}", load_id, target, (refusals or {}).get(target), batch_size)
+        ledger = store_in_batches(blank_fill(df), f"{version}/{target}", load_id, target, (refusals or {}).get(target), batch_size, write)
         ledger.withColumn("attempted_at", F.current_timestamp()).write.mode("append").parquet(ledger_path)
     ledger = spark.read.parquet(ledger_path)
     loaded = {
@@ -162,10 +229,18 @@ def load_ledger(spark: SparkSession, root: str, load_id: str) -> DataFrame:
     return spark.read.parquet(f"{root}/ledger/load={load_id}").select("target", "batch_no", "n_rows", "ok", "error")
 
 
-def current_table(spark: SparkSession, root: str, target: str) -> DataFrame:
-    """The target as of the newest manifest."""
-    manifests = spark.read.parquet(f"{root}/manifests")
-    row = manifests.filter(F.col("target") == target).orderBy(F.col("load").desc()).select("path").first()
-    if row is None:
-        raise FileNotFoundError(f"no serving table {target!r} under {root}")
-    return spark.read.parquet(row[0]).drop("batch_no")
+def stored_table(spark: SparkSession, root: str, target: str, load_id: str | None = None) -> DataFrame | None:
+    """The target as a load left it, by default the newest; None if it was never loaded.
+
+    Reading loads nothing, and earlier loads stay readable under their ids.
+    """
+    try:
+        manifests = spark.read.parquet(f"{root}/manifests").filter(F.col("target") == target)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    if load_id:
+        manifests = manifests.filter(F.col("load_id") == load_id)
+    row = manifests.orderBy(F.col("load_id").desc()).select("path").first()
+    return spark.read.parquet(row.path).drop("batch_no", "batches") if row else None

@@ -68,17 +68,19 @@ def test_refresh_twice_equals_once(spark, out_dir):
     fresh_output(spark, out_dir)
     base = str(data_root() / "sf0.01")
     first = sorted(map(tuple, serving.refresh_serving_tables(spark, base, load_id="load-a").collect()))
-    from talentflow.sinks.serving import current_table
+    from talentflow.sinks.serving import stored_table
 
-    jobs_a = sorted(map(tuple, current_table(spark, f"{out_dir}/serving", "jobs").collect()))
+    root = serving.serving_root(spark, base)
+
+    jobs_a = sorted(map(tuple, stored_table(spark, root, "jobs").collect()))
     second = sorted(map(tuple, serving.refresh_serving_tables(spark, base, load_id="load-b").collect()))
-    jobs_b = sorted(map(tuple, current_table(spark, f"{out_dir}/serving", "jobs").collect()))
+    jobs_b = sorted(map(tuple, stored_table(spark, root, "jobs").collect()))
     assert first == second and jobs_a == jobs_b
-    ledger = spark.read.parquet(f"{out_dir}/serving/ledger").filter(F.col("load") == "load-b")
+    ledger = spark.read.parquet(f"{root}/ledger").filter(F.col("load") == "load-b")
     sizes = {r.target: r.n for r in ledger.groupBy("target").agg(F.sum("n_rows").alias("n")).collect()}
     assert sizes == {t: n for t, n, _ in second}
     assert ledger.filter(F.col("n_rows") > 100).count() == 0
-    blank = current_table(spark, f"{out_dir}/serving", "jobs_enriched")
+    blank = stored_table(spark, root, "jobs_enriched")
     assert all(dict(blank.dtypes)[c] == "string" for c in blank.columns)
     assert blank.filter(F.col("company_id").isNull()).count() == 0
 

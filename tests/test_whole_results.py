@@ -4,6 +4,7 @@ All rows and file contents here are made up for the tests."""
 import datetime as dt
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from test_landed import HEADER, csv_row, files
 
@@ -11,6 +12,7 @@ from conftest import data_root
 from talentflow.functions.text import py_float_text
 from talentflow.operators.exports import hiring_without_postings
 from talentflow.plans import directory, exports, learning, pages
+from talentflow.plans import serving as serving_jobs
 from talentflow.session import output_root
 from talentflow.sinks import serving
 from talentflow.sources import landed
@@ -32,10 +34,45 @@ def test_a_refused_batch_makes_the_load_partial(spark, out_dir):
     assert sorted(map(tuple, found.collect())) == [("all", 250, 2, "full"), ("jobs", 150, 2, "partial")]
     ledger = serving.load_ledger(spark, out_dir + "/s", "one").filter("target = 'jobs'").orderBy("batch_no")
     assert [tuple(r)[1:] for r in ledger.collect()] == [(0, 100, True, None), (1, 100, False, "value out of range"), (2, 50, True, None)]
-    ids = {int(r.id) for r in serving.current_table(spark, out_dir + "/s", "jobs").collect()}
+    ids = {int(r.id) for r in serving.stored_table(spark, out_dir + "/s", "jobs").collect()}
     assert ids == {*range(100), *range(200, 250)}
     serving.replace_tables(spark, {"jobs": rows}, out_dir + "/s", "two", refusals={"jobs": F.lit("closed")})
-    assert serving.current_table(spark, out_dir + "/s", "jobs").count() == 150
+    assert serving.stored_table(spark, out_dir + "/s", "jobs").count() == 150
+
+
+def test_a_failed_write_costs_its_own_batch(spark, out_dir):
+    """The made-up target breaks off at one row, as a full disk or a dropped connection would."""
+    rows = spark.range(1000).select("id", F.lit(None).cast("string").alias("name"))
+
+    def write(part, path):
+        broken = F.when(F.col("id") == "120", F.raise_error(F.lit("connection lost"))).otherwise(F.col("id"))
+        serving.write_parquet(part.withColumn("id", broken), path)
+
+    found = serving.replace_tables(spark, {"jobs": rows}, out_dir + "/s", "one", write=write)
+    assert [tuple(r) for r in found.collect()] == [("jobs", 900, 2, "partial")]
+    ledger = serving.load_ledger(spark, out_dir + "/s", "one").orderBy("batch_no").collect()
+    assert [(r.batch_no, r.n_rows, r.ok) for r in ledger] == [(n, 100, n != 1) for n in range(10)]
+    assert "connection lost" in ledger[1].error and {r.error for r in ledger if r.ok} == {None}
+    assert {int(r.id) for r in serving.stored_table(spark, out_dir + "/s", "jobs").collect()} == {*range(100), *range(200, 1000)}
+
+    def down(part, path):
+        raise PySparkException("target is down")
+
+    failed = serving.commit_batches(serving.with_batch_numbers(rows), out_dir + "/down", 10, down, patience=3)
+    assert sorted(n for first, last, _ in failed for n in range(first, last + 1)) == list(range(10))
+
+
+def test_reading_a_serving_table_loads_nothing(spark, out_dir):
+    spark.conf.set("spark.talentflow.outputDir", out_dir)
+    base = str(data_root() / "sf0.001")
+    with pytest.raises(LookupError):
+        serving_jobs.read_serving_table(spark, base, load_id="none")
+    serving_jobs.refresh_serving_tables(spark, base, "load-1", ("jobs",))
+    root = serving_jobs.serving_root(spark, base)
+    serving.replace_tables(spark, {"jobs": table(spark, base, "job_exports").limit(1)}, root, "load-2")
+    assert serving_jobs.read_serving_table(spark, base).count() == 1 < serving_jobs.read_serving_table(spark, base, load_id="load-1").count()
+    assert serving_jobs.read_serving_table(spark, base, limit=0).count() == 0
+    assert spark.read.parquet(f"{root}/manifests").select("load_id").distinct().count() == 2
 
 
 def test_long_fields_and_damaged_files_are_read(spark):
