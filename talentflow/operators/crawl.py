@@ -111,30 +111,40 @@ def run_outcome_changes(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def digest_run_logs(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
-    """Short digest per (run, company): on success the last two progress
-    lines of stdout, otherwise the first two error lines of stderr cut to
-    150 characters, joined with '; '.
+def deciding_outcomes(outcomes: DataFrame) -> DataFrame:
+    """(run_id, slug, started_at, outcome): the outcome row that decides, per run and company."""
+    best = outcomes.groupBy("run_id", "slug").agg(F.max(F.struct("started_at", "outcome")).alias("r"))
+    return best.select("run_id", "slug", "r.*")
 
-    Matching lines are reduced to at most two per (run, company, stream)
-    with a two-round top-n, so only two lines per company are ever gathered.
-    """
-    per = outcome_per_run(outcomes)
+
+def digest_lines(logs: DataFrame) -> DataFrame:
+    """The log lines that digests can use: per run and company, the last two
+    progress lines of stdout and the first two error lines of stderr.
+
+    A two-round top-n finds them, so no task sorts all lines of a company."""
     lines = logs.select("run_id", "slug", "stream", "line_no", "line").distinct()
     progress = lines.filter((F.col("stream") == "stdout") & F.col("line").rlike(PROGRESS_MARKERS))
     errors = lines.filter((F.col("stream") == "stderr") & F.col("line").rlike(ERROR_MARKERS))
     spread = F.xxhash64("line_no", "line")
     last2 = top_n_per_group(progress, ["run_id", "slug"], [F.col("line_no").desc(), F.col("line").desc()], 2, spread)
     first2 = top_n_per_group(errors, ["run_id", "slug"], [F.col("line_no").asc(), F.col("line").asc()], 2, spread)
+    return last2.unionByName(first2).drop("_k")
+
+
+def digest_run_logs(outcomes: DataFrame, logs: DataFrame) -> DataFrame:
+    """Short digest per (run, company): on success the last two progress
+    lines of stdout, otherwise the first two error lines of stderr cut to
+    150 characters, joined with '; '."""
+    line = F.struct("line_no", "line")
 
-    def joined(df, name):
-        return df.groupBy("run_id", "slug").agg(
-            F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]), "; ").alias(name)
-        )
+    def joined(stream: str):
+        own = F.sort_array(F.collect_list(F.when(F.col("stream") == stream, line)))
+        return F.array_join(F.transform(own, lambda s: s["line"]), "; ").alias(f"_{stream}")
 
-    j = per.join(joined(last2, "_ok"), ["run_id", "slug"], "left").join(joined(first2, "_err"), ["run_id", "slug"], "left")
-    digest = F.when(F.col("outcome") == "success", F.coalesce("_ok", F.lit(""))).otherwise(
-        F.substring(F.coalesce("_err", F.lit("")), 1, DIGEST_LIMIT)
+    texts = digest_lines(logs).groupBy("run_id", "slug").agg(joined("stdout"), joined("stderr"))
+    j = outcome_per_run(outcomes).join(texts, ["run_id", "slug"], "left")
+    digest = F.when(F.col("outcome") == "success", F.coalesce("_stdout", F.lit(""))).otherwise(
+        F.substring(F.coalesce("_stderr", F.lit("")), 1, DIGEST_LIMIT)
     )
     return j.select("run_id", "slug", "outcome", digest.alias("digest"))
 

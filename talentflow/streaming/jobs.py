@@ -4,15 +4,13 @@ and a replayed micro-batch leaves no duplicate rows."""
 
 from __future__ import annotations
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from talentflow.functions.text import absolutize, slug_from_link
 from talentflow.operators import catalog as cat
-from talentflow.operators.crawl import ERROR_MARKERS, FAILED_OUTCOMES, PROGRESS_MARKERS, half_even_rate
+from talentflow.operators import crawl
 from talentflow.operators.details import is_posting
 from talentflow.operators.fetch import has_body, resolve_attempts
 from talentflow.operators.links import LISTING_URL, finish_links, is_listing, page_links
@@ -20,12 +18,8 @@ from talentflow.operators.loads import report_from_sums
 from talentflow.session import output_root, source_key, stored
 from talentflow.sinks.files import write_company_files
 from talentflow.sources.tables import table
-from talentflow.streaming import state as st
 from talentflow.streaming.common import latest_rows, run_available, stream_source, update_log_sink
 
-cloudpickle.register_pickle_by_value(st)
-
-
 def default_out(spark: SparkSession, name: str, base_dir: str) -> str:
     """Output folder of a stream over ``base_dir``: a checkpoint belongs to
     one source, so each source folder gets its own."""
@@ -47,12 +41,12 @@ def stream_crawl_progress(spark: SparkSession, base_dir: str, out: str | None =
         .agg(
             F.count(F.lit(1)).alias("processed"),
             F.count_if(o == "success").alias("succeeded"),
-            F.count_if(o.isin(*FAILED_OUTCOMES)).alias("failed"),
+            F.count_if(o.isin(*crawl.FAILED_OUTCOMES)).alias("failed"),
         )
     )
     run_available(counts, update_log_sink(table_path), ck)
     latest = latest_rows(spark, table_path, ["run_id"])
-    return latest.withColumn("success_rate", half_even_rate(F.col("succeeded"), F.col("processed")))
+    return latest.withColumn("success_rate", crawl.half_even_rate(F.col("succeeded"), F.col("processed")))
 
 
 def stream_hourly_fetches(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -139,33 +133,23 @@ def stream_fetch_resolution(spark: SparkSession, base_dir: str, out: str | None
 def stream_run_log_digest(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-company log digests built while log lines and outcomes stream in.
 
-    Both streams are filtered to what a digest can use and merged into one
-    keyed stream; each (run, company) keeps its outcome and at most two
-    lines of each kind as state."""
+    A digest needs two lines per company and the deciding outcome, and the
+    first (or last) two of all lines are among those of each micro-batch.  So
+    every batch is cut down to these, and the digests are taken from what the
+    batches have left: no line is kept as state, and late ones still count.
+    """
     table_path, ck = _paths(spark, "run_log_digest", out, base_dir)
-    logs = stream_source(spark, base_dir, "crawl_logs", max_files)
-    outcomes = stream_source(spark, base_dir, "crawl_outcomes", max_files)
-    kind = (
-        F.when((F.col("stream") == "stdout") & F.col("line").rlike(PROGRESS_MARKERS), "progress")
-        .when((F.col("stream") == "stderr") & F.col("line").rlike(ERROR_MARKERS), "error")
-    )
-    lines = logs.select(
-        "run_id", "slug", kind.alias("kind"), F.lit(None).cast("long").alias("started_us"), F.lit(None).cast("string").alias("outcome"), "line_no", "line"
-    ).filter(F.col("kind").isNotNull())
-    outs = outcomes.select(
-        "run_id",
-        "slug",
-        F.lit("outcome").alias("kind"),
-        F.unix_micros("started_at").alias("started_us"),
-        "outcome",
-        F.lit(None).cast("long").alias("line_no"),
-        F.lit(None).cast("string").alias("line"),
-    )
-    digests = lines.unionByName(outs).groupBy("run_id", "slug").applyInPandasWithState(
-        st.digest_state, st.DIGEST_OUTPUT, st.DIGEST_STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    run_available(digests, update_log_sink(table_path), ck)
-    return latest_rows(spark, table_path, ["run_id", "slug"])
+    logs = stream_source(spark, base_dir, "crawl_logs", max_files).select("run_id", "slug", "stream", "line_no", "line")
+    outcomes = stream_source(spark, base_dir, "crawl_outcomes", max_files).select("run_id", "slug", "started_at", "outcome")
+
+    def keep(name: str, cut_down):
+        write = update_log_sink(f"{table_path}/{name}")
+        return lambda batch, batch_id: write(cut_down(batch), batch_id)
+
+    run_available(logs, keep("lines", crawl.digest_lines), f"{ck}/lines", mode="append")
+    run_available(outcomes, keep("outcomes", crawl.deciding_outcomes), f"{ck}/outcomes", mode="append")
+    lines, decided = (spark.read.parquet(f"{table_path}/{name}").drop("batch") for name in ("lines", "outcomes"))
+    return crawl.digest_run_logs(decided, lines)
 
 
 INGEST_COLUMNS = ("run_id", "slug", "link_pos", "link_url", "job_name", "job_id", "status", "salary_min", "salary_max", "is_remote")
