@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import exports as e
+from talentflow.operators import similar
 from talentflow.operators.directory import latest_download
 from talentflow.session import output_root, stored
 from talentflow.sources.tables import table
@@ -99,3 +100,8 @@ def postings_without_company(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def name_mismatch_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return e.name_mismatch_candidates(_ex(spark, base_dir), table(spark, base_dir, "directory"))
+
+
+def similar_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each current posting, the five most similar ones of other companies."""
+    return similar.similar_postings(table(spark, base_dir, "job_exports"))
