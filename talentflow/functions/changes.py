@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentflow.session import stored
+
 
 def set_fingerprints(rows: DataFrame, day: str, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """(day, *keys, _n, _h1, _h2) over the distinct value tuples per key."""
@@ -44,9 +46,9 @@ def consecutive_changes(
     is ``gone`` (dated now); present in both with a different set is
     ``changed``.  The first day gives no rows.
     """
-    # The fingerprints feed three branches; keeping them (one small row per
+    # The fingerprints feed three branches; storing them (one small row per
     # day and key) stops the source plan from running three times.
-    fingerprints = fingerprints.persist()
+    fingerprints = stored(fingerprints)
     days = previous_days(fingerprints, day)
     now = fingerprints.join(days, day).filter(F.col("_prev").isNotNull())
     before = (

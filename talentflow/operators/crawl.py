@@ -173,3 +173,19 @@ def pending_companies(companies: DataFrame, outcomes: DataFrame, run_id: str) ->
     return j.filter(~F.coalesce("_ok", F.lit(False))).select("slug", "min_ordinal", F.coalesce("attempts", F.lit(0)).alias("attempts"))
 
 
+
+
+def run_stretches(starts: DataFrame, silence_s: int = 600) -> DataFrame:
+    """(run_id, began, last_start, companies, silent_s): the stretches in which each run was at work.
+
+    ``starts`` (run_id, slug, started_at) are the companies it began; more than
+    ``silence_s`` seconds without one end a stretch.  ``silent_s`` is the time
+    to the run's next stretch, null for its last.
+    """
+    work = F.session_window("started_at", f"{silence_s} seconds")
+    found = starts.distinct().groupBy("run_id", work).agg(
+        F.min("started_at").alias("began"), F.max("started_at").alias("last_start"), F.count_distinct("slug").alias("companies")
+    )
+    later = F.lead("began").over(Window.partitionBy("run_id").orderBy("began"))
+    silent = (F.unix_micros(later) - F.unix_micros("last_start")) / F.lit(1e6)
+    return found.select("run_id", "began", "last_start", "companies", silent.alias("silent_s"))

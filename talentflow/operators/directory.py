@@ -226,7 +226,8 @@ def company_history_scd2(directory: DataFrame) -> DataFrame:
     is absent or changed.
     """
     v = _versions(directory)
-    snaps = v.select("snapshot").distinct().withColumn("_idx", F.row_number().over(Window.orderBy("snapshot")))
+    # A download that names no company counts too: it closes every row.
+    snaps = directory.select("snapshot").distinct().withColumn("_idx", F.row_number().over(Window.orderBy("snapshot")))
     v = v.join(snaps, "snapshot")
     w = Window.partitionBy("slug").orderBy("_idx")
     starts = v.withColumn(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,3 +117,39 @@ def posting_spells(history: DataFrame, observed: DataFrame) -> DataFrame:
         "closed",
         (F.datediff("last_seen", "opened") + 1).alias("days_open"),
     )
+
+
+def time_to_close(spells: DataFrame, history: DataFrame, observed: DataFrame) -> DataFrame:
+    """How likely postings are still open at each age, per job type (Kaplan-Meier).
+
+    Postings that are still open count up to their present age instead of
+    being left out, which would make all look short-lived.  Those that may be
+    older than they look, because nobody had looked before, are left out.
+    Returns (jobType, age, at_risk, closings, share_open) for every age in days
+    at which a spell closed.
+    """
+    since = observed.groupBy("slug").agg(F.min("day").alias("since"))
+    kinds = history.groupBy("link_url").agg(F.coalesce(F.max("jobType"), F.lit("")).alias("jobType"))
+    rows = spells.join(since, "slug").filter("since < opened").join(kinds, "link_url")
+    # At most one row per job type and day of age from here on.
+    ages = rows.groupBy("jobType", F.col("days_open").alias("age")).agg(F.count(F.lit(1)).alias("n"), F.count("closed").alias("closings"))
+    older = Window.partitionBy("jobType").orderBy(F.desc("age"))
+    ages = ages.withColumn("at_risk", F.sum("n").over(older)).filter("closings > 0")
+    lower = Window.partitionBy("jobType").orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    share = F.product(1 - F.col("closings") / F.col("at_risk")).over(lower)
+    return ages.select("jobType", "age", "at_risk", "closings", share.alias("share_open"))
+
+
+def accepted_days(counts: list[tuple], by_hand: Collection = ()) -> list[tuple]:
+    """(day, postings, companies, accepted, served) for each (day, postings, companies), in order.
+
+    A day with less than half the postings or companies of the last accepted
+    one is held back as a broken crawl, unless accepted ``by_hand``; ``served``
+    is the day whose postings are then published.
+    """
+    out, last = [], None
+    for day, postings, companies in sorted(counts):
+        accepted = last is None or day in by_hand or (2 * postings >= last[1] and 2 * companies >= last[2])
+        last = (day, postings, companies) if accepted else last
+        out.append((day, postings, companies, accepted, last[0]))
+    return out

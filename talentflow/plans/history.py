@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import history
 from talentflow.operators.catalog import day_captures
-from talentflow.session import output_root, source_key
+from talentflow.plans.pages import publish
+from talentflow.session import output_root, source_key, stored
 from talentflow.sinks.files import replace_days
 from talentflow.sources.tables import table
 
+log = logging.getLogger(__name__)
+
 
 def build_posting_history(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:
     """Build the table of every posting on every day, or rebuild a single ``day`` of it.
@@ -28,8 +33,38 @@ def build_posting_history(spark: SparkSession, base_dir: str, day: dt.date | Non
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def _spells(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    days = build_posting_history(spark, base_dir)
+    observed = stored(history.observed_days(days, table(spark, base_dir, "job_exports"), table(spark, base_dir, "captures")))
+    return history.posting_spells(days, observed), days, observed
+
+
 def posting_spells(spark: SparkSession, base_dir: str) -> DataFrame:
     """When each posting really opened and closed, from the posting history."""
+    return _spells(spark, base_dir)[0]
+
+
+def time_to_close(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long postings stay open, by job type, those still open included."""
+    return history.time_to_close(*_spells(spark, base_dir))
+
+
+def gate_daily_update(spark: SparkSession, base_dir: str, by_hand: Collection[dt.date] = ()) -> DataFrame:
+    """Decide for each day whether its postings may be published, and publish the newest accepted day's.
+
+    A day that looks like a broken crawl is held back and logged, and the
+    postings published before stay as they are; see :func:`history.accepted_days`.
+    """
     days = build_posting_history(spark, base_dir)
-    observed = history.observed_days(days, table(spark, base_dir, "job_exports"), table(spark, base_dir, "captures"))
-    return history.posting_spells(days, observed)
+    good = F.col("status") == "ok"
+    counts = days.groupBy("day").agg(F.count_if(good).alias("postings"), F.count_distinct(F.when(good, F.col("slug"))).alias("companies"))
+    decided = history.accepted_days(list(map(tuple, counts.collect())), by_hand)  # a row per calendar day
+    held = [str(day) for day, *_, accepted, _ in decided if not accepted]
+    if held:
+        log.warning("held back: %s", ", ".join(held))
+    if decided:
+        served = decided[-1][-1]
+        root = f"{output_root(spark)}/published_postings/source={source_key(base_dir)}"
+        run = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+        publish(days.filter(F.col("day") == F.lit(served)).withColumnRenamed("day", "listed_on"), root, str(served), run)
+    return spark.createDataFrame(decided, "day date, postings bigint, companies bigint, accepted boolean, served date")

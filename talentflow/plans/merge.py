@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,9 +48,10 @@ def profile_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     def readable(name):
         try:
             df = table(spark, base_dir, name)
-            df.schema
+            # A damaged file may have a good footer, so every column is read.
+            df.agg(F.bit_xor(F.xxhash64(*df.columns))).first()
             return df
-        except Exception:
+        except (PySparkException, Py4JJavaError):
             return None
 
     directory, exports = readable("directory"), readable("job_exports")

@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from talentflow.operators.catalog import download_for_days
 from talentflow.operators.directory import latest_download
 from talentflow.operators.exports import latest_export
 from talentflow.operators.merge import MATCHED, merge_jobs_with_companies
 from talentflow.session import output_root, source_key
-from talentflow.sinks import serving
+from talentflow.sinks import serving, sync
 from talentflow.sources.tables import table
 
 TARGETS = ("companies", "jobs", "jobs_enriched")
@@ -61,3 +63,43 @@ def read_serving_table(spark: SparkSession, base_dir: str, limit: int | None = N
     if jobs is None:
         raise LookupError(f"no load {load_id or 'of any rows'} of the jobs table")
     return jobs.limit(limit) if limit is not None else jobs
+
+
+#: Columns that say where a row comes from; they change daily though the row doesn't.
+ORIGIN_COLUMNS = ("snapshot", "source_file", "dir_snapshot", "ordinal")
+
+
+def sync_sources(jobs: DataFrame, directory: DataFrame) -> dict[str, DataFrame]:
+    """The serving tables of every export day, each with its ``day``.
+
+    The companies of a day are those of the latest download on or before it.
+    """
+    jobs = jobs.withColumn("day", F.col("snapshot"))
+    download = F.broadcast(download_for_days(jobs.select("day").distinct(), directory).filter("snapshot is not null"))
+    companies = directory.join(download, "snapshot")
+    # Names match within their day only.
+    key = "_day_and_name"
+    keyed_jobs = jobs.withColumn(key, F.concat(F.col("day").cast("string"), F.lit(" "), "company"))
+    keyed = companies.withColumn(key, F.concat(F.col("day").cast("string"), F.lit(" "), "name"))
+    enriched = merge_jobs_with_companies(keyed_jobs, keyed, key, key).drop(MATCHED, key)
+    return {"companies": companies, "jobs": jobs, "jobs_enriched": enriched}
+
+
+def sync_serving_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the serving tables up to date with every export day not yet synced, writing only changed rows.
+
+    Returns (day, target, n_rows, kept, inserted, deleted) for all days so far;
+    see :mod:`talentflow.sinks.sync` for reading a day's state or putting it back.
+    """
+    root = f"{output_root(spark)}/synced/source={source_key(base_dir)}"
+    jobs = table(spark, base_dir, "job_exports")
+    done = {r.day for r in sync.reports(spark, root).select("day").distinct().collect()}
+    days = sorted({r.snapshot for r in jobs.select("snapshot").distinct().collect()} - done)  # one per calendar day
+    days = [day for day in days if not done or day > max(done)]
+    if days:
+        rows = None
+        for target, df in sync_sources(jobs.filter(F.col("snapshot").isin(days)), table(spark, base_dir, "directory")).items():
+            own = df.select("day", F.lit(target).alias("target"), F.to_json(F.struct(*serving.blank_columns(df.drop(*ORIGIN_COLUMNS, "day")))).alias("row"))
+            rows = own if rows is None else rows.unionByName(own)
+        sync.sync_days(spark, root, rows, days, TARGETS)
+    return sync.reports(spark, root)

@@ -35,7 +35,12 @@ LEDGER_SCHEMA = T.StructType(
 
 
 def blank_fill(df: DataFrame) -> DataFrame:
-    """Every column as text with nulls as '' (numbers and flags included);
+    """Every column as text; see :func:`blank_columns`."""
+    return df.select(*blank_columns(df))
+
+
+def blank_columns(df: DataFrame) -> list[Column]:
+    """The columns as text with nulls as '' (numbers and flags included);
     dates read YYYY-MM-DD, flags true/false, lists and maps JSON text."""
     out = []
     for f in df.schema.fields:
@@ -45,7 +50,7 @@ def blank_fill(df: DataFrame) -> DataFrame:
         else:
             text = c.cast("string")
         out.append(F.coalesce(text, F.lit("")).alias(f.name))
-    return df.select(*out)
+    return out
 
 
 def with_row_index(df: DataFrame) -> DataFrame:

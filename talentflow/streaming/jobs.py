@@ -152,6 +152,31 @@ def stream_run_log_digest(spark: SparkSession, base_dir: str, out: str | None =
     return crawl.digest_run_logs(decided, lines)
 
 
+def stream_stalled_runs(
+    spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None, silence_s: int = 600
+) -> DataFrame:
+    """Where crawl runs fell silent for more than ``silence_s`` seconds, and when they went on.
+
+    Each micro-batch logs the starts that arrived and works out the stretches
+    of their runs anew, so a silence is on record while the run is still silent
+    and late rows that fill a gap withdraw it.  See :func:`crawl.run_stretches`.
+    """
+    table_path, ck = _paths(spark, "stalled_runs", out, base_dir)
+    starts = stream_source(spark, base_dir, "crawl_outcomes", max_files).select("run_id", "slug", "started_at")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        update_log_sink(f"{table_path}/starts")(batch.distinct(), batch_id)
+        log = spark.read.parquet(f"{table_path}/starts").filter(F.col("batch") <= batch_id)
+        touched = log.filter(F.col("batch") == batch_id).select("run_id").distinct()
+        known = log.join(touched, "run_id", "left_semi").drop("batch")
+        update_log_sink(f"{table_path}/stretches")(crawl.run_stretches(known, silence_s), batch_id)
+
+    run_available(starts, update, ck, mode="append")
+    stretches = spark.read.parquet(f"{table_path}/stretches")
+    newest = stretches.groupBy("run_id").agg(F.max("batch").alias("batch"))
+    return stretches.join(newest, ["run_id", "batch"], "left_semi").drop("batch")
+
+
 INGEST_COLUMNS = ("run_id", "slug", "link_pos", "link_url", "job_name", "job_id", "status", "salary_min", "salary_max", "is_remote")
 
 
