@@ -20,15 +20,16 @@ class Sample:
 
 
 def labelled_sample(
-    docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int, most_bytes: int = 32 << 20
+    docs: DataFrame, labels: DataFrame, label: str, usable: Column, per_class: int, most_bytes: int = 32 << 20, longest: int = 1 << 20
 ) -> Sample:
     """Up to ``per_class`` labelled documents of each class, drawn by a hash of doc_id.
 
     ``labels`` has doc_id and the 0/1 column ``label``; rows where ``usable``
     (a condition on doc_id) fails, null labels and ids without a document do
     not take part.  Ids are drawn first and broadcast (at most 2 * per_class),
-    so no text is shuffled but the chosen ones; those are taken in hash order
-    while they hold at most ``most_bytes`` bytes together.  Copies of a text
+    so no text is shuffled but the chosen ones.  A text of more than ``longest``
+    bytes is passed over, which costs only itself; the others are taken in hash
+    order while they hold at most ``most_bytes`` bytes together.  Copies of a text
     teach nothing new, so each is returned once per label.
     """
     known = labels.filter(usable & F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
@@ -36,7 +37,7 @@ def labelled_sample(
     chosen = known.filter("label = 0").orderBy("draw").limit(per_class)
     chosen = chosen.unionByName(known.filter("label = 1").orderBy("draw").limit(per_class))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    found = texts.join(F.broadcast(chosen), "doc_id")
+    found = texts.join(F.broadcast(chosen), "doc_id").filter(F.octet_length("text") <= longest)
     so_far = F.sum(F.octet_length("text")).over(Window.orderBy("draw", "label", F.xxhash64("text")))
     rows = found.withColumn("_so_far", so_far).filter(F.col("_so_far") <= most_bytes)
     rows = rows.select("doc_id", "text", "label").toPandas().sort_values("doc_id", kind="stable")

@@ -25,7 +25,8 @@ from pyspark.sql.types import StructField, StructType
 from talentflow.session import stored
 from talentflow.llm.words import mix, shingle_hashes, word_hashes
 
-PROBES, BITS_PER_KEY, LEVELS = 4, 10, 24
+#: A level for every power of two that a count can reach, so counts never saturate.
+PROBES, BITS_PER_KEY, LEVELS = 4, 10, 63
 #: What stands for a document's beginning and end among the word hashes.
 BEGIN, END = np.uint64(1), np.uint64(2)
 #: Tokens per filter segment, which bounds what one task merges.

@@ -40,15 +40,14 @@ def shared_encoder(tokenizer_file: str) -> TokenEncoder:
 class TokenEncoder:
     """Token ids of whole texts; each distinct word is encoded once per worker and then looked up.
 
-    ``tokenizer_file`` holds a byte-level tokenizer.  Strings of special
-    tokens count as ordinary text.
+    ``tokenizer_file`` holds a byte-level tokenizer.  A special token's name in
+    a text gives that token, as the tokenizer does by itself.
     """
 
     def __init__(self, tokenizer_file: str, kept: int = 800_000, longest: int = 64):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
         self.widths = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
         self.widths[list(vocabulary.values())] = [len(token) for token in vocabulary]  # one character a byte
