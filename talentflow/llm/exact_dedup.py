@@ -72,11 +72,12 @@ def document_names(docs: DataFrame, block: int = 16_384) -> DataFrame:
     )
     blocks = F.greatest(F.lit(1), F.ceil(F.char_length("body") / block)).cast("int")
     texts = texts.select("row", "doc_id", F.sha2("body", 256).alias("text_sha256"), blocks.alias("blocks"), "body")
-    cut = texts.select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("at"))
-    part = F.substring("body", F.col("at") * block + 1, F.lit(block))
+    # One pass cuts a text, however long; looking for each block from the start would take the square of its length.
+    parts = F.when(F.col("blocks") == 1, F.array("body")).otherwise(F.regexp_extract_all("body", F.lit(f"(?s).{{1,{block}}}"), F.lit(0)))
     columns = ["row", "doc_id", "text_sha256", "blocks", "at"]
+    cut = texts.select(*columns[:-1], F.posexplode(parts).alias("at", "part"))
     level, done = 0, []
-    parts = with_names(stored(cut.select(*columns, part.alias("part"))), ["part"])
+    parts = with_names(stored(cut), ["part"])
     while True:
         named = stored(parts.select(*columns, "name"))
         single = named.filter("blocks = 1").select("doc_id", "text_sha256", F.lit(level).alias("level"), "name")

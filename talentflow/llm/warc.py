@@ -217,15 +217,17 @@ def with_revisits(pages: DataFrame, least: int = 1000) -> DataFrame:
     """(page_id, url, payload, refers_to) of every page (page_id, url, html).
 
     Of pages with equal html of at least ``least`` bytes, that with the
-    largest page_id keeps it, and the others refer to it.  Only pages that
-    have an equal one are looked up by digest.
+    largest page_id keeps it, and the others refer to it.  Copies are matched
+    by digest as ids alone; the pages themselves are dealt out by page_id, so no
+    task gets all copies of a page.  A page without a page_id cannot be named in
+    an archive and is left out.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
-    own = pages.select("page_id", "url", payload.alias("payload"), F.sha1(payload).alias("digest"))
-    large = pages.select("page_id", payload.alias("payload")).filter(F.octet_length("payload") >= least)
-    groups = large.groupBy(F.sha1("payload").alias("digest")).agg(F.max("page_id").alias("first"), F.count("*").alias("n"))
-    joined = own.join(groups.filter("n > 1").drop("n"), "digest", "left")
-    return joined.select("page_id", "url", "payload", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("refers_to"))
+    own = pages.filter("page_id is not null").select("page_id", "url", payload.alias("payload"))
+    large = own.filter(F.octet_length("payload") >= least).select("page_id", F.sha1("payload").alias("digest"))
+    groups = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
+    copies = large.join(groups.drop("n"), "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
+    return own.join(copies, "page_id", "left").select("page_id", "url", "payload", "refers_to")
 
 
 def dictionary_for(pages: DataFrame, samples: int = 300, most_bytes: int = 65_536) -> bytes:

@@ -4,7 +4,7 @@ import os
 
 import numpy as np
 
-from talentflow.llm import decontamination, language_model, packing
+from talentflow.llm import decontamination, exact_dedup, language_model, packing
 from talentflow.llm.labels import labelled_sample
 from pyspark.sql import functions as F
 
@@ -46,3 +46,11 @@ def test_small_test_items_are_always_found(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = sorted((r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect())
     assert found == [(0, 1), (1, 3), (2, 3), (2, 4), (4, 2), (5, 6)]
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    """Texts of 24 million characters that differ in the last one."""
+    long = F.repeat(F.lit("long té\n"), 3_000_000)
+    docs = spark.range(3).select(F.col("id").alias("doc_id"), F.when(F.col("id") == 2, F.concat(long, F.lit("x"))).otherwise(F.concat(long, F.lit("y"))).alias("text"))
+    found = sorted((r.doc_id, r.keep_id, r.group_size) for r in exact_dedup.exact_duplicates(docs).collect())
+    assert found == [(0, 1, 2), (1, 1, 2), (2, 2, 1)]
