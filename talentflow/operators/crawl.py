@@ -64,18 +64,26 @@ PLANNED_S = 15.0  # planning figure for companies never crawled
 PLAN_BLOCKS = 1024
 
 
+def expected_times(companies: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """(slug, expected_s): how long each company's crawl should take.
+
+    That is its median; the time limit if none of its crawls finished, and the
+    planning figure if it was never crawled.
+    """
+    slugs = companies.filter(F.col("slug").isNotNull()).select("slug").distinct()
+    expected = F.when(F.col("runs").isNull(), PLANNED_S).otherwise(F.coalesce("median_s", F.lit(TIME_LIMIT_S)))
+    return slugs.join(crawl_durations(outcomes), "slug", "left").select("slug", expected.alias("expected_s"))
+
+
 def plan_crawl_workers(companies: DataFrame, outcomes: DataFrame, workers: int = 8) -> DataFrame:
     """Split companies among ``workers`` so that all take about equally long.
 
-    The companies are laid end to end by expected time (their median; the time
-    limit if none of their crawls finished) and cut into equal stretches; a
-    company belongs to the stretch it starts in.  So no worker exceeds its
+    The companies are laid end to end by expected time and cut into equal
+    stretches; a company belongs to the stretch it starts in.  So no worker exceeds its
     equal share by more than one company.  Start times are sums within hashed
     blocks plus the blocks before: no task orders the whole list.
     """
-    slugs = companies.filter(F.col("slug").isNotNull()).select("slug").distinct()
-    expected = F.when(F.col("runs").isNull(), PLANNED_S).otherwise(F.coalesce("median_s", F.lit(TIME_LIMIT_S)))
-    times = slugs.join(crawl_durations(outcomes), "slug", "left").select("slug", expected.alias("expected_s"))
+    times = expected_times(companies, outcomes)
     times = stored(times.withColumn("_block", F.pmod(F.xxhash64("slug"), F.lit(PLAN_BLOCKS))))
     earlier = (Window.unboundedPreceding, -1)
     blocks = times.groupBy("_block").agg(F.sum("expected_s").alias("_s"))
@@ -91,6 +99,27 @@ def plan_crawl_workers(companies: DataFrame, outcomes: DataFrame, workers: int =
     return placed.select("slug", worker.alias("worker"), "expected_s")
 
 
+def choose_companies_to_crawl(companies: DataFrame, outcomes: DataFrame, new_per_day: DataFrame, budget_s: float | None = None) -> DataFrame:
+    """(slug, expected_s, expected_new, crawl): which companies to crawl in ``budget_s`` seconds, by default half of what all take.
+
+    ``new_per_day`` is (slug, expected_new); a crawled company without a row
+    shows no new postings, and one never crawled counts as the mean of the
+    crawled ones.  Companies are taken by new postings per second until the
+    next would exceed the budget, so no choice finds more than these and one
+    further company would.
+    """
+    crawled = outcomes.select("slug").distinct().withColumn("_crawled", F.lit(True))
+    rates = expected_times(companies, outcomes).join(crawled, "slug", "left").join(new_per_day, "slug", "left")
+    own = F.when(F.col("_crawled"), F.coalesce("expected_new", F.lit(0.0)))
+    rates = stored(rates.select("slug", F.col("expected_s").cast("double").alias("expected_s"), own.alias("_own")))
+    mean, total = rates.agg(F.avg("_own"), F.sum("expected_s")).first()
+    budget_s = (total or 0.0) / 2 if budget_s is None else budget_s
+    rated = rates.select("slug", "expected_s", F.coalesce("_own", F.lit(mean or 0.0)).alias("expected_new"))
+    price = F.when(F.col("expected_new") > 0, F.col("expected_s") / F.col("expected_new")).otherwise(F.lit(float("inf")))
+    laid = with_running(rated.withColumn("_price", price), [], ["_price", "slug"], {"_spent": F.col("expected_s")})
+    return laid.select("slug", "expected_s", "expected_new", (F.col("_spent") <= budget_s).alias("crawl"))
+
+
 def outcome_per_run(outcomes: DataFrame) -> DataFrame:
     """(run_id, slug, outcome) decided by the latest start (ties: greatest
     outcome text)."""

@@ -119,6 +119,13 @@ def posting_spells(history: DataFrame, observed: DataFrame) -> DataFrame:
     )
 
 
+def new_postings_per_day(history: DataFrame) -> DataFrame:
+    """(slug, expected_new): postings that each company opened after the first day, per later day; 0 with one day only."""
+    since, days = history.agg(F.min("day"), F.count_distinct("day")).first()
+    links = history.filter("slug is not null").groupBy("slug", "link_url").agg(F.min("day").alias("opened"))
+    return links.groupBy("slug").agg((F.count_if(F.col("opened") > F.lit(since)) / F.lit(max(1, days - 1))).alias("expected_new"))
+
+
 def time_to_close(spells: DataFrame, history: DataFrame, observed: DataFrame) -> DataFrame:
     """How likely postings are still open at each age, per job type (Kaplan-Meier).
 

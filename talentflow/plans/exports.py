@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentflow.operators import exports as e
-from talentflow.operators import similar
+from talentflow.operators import places, search, similar
 from talentflow.operators.directory import latest_download
-from talentflow.session import output_root, stored
+from talentflow.session import output_root, source_key, stored
 from talentflow.sources.tables import table
 
 
@@ -105,3 +108,19 @@ def name_mismatch_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def similar_postings(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each current posting, the five most similar ones of other companies."""
     return similar.similar_postings(table(spark, base_dir, "job_exports"))
+
+
+def place_postings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """City, region and country of each place that a current posting names."""
+    return places.place_postings(table(spark, base_dir, "job_exports"), table(spark, base_dir, "directory"))
+
+
+#: Searches answered when none are given.
+SEARCHES = ("remote data engineer", "Product Designer Berlin", "东京 robotics")
+
+
+def search_postings(spark: SparkSession, base_dir: str, searches: Sequence[str] = SEARCHES) -> DataFrame:
+    """Index the current postings and give the ten that match each search best."""
+    path = f"{output_root(spark)}/posting_index/source={source_key(base_dir)}/run={uuid.uuid4().hex}"
+    search.write_index(table(spark, base_dir, "job_exports"), path)
+    return search.search_index(spark, path, searches)

@@ -9,8 +9,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentflow.operators import history
+from talentflow.operators import crawl, history
 from talentflow.operators.catalog import day_captures
+from talentflow.operators.directory import latest_download
 from talentflow.plans.pages import publish
 from talentflow.session import output_root, source_key, stored
 from talentflow.sinks.files import replace_days
@@ -49,6 +50,13 @@ def time_to_close(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.time_to_close(*_spells(spark, base_dir))
 
 
+def choose_companies_to_crawl(spark: SparkSession, base_dir: str, budget_s: float | None = None) -> DataFrame:
+    """Which companies to crawl when time is short, so that most new postings are found."""
+    companies, outcomes = latest_download(table(spark, base_dir, "directory")), table(spark, base_dir, "crawl_outcomes")
+    new_per_day = history.new_postings_per_day(build_posting_history(spark, base_dir))
+    return crawl.choose_companies_to_crawl(companies, outcomes, new_per_day, budget_s)
+
+
 def gate_daily_update(spark: SparkSession, base_dir: str, by_hand: Collection[dt.date] = ()) -> DataFrame:
     """Decide for each day whether its postings may be published, and publish the newest accepted day's.
 
