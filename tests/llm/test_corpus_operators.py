@@ -219,9 +219,10 @@ def test_nearest_examples_are_exact(spark, nothing):
         texts.append(" ".join(own).encode())
         labels.append(int(i % 3 == 0))
     sample = Sample(texts, labels, list(range(600)), (400, 200))
-    assert set(toxicity.telling_words(sample)) == set(toxicity.word_hashes([b"nasty vile"])[0])
-    words = np.sort(toxicity.word_hashes([w.encode() for w in [*vocabulary, "nasty", "vile"]])[0])
-    index = toxicity.build_index(sample, words, np.full(len(words), 50), 600, block=16)
+    words, strengths = toxicity.word_strengths(sample)
+    assert set(words) == set(toxicity.word_hashes([w.encode() for w in [*vocabulary, "nasty", "vile"]])[0])
+    assert set(words[strengths == 1]) == set(toxicity.word_hashes([b"nasty vile"])[0])
+    index = toxicity.build_index(sample, words, strengths, np.full(len(words), 50), 600, block=16)
     matrix = np.zeros((600, len(words)))
     for i, (found, counts) in enumerate(toxicity.vectors(texts, words)):
         matrix[i, found] = index.unit(found, counts)
@@ -230,11 +231,24 @@ def test_nearest_examples_are_exact(spark, nothing):
         cosines = matrix @ matrix[i]
         who, near = index.nearest(found, counts, 10)
         assert set(who) == set(np.flatnonzero(cosines >= np.sort(cosines)[-10] - 1e-9)) and np.allclose(near, cosines[who])
-    few = toxicity.build_index(sample, toxicity.telling_words(sample), np.array([5, 5]), 600)
-    odd = spark.createDataFrame([(0, "a VILE thing"), (1, "a thing"), (2, None), (3, "")], "doc_id long, text string")
-    scores = [r.s for r in odd.select("doc_id", toxicity.toxicity(F.col("text"), few).score.alias("s")).orderBy("doc_id").collect()]
-    assert scores[0] > 0.9 and max(scores[1:]) < 0.1
-    assert toxicity.build_index(Sample([], [], []), words[:0], np.zeros(0), 0).score(words[:0], words[:0], 5)[0] == 0.0
+    odd = spark.createDataFrame([(0, "a VILE thing"), (1, "a ak bl thing"), (2, None), (3, "")], "doc_id long, text string")
+    scores = [r.s for r in odd.select("doc_id", toxicity.toxicity(F.col("text"), index).score.alias("s")).orderBy("doc_id").collect()]
+    assert scores[0] > 0.9 and scores[1] < 0.5 and scores[2:] == [pytest.approx(1 / 3)] * 2
+    none = Sample([], [], [])
+    assert toxicity.build_index(none, *toxicity.word_strengths(none), np.zeros(0), 0).score(words[:0], words[:0], 5)[0] == 0.0
+
+
+def test_a_word_of_three_toxic_examples_is_enough(spark):
+    """The texts are made up; 'zorgle' stands for a rare insult."""
+    draw = np.random.default_rng(12)
+    vocabulary = [f"{a}{b}" for a in "abcdefgh" for b in "klmnop"]
+    rows = [(i, " ".join(draw.choice(vocabulary, 15)) + " zorgle" * (i % 100 == 7) + " vile" * (i % 3 == 0 and i > 30)) for i in range(300)]
+    texts = [t.encode() for _, t in rows]
+    sample = Sample(texts, [int(b"zorgle" in t or b"vile" in t) for t in texts], list(range(300)), (200, 100))
+    index = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string"), sample)
+    new = " ".join(draw.choice(vocabulary, 15))
+    plain, rare = (index.score(*next(toxicity.vectors([t.encode()], index.words)), 25) for t in (new, new + " zorgle"))
+    assert set(rare[2][:3]) == {7, 107, 207} and rare[0] > plain[0] + 0.1
 
 
 def test_byte_network_learns_local_patterns(spark):
