@@ -2,10 +2,10 @@
 
 The filter stores no counts.  An n-gram of quantised count level q is entered
 as the q keys (n-gram, 1) ... (n-gram, q); asking for one key after another
-until the first miss gives the level back.  It is built in segments, one group
-of n-grams each.  A segment answers for the n-grams of all texts in the task
-that builds it, so no worker holds more than one and every n-gram counts, however
-large the corpus.
+until the first miss gives the level back.  It is built from the learned texts alone,
+in segments of bounded size, one group of n-grams each, and stored.  Each segment
+is then sent to the workers that ask it about the n-grams of all texts, so no
+worker holds more than one and every n-gram counts, however large the corpus.
 """
 
 from __future__ import annotations
@@ -152,23 +152,30 @@ def packed_chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(pack, "_chunk bigint, rows binary")
 
 
-def chunk_grams(packed: DataFrame, segments: int) -> DataFrame:
+def grams_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(tokens, their edges, sorted distinct words and bigrams, the number of each occurrence's n-gram) of the texts."""
+    found, edges = token_hashes(rows["text"].to_pylist())
+    return found, edges, *np.unique(np.concatenate([found, bigrams(found, edges)]), return_inverse=True)
+
+
+def chunk_grams(packed: DataFrame, segments: int, learned: bool = False) -> DataFrame:
     """(_chunk, segment, grams, counts): the words and bigrams of each chunk by the segment that they belong to.
 
     ``grams`` packs the lower halves of the hashes, which tell the n-grams of
-    a segment apart, in ascending order of the whole hash; ``counts`` is how
-    often the rows of the chunk where ``_learn`` holds contain them.
+    a segment apart, in ascending order of the whole hash.  With ``learned``
+    only rows of the chunk where ``_learn`` holds take part, and ``counts``
+    packs how often they contain each n-gram; it is null otherwise.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, stream in zip(batch.column("_chunk").to_pylist(), batch.column("rows"), strict=True):
                 rows = pa.ipc.open_stream(stream.as_buffer()).read_all()
-                found, edges = token_hashes(rows["text"].to_pylist())
-                learn = rows["_learn"].to_numpy()
-                learned = np.concatenate([np.repeat(learn, np.diff(edges) - less) for less in (0, 1)])
-                grams, own = np.unique(np.concatenate([found, bigrams(found, edges)]), return_inverse=True)
-                n = np.bincount(own, weights=learned, minlength=len(grams)).astype(np.uint32)
+                rows = rows.filter(rows["_learn"]) if learned else rows
+                if not rows.num_rows:
+                    continue
+                _, _, grams, own = grams_of(rows)
+                n = np.bincount(own, minlength=len(grams)).astype(np.uint32)
                 cuts = np.searchsorted(segment_of(grams, segments), np.arange(segments + 1))
                 places = [(s, a, b) for s, (a, b) in enumerate(pairwise(cuts.tolist())) if b > a]
                 short = grams.astype(np.uint32)
@@ -176,31 +183,45 @@ def chunk_grams(packed: DataFrame, segments: int) -> DataFrame:
                     pa.array(np.full(len(places), chunk)),
                     pa.array([s for s, _, _ in places], pa.int32()),
                     pa.array([short[a:b].tobytes() for _, a, b in places], pa.binary()),
-                    pa.array([n[a:b].tobytes() for _, a, b in places], pa.binary()),
+                    pa.array([n[a:b].tobytes() if learned else None for _, a, b in places], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["_chunk", "segment", "grams", "counts"])
 
     return packed.mapInArrow(count, "_chunk bigint, segment int, grams binary, counts binary")
 
 
-def gram_levels(grams: DataFrame) -> DataFrame:
-    """(_chunk, segment, levels): the count level of each of the ``grams`` (_chunk, segment, grams, counts), from the filter."""
+def packed_integers(column: pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint32)
+
+
+def filter_segments(learned: DataFrame) -> DataFrame:
+    """(segment, bits): the filter over the ``learned`` n-grams (segment, grams, counts)."""
+
+    def fill(key: tuple, parts: pa.Table) -> pa.Table:
+        distinct, own = np.unique(packed_integers(parts["grams"]), return_inverse=True)
+        counts = np.bincount(own, weights=packed_integers(parts["counts"]))
+        return pa.table({"segment": pa.array([key[0].as_py()], pa.int32()), "bits": pa.array([fill_segment(distinct, level_of(counts))], pa.binary())})
+
+    return learned.select("segment", "grams", "counts").groupBy("segment").applyInArrow(fill, "segment int, bits binary")
+
+
+def gram_levels(grams: DataFrame, segments: DataFrame) -> DataFrame:
+    """(_chunk, segment, levels): the count level that the filter ``segments`` give for each of the ``grams``; 0 where there is no segment."""
 
-    def look_up(parts: pa.Table) -> pa.Table:
-        packed = parts["grams"].to_pylist()
-        grams = np.frombuffer(b"".join(packed), dtype=np.uint32)
-        counts = np.frombuffer(b"".join(parts["counts"].to_pylist()), dtype=np.uint32)
-        distinct, own = np.unique(grams, return_inverse=True)
-        counts = np.bincount(own, weights=counts)
-        seen = counts > 0
-        bits = np.frombuffer(fill_segment(distinct[seen], level_of(counts[seen])), np.uint8)
-        segment = CountFilter(bits, np.zeros(1, np.int64), np.array([8 * len(bits)], np.uint64))
-        levels = segment.levels(distinct.astype(np.uint64)).astype(np.uint8)[own]
-        edges = np.cumsum([0, *[len(p) // 4 for p in packed]]).tolist()
-        found = pa.array([levels[a:b].tobytes() for a, b in pairwise(edges)], pa.binary())
-        return pa.table({"_chunk": parts["_chunk"], "segment": parts["segment"], "levels": found})
+    def look_up(parts: pa.Table, filled: pa.Table) -> pa.Table:
+        if filled.num_rows:
+            bits = np.frombuffer(filled["bits"][0].as_py(), np.uint8)
+            segment = CountFilter(bits, np.zeros(1, np.int64), np.array([8 * len(bits)], np.uint64))
+            distinct, own = np.unique(packed_integers(parts["grams"]), return_inverse=True)
+            levels = segment.levels(distinct.astype(np.uint64)).astype(np.uint8)[own]
+            edges = np.cumsum([0, *[len(p) // 4 for p in parts["grams"].to_pylist()]]).tolist()
+            found = [levels[a:b].tobytes() for a, b in pairwise(edges)]
+        else:
+            found = [bytes(len(p) // 4) for p in parts["grams"].to_pylist()]
+        return pa.table({"_chunk": parts["_chunk"], "segment": parts["segment"], "levels": pa.array(found, pa.binary())})
 
-    return grams.groupBy("segment").applyInArrow(look_up, "_chunk bigint, segment int, levels binary")
+    asked = grams.select("_chunk", "segment", "grams").groupBy("segment")
+    return asked.cogroup(segments.groupBy("segment")).applyInArrow(look_up, "_chunk bigint, segment int, levels binary")
 
 
 @dataclass
@@ -243,8 +264,7 @@ def _scored(packed: DataFrame, levels: DataFrame, kept: StructType, model: Broad
     def score(chunk: pa.Table, answers: pa.Table) -> pa.Table:
         table = model.value
         rows = pa.ipc.open_stream(chunk["rows"][0].as_buffer()).read_all()
-        found, edges = token_hashes(rows["text"].to_pylist())
-        distinct, number = np.unique(np.concatenate([found, bigrams(found, edges)]), return_inverse=True)
+        found, edges, distinct, number = grams_of(rows)
         levels = b"".join(answers.sort_by("segment")["levels"].to_pylist())
         frequency = LEVEL_COUNTS[np.frombuffer(levels, np.uint8)]
         number, pair = number[: len(found)], number[len(found) :]
@@ -298,7 +318,9 @@ def score_documents(docs: DataFrame, learn: Column, prior: float = 20.0) -> Data
     kept = [c for c in docs.columns if c != "text"]
     rows = docs.select(*kept, F.col("text").cast("binary").alias("text"), F.coalesce(learn, F.lit(False)).alias("_learn"))
     packed = stored(packed_chunks(rows))
-    levels = gram_levels(chunk_grams(packed, max(1, -(-table.tokens // SEGMENT_TOKENS))))
+    segments = max(1, -(-table.tokens // SEGMENT_TOKENS))
+    filled = stored(filter_segments(chunk_grams(packed, segments, learned=True)))
+    levels = gram_levels(chunk_grams(packed, segments), filled)
     scored = _scored(packed, levels, docs.select(*kept).schema, docs.sparkSession.sparkContext.broadcast(table), prior)
     scored = stored(scored.withColumn("_row", F.monotonically_increasing_id()))
     rare = scored.select("_row", F.explode("_s.rare").alias("word")).groupBy("_row", "word").agg(F.count("*").alias("_times"))
