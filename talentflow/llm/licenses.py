@@ -26,6 +26,9 @@ UNKNOWN = "unknown"
 
 #: Licence families and the usual wordings of their short notices.
 NOTICES = [
+    ("AGPL", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("AGPL", "Licensed under the GNU Affero General Public License, version 3"),
+    ("AGPL", "SPDX-License-Identifier: AGPL-3.0-or-later"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
     ("Apache-2.0", "you may not use this file except in compliance with the License"),
@@ -42,9 +45,11 @@ NOTICES = [
     ("GPL", "This work is licensed under the GNU General Public License, version 3"),
     ("GPL", "it under the terms of the GNU General Public License as published by the Free Software Foundation"),
     ("GPL", "SPDX-License-Identifier: GPL-3.0-or-later"),
+    ("LGPL", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
     ("LGPL", "Licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL", "SPDX-License-Identifier: LGPL-2.1-or-later"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "The MIT License (MIT)"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("MIT", "SPDX-License-Identifier: MIT"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
@@ -131,7 +136,10 @@ def fit(docs: DataFrame, background: int = 200, false_alarms: float = 0.001) ->
     rows = varied.unionByName(ordinary.filter("half = 0").drop("half"))
     rows = rows.select(number.cast("double").alias("label"), "weight", ngrams_of(F.col("words")).alias("grams"))
     rows = stored(rows).coalesce(1)
-    features = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=1 << 14).fit(rows)
+    # However long the background texts are, every n-gram of the notices has its place.
+    own = [r.gram for r in varied.select(F.explode(ngrams_of(F.col("words"))).alias("gram")).distinct().orderBy("gram").collect()]
+    frequent = CountVectorizer(inputCol="grams", binary=True, vocabSize=1 << 14).fit(rows).vocabulary
+    features = CountVectorizerModel.from_vocabulary(list(dict.fromkeys(own + frequent)), inputCol="grams", outputCol="features", binary=True)
     learner = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=60, family="multinomial")
     model = LicenseModel(features, learner.fit(features.transform(rows)), families, 0.0)
     sure = _classified(ordinary.filter("half = 1"), model).agg(F.percentile("probability", 1 - false_alarms)).first()[0]
@@ -154,20 +162,38 @@ def _classified(lines: DataFrame, model: LicenseModel) -> DataFrame:
     return scored.withColumn("family", family).drop("_known", "grams", "features", "rawPrediction", "prediction")
 
 
+def wrapped_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, paragraph, text, first, second): each line that is not blank, alone and joined with the next if that isn't blank either."""
+    lines = F.split("text", r"\r?\n")
+    following = F.slice("lines", F.lit(2), F.greatest(F.size("lines"), F.lit(1)))
+    pairs = docs.select("doc_id", lines.alias("lines")).select("doc_id", F.posexplode(F.arrays_zip(F.col("lines").alias("first"), following.alias("second"))).alias("paragraph", "z"))
+    pairs = pairs.select("doc_id", "paragraph", "z.first", "z.second").filter(F.trim("first") != "")
+    alone = F.struct(F.col("first").alias("text"), F.lit(None).cast("string").alias("second"))
+    joined = F.when(F.trim("second") != "", F.struct(F.concat_ws("\n", "first", "second").alias("text"), "second"))
+    both = pairs.select("doc_id", "paragraph", "first", F.explode(F.array(alone, joined)).alias("t")).filter("t is not null")
+    return both.select("doc_id", "paragraph", "t.text", "first", "t.second")
+
+
 def license_notices(docs: DataFrame, model: LicenseModel, least: float = 0.6) -> DataFrame:
-    """(doc_id, paragraph, family, probability, agreement, text): one row per paragraph with a licence notice.
+    """(doc_id, paragraph, family, probability, agreement, text): one row per line or pair of lines with a licence notice.
 
     ``agreement`` is the largest share of the word pairs of one of the
-    family's notices that the paragraph contains; it must reach ``least``.
-    Paragraphs without any word that this takes are passed over unread.
-    Null and empty texts have no paragraph; repeated rows are all reported.
+    family's notices that the text contains; it must reach ``least``.  A
+    notice wrapped over two lines counts where neither line reaches that alone;
+    ``paragraph`` is then the first line's number.  Lines without any word that
+    this takes are passed over unread.  Null and empty texts have no notice;
+    repeated rows are all reported.
     """
     anchored = reduce(or_, (F.contains(F.lower("text"), F.lit(word)) for word in anchor_words(least)))
-    lines = paragraphs(docs.filter(anchored)).filter(anchored).withColumn("words", words_of(F.col("text")))
+    lines = wrapped_lines(docs.filter(anchored)).filter(anchored).withColumn("words", words_of(F.col("text")))
     likely = _classified(lines, model).filter(F.col("probability") >= model.threshold)
     known = notices(docs.sparkSession).groupBy("family").agg(F.collect_list("pairs").alias("notices"))
-    likely = likely.join(F.broadcast(known), "family").withColumn("_grams", ngrams_of(F.col("words")))
-    agreement = F.array_max(F.transform("notices", lambda n: pair_share(n, F.col("_grams"))))
-    return likely.withColumn("agreement", agreement).filter(F.col("agreement") >= least).select(
-        "doc_id", "paragraph", "family", "probability", "agreement", "text"
-    )
+    likely = likely.join(F.broadcast(known), "family")
+
+    def agreement(text: str) -> Column:
+        grams = ngrams_of(words_of(F.coalesce(F.col(text), F.lit(""))))
+        return F.array_max(F.transform("notices", lambda n: pair_share(n, grams)))
+
+    found = likely.withColumn("agreement", agreement("text")).filter(F.col("agreement") >= least)
+    whole = F.col("second").isNull() | ((agreement("first") < least) & (agreement("second") < least))
+    return found.filter(whole).select("doc_id", "paragraph", "family", "probability", "agreement", "text")

@@ -270,5 +270,11 @@ def test_license_notices_are_named(spark):
     rows = [(i, "\n".join(" ".join(draw.choice(common, 12)) for _ in range(4))) for i in range(120)]
     rows += [(900, "Text.\nReleased under the MIT License."), (901, "Licensed under CC BY-NC 4.0.\r\nMore"), (902, None), (903, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = licenses.license_notices(docs, licenses.fit(docs, background=60)).collect()
+    model = licenses.fit(docs, background=60)
+    found = licenses.license_notices(docs, model).collect()
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(900, 1, "MIT"), (901, 0, "CC-BY-NC")]
+    gnu = "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\nthe Free Software Foundation, either version 3 of the License."
+    texts = [gnu.format(f"{kind}General Public License") for kind in ("", "Lesser ", "Affero ")]
+    texts += ["The MIT License (MIT)\n\nText", "This work is licensed under a Creative Commons\nAttribution 4.0 International License\nMore", "Creative Commons\n\nAttribution 4.0"]
+    found = licenses.license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 1, "GPL"), (1, 1, "LGPL"), (2, 1, "AGPL"), (3, 0, "MIT"), (4, 0, "CC-BY")]
