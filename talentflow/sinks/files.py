@@ -8,9 +8,12 @@ disturbs the others, and retried tasks never leave duplicates behind.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import os
+import re
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 CSV_OPTIONS = {
@@ -81,10 +84,48 @@ def write_company_files(
     files = companies.select(*keys).distinct().join(rows.groupBy(*keys).agg(lines.alias("lines")), [*keys], "left")
     head = F.array(F.lit(",".join(names))) if csv else F.array().cast("array<string>")
     whole = F.array_join(F.concat(head, F.coalesce("lines", F.array().cast("array<string>"))), "\n")
-    _writer(files.select(whole.alias("value"), *keys), "overwrite", [*keys]).text(path)
+    texts = files.select(whole.alias("value"), *keys)
+    folder = _mounted_folder(rows.sparkSession, path)
+    if folder:
+        _write_texts(texts, folder, keys)
+    else:
+        # Each folder has one row, so nothing need be brought together first.
+        texts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).text(path)
     return path
 
 
+def _mounted_folder(spark: SparkSession, path: str) -> str | None:
+    """``path`` as an ordinary folder that every worker has mounted; None if it lies in another kind of store."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    uri = found.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(found).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def _write_texts(texts: DataFrame, folder: str, keys: Sequence[str]) -> None:
+    """Put each row's ``value`` in the one file of its partition folder, from the task that holds the row.
+
+    Spark's writer takes some 15 ms for a file in a mounted folder and moves
+    every folder from the driver, which is too slow for a file per company and
+    day.  A file is replaced in one step, so a reader sees the old or the new
+    one, and a repeated task leaves the same file.
+    """
+    keys = list(keys)
+
+    def write(rows: Iterator[Row]) -> None:
+        for row in rows:
+            # Named as Spark names partition folders, so that it reads the values back.
+            parts = [re.sub(r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda c: f"%{ord(c[0]):02X}", "" if row[k] is None else str(row[k])) for k in keys]
+            own = os.path.join(folder, *[f"{k}={v or '__HIVE_DEFAULT_PARTITION__'}" for k, v in zip(keys, parts, strict=True)])
+            os.makedirs(own, exist_ok=True)
+            unfinished = f"{own}/_{uuid.uuid4().hex}"  # readers pass over names that begin so
+            with open(unfinished, "w", encoding="utf-8", newline="") as file:
+                file.write(row["value"] + "\n")
+            os.replace(unfinished, f"{own}/part-0.txt")
+
+    os.makedirs(folder, exist_ok=True)  # also when there is no company
+    texts.foreachPartition(write)
+
+
 def write_directory_snapshot(companies: DataFrame, root: str, snapshot_col: str = "snapshot") -> tuple[str, str]:
     """A directory download twice: nested JSON, and a flat CSV whose nested
     fields become dotted columns (lists as JSON text).  A rerun of the same

@@ -2,6 +2,7 @@
 tabs and non-ASCII survives, partitions replace only what they hold."""
 
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
@@ -68,6 +69,18 @@ def test_company_files_leave_nothing_old(spark):
     assert saved() == everything
 
 
+def test_many_companies_have_their_files_soon(spark):
+    """Made-up companies; a file each must cost far less than the 15 ms of a file of Spark's writer."""
+    root = tempfile.mkdtemp(prefix="run-sink-")
+    slug = F.concat(F.lit("a/b=%é "), "id")
+    rows = spark.range(6000).select(F.lit("2026-09-01").alias("day"), slug.alias("slug"), F.col("id").alias("n"))
+    began = time.monotonic()
+    write_company_files(rows, rows, root)
+    assert time.monotonic() - began < 20
+    back = spark.read.schema("n long, day string, slug string").json(root)
+    assert back.count() == 6000 and back.join(rows, ["day", "slug", "n"], "left_anti").count() == 0
+
+
 def test_directory_snapshot_flat_and_nested(spark):
     root = tempfile.mkdtemp(prefix="run-sink-")
     df = spark.createDataFrame(
