@@ -1,33 +1,33 @@
 """Postings that resemble each other, by the cosine between their weighted words.
 
-Every posting wants its best few partners, so most pairs need never be looked
-at.  A first round compares each posting with the postings where its weightiest
-words weigh most, which gives a similarity that its best partners must reach.
-Words are then ordered from rare to common: a pair can reach that similarity
-only through a shared word from which on both postings still have enough
-weight.  Only such pairs are formed and compared; none that counts is lost.
+Postings draw on the same few thousand words, so nearly every pair shares some
+and rare words alone don't find the best partners.  All texts are therefore
+compared, block by block: a task multiplies two blocks of bounded size and keeps
+each text's best partners only.  No pair is ever written out as a row before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
 
+from talentflow.functions import cosines as blocks
 from talentflow.functions.text import slug_from_link
 from talentflow.functions.topn import top_n_per_group
 from talentflow.operators.exports import latest_export
 from talentflow.session import stored
+from talentflow.sinks.serving import with_row_index
+
+# The comparison travels to the executors by value, so they need not have
+# this package installed.
+cloudpickle.register_pickle_by_value(blocks)
 
-#: First round: words of a posting that are looked up, and postings compared for each.
-FIRST_WORDS, FIRST_POSTINGS = 8, 20
-#: Rounding errors must not lose a pair.
-SLACK = 1e-9
-VECTOR = "text string, ids array<bigint>, weights array<double>, words array<struct<word:bigint,weight:double,rest:double>>"
+#: Texts in a block; a task holds a number for every pair of two blocks.
+BLOCK = 2048
+#: Partners of a text in a block that are looked at first.
+FIRST_POSTINGS = 64
 
 
 def posting_words(exports: DataFrame) -> DataFrame:
@@ -39,84 +39,50 @@ def posting_words(exports: DataFrame) -> DataFrame:
 
 
 def text_vectors(texts: DataFrame, postings: int) -> DataFrame:
-    """Unit vectors of ``texts`` (text, copies, words): a word weighs its count times ln(postings / postings with it).
+    """Unit vectors (text, ids, weights) of ``texts`` (text, copies, words).
 
-    ``ids`` and ``weights`` are ordered by word; ``words`` from rare to common,
-    with ``rest``, the length of the vector from that word on.  A text whose
-    words all occur everywhere has none.
+    A word weighs its count times ln(postings / postings with it).  A text whose
+    words all occur everywhere has no vector.
     """
     counts = texts.select("text", "copies", F.explode("words").alias("word")).groupBy("text", "copies", "word").agg(F.count(F.lit(1)).alias("n"))
     spread = counts.groupBy("word").agg(F.sum("copies").alias("df")).filter(F.col("df") < postings)
-    weight = F.col("n") * F.log(postings / F.col("df"))
-    entry = F.struct("df", F.xxhash64("word").alias("word"), weight.alias("weight"))
-    rows = counts.join(spread, "word").groupBy("text").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-
-    def unit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for text, entries in zip(batch["text"], batch["entries"], strict=True):
-                word = np.array([e["word"] for e in entries])
-                value = np.array([e["weight"] for e in entries])
-                value /= np.sqrt((value**2).sum())
-                rest = np.sqrt(np.cumsum((value**2)[::-1])[::-1])
-                order = np.argsort(word)
-                words = [{"word": w, "weight": v, "rest": r} for w, v, r in zip(word.tolist(), value.tolist(), rest.tolist(), strict=True)]
-                out.append((text, word[order], value[order], words))
-            yield pd.DataFrame(out, columns=["text", "ids", "weights", "words"])
-
-    return rows.mapInPandas(unit, VECTOR)
-
-
-@F.pandas_udf(DoubleType())
-def cosine(ids_a: pd.Series, weights_a: pd.Series, ids_b: pd.Series, weights_b: pd.Series) -> pd.Series:
-    def one(a, x, b, y):
-        _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-        return float(x[i] @ y[j])
-
-    return pd.Series([one(*row) for row in zip(ids_a, weights_a, ids_b, weights_b, strict=True)], dtype=float)
-
-
-def compared(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """(a, b, similarity) of distinct ``pairs`` (a, b) of texts."""
-    left = vectors.select(F.col("text").alias("a"), F.col("ids").alias("ids_a"), F.col("weights").alias("weights_a"))
-    right = vectors.select(F.col("text").alias("b"), F.col("ids").alias("ids_b"), F.col("weights").alias("weights_b"))
-    both = pairs.distinct().join(left, "a").join(right, "b")
-    return both.select("a", "b", cosine("ids_a", "weights_a", "ids_b", "weights_b").alias("similarity")).filter("similarity > 0")
-
-
-def _own_company_only(a: str, b: str) -> Column:
-    """Whether both texts are used by one and the same company alone."""
-    return (F.col(f"low_{a}") == F.col(f"high_{a}")) & (F.col(f"low_{b}") == F.col(f"high_{b}")) & (F.col(f"low_{a}") == F.col(f"low_{b}"))
+    weighted = counts.join(spread, "word").withColumn("weight", F.col("n") * F.log(postings / F.col("df")))
+    entry = F.struct(F.xxhash64("word").alias("word"), "weight")
+    rows = weighted.groupBy("text").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    length = F.sqrt(F.aggregate("entries", F.lit(0.0), lambda total, e: total + e["weight"] * e["weight"]))
+    rows = rows.withColumn("length", length)
+    return rows.select("text", F.col("entries.word").alias("ids"), F.transform("entries", lambda e: e["weight"] / F.col("length")).alias("weights"))
 
 
-def similar_texts(texts: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """(a, b, similarity): for every text a all texts b that may be among its k best of other companies.
+def similar_texts(vectors: DataFrame, k: int) -> DataFrame:
+    """(a, b, similarity): for every text a the texts b that may be among its k best of other companies.
 
-    ``texts`` has the first and last company (low, high) using each text.
+    ``vectors`` (text, company, ids, weights) name the company that alone uses
+    a text, or '' for several.  Whichever company is left out, k remain of the
+    best 2 * k if no more than k of them are of one company.
     """
-    entries = vectors.select("text", F.inline("words")).join(texts.select("text", "low", "high"), "text")
-    a = entries.select("word", *[F.col(c).alias(f"{c}_a") for c in ("text", "weight", "rest", "low", "high")])
-    b = entries.select("word", *[F.col(c).alias(f"{c}_b") for c in ("text", "weight", "rest", "low", "high")])
-
-    heaviest = vectors.select("text", F.explode(F.slice(F.sort_array(F.transform("words", lambda w: F.struct(w["weight"], w["word"])), False), 1, FIRST_WORDS)).alias("w"))
-    heaviest = heaviest.select(F.col("text").alias("a"), F.col("w.word").alias("word"))
-    strongest = top_n_per_group(b, ["word"], [F.desc("weight_b"), F.col("text_b")], FIRST_POSTINGS, F.xxhash64("text_b"))
-    first = compared(heaviest.join(strongest.select("word", F.col("text_b").alias("b")), "word").select("a", "b"), vectors)
-    ends = [texts.select(F.col("text").alias(x), F.col("low").alias(f"low_{x}"), F.col("high").alias(f"high_{x}")) for x in "ab"]
-    # Partners that count for every company using text a: several companies use them, or one beyond a's first and last.
-    anyone = (F.col("low_b") != F.col("high_b")) | (F.col("low_b") < F.col("low_a")) | (F.col("low_b") > F.col("high_a"))
-    usable = first.join(ends[0], "a").join(ends[1], "b").filter(anyone)
-    ranked = usable.withColumn("place", F.row_number().over(Window.partitionBy("a").orderBy(F.desc("similarity"))))
-    least = ranked.filter(F.col("place") == k).select(F.col("a").alias("text_a"), (F.col("similarity") - SLACK).alias("least"))
-
-    # What a partner's vector must still hold from the shared word on; 0 where fewer than k partners are known.
-    needs = stored(a.join(least, "text_a", "left").withColumn("needs", F.coalesce("least", F.lit(0.0)) / F.col("rest_a")))
-    most = b.groupBy("word").agg(F.max("rest_b").alias("most"))
-    fewest = needs.groupBy("word").agg(F.min("needs").alias("fewest"))
-    asking = needs.join(most, "word").filter("needs <= most").drop("most")
-    offering = b.join(fewest, "word").filter("rest_b >= fewest").drop("fewest")
-    pairs = asking.join(offering, "word").filter((F.col("rest_b") >= F.col("needs")) & ~_own_company_only("a", "b"))
-    return compared(pairs.select(F.col("text_a").alias("a"), F.col("text_b").alias("b")), vectors)
+    n_blocks, first = vectors.count() // BLOCK + 1, FIRST_POSTINGS
+    dealt = vectors.withColumn("block", F.pmod("text", F.lit(n_blocks)).cast("int"))
+    left = dealt.withColumns({"x": F.col("block"), "y": F.explode(F.sequence("block", F.lit(n_blocks - 1)))})
+    right = dealt.withColumns({"y": F.col("block"), "x": F.explode(F.sequence(F.lit(0), "block"))})
+
+    def compare(key: tuple, a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({"a": [], "b": [], "company": [], "similarity": []})
+        a, b = a.sort_values("text", ignore_index=True), b.sort_values("text", ignore_index=True)
+        both = blocks.cosines(a["ids"], a["weights"], b["ids"], b["weights"])
+        found = []
+        for of, others, similarity in [(a, b, both), (b, a, both.T)][: 1 if key[0] == key[1] else 2]:
+            i, j = blocks.best_partners(similarity, others["company"].tolist(), k, first)
+            partners = others.iloc[j]
+            found.append(pd.DataFrame({"a": of["text"].to_numpy()[i], "b": partners["text"].to_numpy(), "company": partners["company"].to_numpy(), "similarity": similarity[i, j]}))
+        return pd.concat(found)
+
+    found = left.groupBy("x", "y").cogroup(right.groupBy("x", "y")).applyInPandas(compare, "a bigint, b bigint, company string, similarity double")
+    for keys, most in ((["a", "company"], k), (["a"], 2 * k)):
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("similarity"), "b"))
+        found = found.withColumn("place", place).filter(F.col("place") <= most)
+    return found.select("a", "b", "similarity")
 
 
 def similar_postings(exports: DataFrame, k: int = 5) -> DataFrame:
@@ -127,11 +93,15 @@ def similar_postings(exports: DataFrame, k: int = 5) -> DataFrame:
     any company can need, at most k of one company and 2 * k in all.
     """
     posts = posting_words(exports)
-    posts = stored(posts.withColumn("text", F.md5(F.array_join("words", " "))))
-    texts = posts.groupBy("text").agg(F.count(F.lit(1)).alias("copies"), F.min("slug").alias("low"), F.max("slug").alias("high"), F.first("words").alias("words"))
-    texts = stored(texts)
-    vectors = stored(text_vectors(texts, posts.count()))
-    found = similar_texts(texts, vectors, k)
+    posts = stored(posts.withColumn("digest", F.md5(F.array_join("words", " "))))
+    low, high = F.min("slug"), F.max("slug")
+    company = F.when(low == high, F.concat(F.lit("/"), low)).otherwise("").alias("company")
+    texts = posts.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), company, F.min("link_url").alias("link"), F.first("words").alias("words"))
+    # Numbered by link, so that the numbers order equal similarities as links do.
+    texts = stored(with_row_index(texts.orderBy("link")).withColumnRenamed("_idx", "text"))
+    vectors = text_vectors(texts, posts.count()).join(texts.select("text", "company"), "text")
+    found = similar_texts(stored(vectors), k)
+    posts = posts.drop("words").join(texts.select("digest", "text"), "digest")
 
     own = top_n_per_group(posts.select("text", "slug", "link_url"), ["text", "slug"], [F.col("link_url")], k, F.xxhash64("link_url")).drop("_k")
     offered = top_n_per_group(own, ["text"], [F.col("link_url")], 2 * k, F.xxhash64("link_url"))

@@ -1,6 +1,7 @@
 """Similar postings against comparing all pairs.  The small postings are made up for the test."""
 
 import math
+import time
 from collections import Counter
 
 import numpy as np
@@ -61,3 +62,23 @@ def test_copies_and_a_dominant_company(spark, monkeypatch):
     frame = spark.createDataFrame([("2026-09-01", u, t, d) for u, (t, d) in rows.items()], "snapshot string, link_url string, job_name string, job_description string")
     same_places(similar.similar_postings(frame), all_pairs(rows))
     assert similar.similar_postings(frame.limit(0)).count() == 0
+
+
+def test_texts_of_the_same_few_words_are_compared_in_blocks(spark, monkeypatch):
+    """Nearly every pair of these shares words: forming the pairs one by one took minutes."""
+    monkeypatch.setattr(similar, "BLOCK", 300)
+    draw = np.random.default_rng(7)
+    rows = {f"https://x/companies/c{i % 90}/jobs/{i}": ("Role", " ".join(f"w{n}" for n in draw.integers(0, 200, 60))) for i in range(1500)}
+    frame = spark.createDataFrame([("2026-09-01", u, t, d) for u, (t, d) in rows.items()], "snapshot string, link_url string, job_name string, job_description string")
+    began = time.monotonic()
+    found = similar.similar_postings(frame).collect()
+    assert time.monotonic() - began < 100
+    links = sorted(rows)
+    words = np.array([np.bincount([int(w[1:]) for w in rows[u][1].split()], minlength=200) for u in links], dtype=float)
+    words *= np.log(len(links) / (words > 0).sum(axis=0))
+    words /= np.linalg.norm(words, axis=1, keepdims=True)
+    company = np.array([u.split("/")[4] for u in links])
+    exact = -np.sort(-np.where(company[:, None] == company, 0, words @ words.T), axis=1)[:, :5]
+    at = {u: i for i, u in enumerate(links)}
+    assert len(found) == 5 * len(links)
+    assert all(r.similarity == pytest.approx(exact[at[r.link_url], r["rank"] - 1], abs=1e-9) for r in found)
