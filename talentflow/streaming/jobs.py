@@ -208,11 +208,12 @@ def ingest_incrementally(spark: SparkSession, base_dir: str, out: str | None = N
 
     Each micro-batch parses only its own pages and logs the fields found, a
     folder per batch.  The companies that it touches are then rebuilt from the
-    log, a late row touching its own, older day: their part of the catalog and
-    their own files are replaced, also by nothing when they have no job left.
-    A replayed batch does the same again, so a restart adds nothing twice.
+    log, a late row touching its own, older day.  Their own files are replaced,
+    also by nothing when they have no job left, and their jobs are logged with
+    the batch: those of a company's newest batch count.  A replayed batch does
+    the same again, so a restart adds nothing twice.
     """
-    out = out or default_out(spark, "ingest", base_dir)
+    out = out or default_out(spark, "ingested", base_dir)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         own = is_listing(F.col("url")) | is_posting(F.col("url"))
@@ -229,18 +230,16 @@ def ingest_incrementally(spark: SparkSession, base_dir: str, out: str | None = N
         log = logged.filter(F.col("day").isin(days)).drop("batch")
         companies = stored(touched_companies(log, new))
         jobs = stored(jobs_of_log(log, companies).withColumn("day", F.date_format(cat.run_day(F.col("run_id")), "yyyy-MM-dd")))
-        # A company without jobs is written as a row without a link, which replaces its old ones.
-        gone = companies.join(jobs, ["day", "slug"], "left_anti")
-        rows = jobs.unionByName(gone, allowMissingColumns=True)
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "slug").parquet(f"{out}/catalog")
+        update_log_sink(f"{out}/jobs")(jobs, batch_id)
+        update_log_sink(f"{out}/companies")(companies, batch_id)
         export = stored(cat.to_export_rows(jobs, keep=("link_pos", "run_id", "day", "slug")))
         order = ("run_id", "link_pos")
         write_company_files(export, companies, f"{out}/exports/jobs_csv", order=order, csv=True)
         write_company_files(export, companies, f"{out}/exports/company_json", order=order)
 
     run_available(stream_source(spark, base_dir, "captures", max_files), update, f"{out}/_checkpoint", mode="append")
-    schema = _with(cat.catalog_jobs(table(spark, base_dir, "captures")).schema, "day", T.StringType())
-    return spark.read.schema(schema).parquet(f"{out}/catalog").filter("link_pos is not null").select(*INGEST_COLUMNS)
+    newest = spark.read.parquet(f"{out}/companies").groupBy("day", "slug").agg(F.max("batch").alias("batch"))
+    return spark.read.parquet(f"{out}/jobs").join(newest, ["day", "slug", "batch"], "left_semi").select(*INGEST_COLUMNS)
 
 
 def stream_new_postings(spark: SparkSession, base_dir: str, out: str | None = None, max_files: int | None = None) -> DataFrame:

@@ -135,6 +135,13 @@ def test_ingest_replaces_only_what_a_batch_touches(spark, out_dir):
     assert ingested() == [("Acme", "3-c", "ok"), ("beta", "4-d", "no_page")]  # nothing new has landed
 
 
+def test_ingested_jobs_lie_in_few_files(spark, out_dir):
+    root = tempfile.mkdtemp(prefix="run-landing-")
+    landed(spark, root, [captured(i % 60, f"c{i}/jobs", listing(f"c{i}", "1-a")) for i in range(300)])
+    assert sj.ingest_incrementally(spark, root, out=out_dir).count() == 300
+    assert len(glob.glob(f"{out_dir}/**/*.parquet", recursive=True)) < 100
+
+
 def test_new_postings_are_announced_once_for_good(spark, out_dir):
     root = tempfile.mkdtemp(prefix="run-landing-")
     spark.createDataFrame([(f"{BOARD}/acme/jobs/0-known",)], "link_url string").write.parquet(f"{root}/job_exports.parquet")
