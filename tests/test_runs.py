@@ -2,6 +2,7 @@
 All rows added to the generated tables are made up for the tests."""
 
 import datetime as dt
+import time
 
 from pyspark.sql import functions as F
 
@@ -50,6 +51,21 @@ def test_batches_and_resumed_runs_add_nothing_twice(spark):
     assert {r.slug: r.n_jobs for r in resumed.collect() if r.n_jobs}.items() <= {tuple(r) for r in counts.collect()}
 
 
+def test_many_pending_companies_are_saved_soon(spark, out_dir):
+    """A run that broke off at once: three files for each of its companies, none of them slow."""
+    ids = spark.range(2000).withColumn("slug", F.concat(F.lit("c"), "id"))
+    ids.select("slug", F.col("id").alias("ordinal"), F.lit(dt.date(2026, 9, 14)).alias("snapshot")).write.parquet(f"{out_dir}/directory.parquet")
+    ids.limit(0).select("slug", F.lit("r").alias("run_id"), F.lit("success").alias("outcome")).write.parquet(f"{out_dir}/crawl_outcomes.parquet")
+    url = F.concat(F.lit("https://board.example/companies/"), "slug", F.lit("/jobs"))
+    page = F.concat(F.lit('<a href="'), url, F.lit('/1-a">a</a>'))
+    fetched = {"run_id": F.lit("20260914-c00"), "url": url, "attempt": F.lit(1), "fetched_at": F.lit(dt.datetime(2026, 9, 14)), "outcome": F.lit("ok"), "status": F.lit(200), "html": page}
+    ids.withColumnRenamed("id", "capture_id").withColumns(fetched).write.parquet(f"{out_dir}/captures.parquet")
+    began = time.monotonic()
+    found = scrape.resume_crawl_run(spark, out_dir)
+    assert found.filter("listing = 'page' and n_jobs = 1").count() == 2000
+    assert time.monotonic() - began < 50
+
+
 def test_the_daily_update_passes_only_as_a_whole(spark):
     base = str(data_root() / "sf0.001")
     found = daily.run_daily_update(spark, base)
