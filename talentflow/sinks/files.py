@@ -75,7 +75,11 @@ def write_company_files(
     companies that are not listed keep theirs.  A file's lines follow
     ``order``, whose columns are not written.  They are put together in one
     row: a company's jobs of a day come from its few listing pages.
+
+    The files are dealt out to a fixed number of tasks.  Making one costs far more
+    than its few bytes, by which Spark would leave thousands to a single task.
     """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = [c for c in rows.columns if c not in (*keys, *order)]
     fields = F.struct(*names)
     text = {k: v for k, v in CSV_OPTIONS.items() if k not in ("header", "encoding")}
@@ -84,7 +88,7 @@ def write_company_files(
     files = companies.select(*keys).distinct().join(rows.groupBy(*keys).agg(lines.alias("lines")), [*keys], "left")
     head = F.array(F.lit(",".join(names))) if csv else F.array().cast("array<string>")
     whole = F.array_join(F.concat(head, F.coalesce("lines", F.array().cast("array<string>"))), "\n")
-    texts = files.select(whole.alias("value"), *keys)
+    texts = files.select(whole.alias("value"), *keys).repartition(tasks, *keys)
     folder = _mounted_folder(rows.sparkSession, path)
     if folder:
         _write_texts(texts, folder, keys)

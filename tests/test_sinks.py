@@ -81,6 +81,20 @@ def test_many_companies_have_their_files_soon(spark):
     assert back.count() == 6000 and back.join(rows, ["day", "slug", "n"], "left_anti").count() == 0
 
 
+def test_company_files_are_shared_out_among_tasks(spark):
+    """Small files of made-up companies: no task may be left to write them all."""
+    root = tempfile.mkdtemp(prefix="run-sink-")
+    rows = spark.range(500).select(F.lit("2026-09-01").alias("day"), F.concat(F.lit("c"), "id").alias("slug"), F.col("id").alias("n"))
+    spark.sparkContext.setJobGroup(root, "company files")
+    try:
+        write_company_files(rows, rows, root)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    last = tracker.getJobInfo(max(tracker.getJobIdsForGroup(root)))
+    assert tracker.getStageInfo(max(last.stageIds)).numTasks == int(spark.conf.get("spark.sql.shuffle.partitions")) > 1
+
+
 def test_directory_snapshot_flat_and_nested(spark):
     root = tempfile.mkdtemp(prefix="run-sink-")
     df = spark.createDataFrame(
